@@ -15,3 +15,11 @@ organised as:
 """
 
 __version__ = "0.1.0"
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Pandas UDFs defined in this package are shipped to executors by value, so the
+# workers need no installed copy of the package.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])

@@ -1,0 +1,76 @@
+"""A Parquet table kept current by idempotent, copy-on-write upserts.
+
+Rows are hash-bucketed by key into partition folders. An upsert reads only the
+buckets its rows touch (partition pruning), keeps the newest version of every
+key, and overwrites just those buckets (dynamic partition overwrite). Because
+"keep the newest version" gives the same answer however often and in whatever
+order a batch is applied, a batch replayed after a failure changes nothing, and
+late, older rows never overwrite newer ones.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ..session import ensure_checkpoint_dir
+
+BUCKET = "_bucket"
+
+
+class KeyedTable:
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], version: str, buckets: int = 64,
+                 bucket_keys: Sequence[str] | None = None):
+        self.spark = spark
+        self.path = path
+        self.keys = list(keys)
+        self.version = version
+        self.buckets = buckets
+        self.bucket_keys = list(bucket_keys or keys)
+
+    def bucket_of(self) -> Column:
+        return F.pmod(F.xxhash64(*[F.col(k) for k in self.bucket_keys]), F.lit(self.buckets)).cast("int")
+
+    def exists(self) -> bool:
+        try:
+            self.spark.read.parquet(self.path).limit(0).collect()
+            return True
+        except Exception:
+            return False
+
+    def create(self, rows: DataFrame) -> None:
+        """Write the initial contents (replacing any previous table)."""
+        out = rows.withColumn(BUCKET, self.bucket_of())
+        out.write.mode("overwrite").partitionBy(BUCKET).parquet(self.path)
+
+    def read(self) -> DataFrame:
+        return self.spark.read.parquet(self.path)
+
+    def _latest(self, rows: DataFrame, sticky: Sequence[str]) -> DataFrame:
+        cols = [c for c in rows.columns if c not in self.keys and c not in sticky]
+        agg = [F.max_by(F.struct(*cols), F.col(self.version)).alias("_row")]
+        agg += [F.max(c).alias(c) for c in sticky]
+        return rows.groupBy(*self.keys).agg(*agg).select(*self.keys, "_row.*", *sticky)
+
+    def upsert(self, rows: DataFrame, sticky: Sequence[str] = ()) -> list[int]:
+        """Merge ``rows`` (same columns as the table, without the bucket): per key
+        the row with the greatest ``version`` wins; ``sticky`` columns keep the
+        largest non-null value seen for the key (attributes that changes omit)."""
+        incoming = rows.withColumn(BUCKET, self.bucket_of())
+        touched = [r[BUCKET] for r in incoming.select(BUCKET).distinct().collect()]
+        if not touched:
+            return []
+        current = self.read().where(F.col(BUCKET).isin(touched)).select(*incoming.columns)
+        merged = self._latest(current.unionByName(incoming), sticky)
+        self.replace_buckets(merged)
+        return touched
+
+    def replace_buckets(self, rows: DataFrame) -> None:
+        """Overwrite the buckets present in ``rows`` with ``rows``."""
+        ensure_checkpoint_dir(self.spark)
+        out = rows if BUCKET in rows.columns else rows.withColumn(BUCKET, self.bucket_of())
+        # Cut the lineage to the folders being overwritten before writing them.
+        out = out.checkpoint(eager=True)
+        out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(self.path)
