@@ -12,6 +12,7 @@ label sets (every k of a sweep) share the same distance computation.
 from __future__ import annotations
 
 import math
+from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -371,7 +372,10 @@ def kmeans_sweep(df: DataFrame, ks: Sequence[int] = range(2, 9), seed: int = 42,
     points = standardize(df)
     collapsed = _collapsed(points, Z_NAMES).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        fits = {k: fit_kmeans(collapsed, k, seed, max_iter) for k in ks}
+        # The fits are independent: submit them together so the cluster runs them side by side.
+        with ThreadPoolExecutor(max_workers=len(list(ks)) or 1) as pool:
+            futures = {k: pool.submit(fit_kmeans, collapsed, k, seed, max_iter) for k in ks}
+            fits = {k: f.result() for k, f in futures.items()}
         labelled = collapsed
         for k in ks:
             labelled = assign_clusters(labelled, fits[k], out=f"l{k}")

@@ -155,11 +155,11 @@ def shapiro_wilk(
         F.max(F.when(i == 2, F.col("x"))).alias("x2"),
         F.max(F.when(i == n_total - 1, F.col("x"))).alias("xn1"),
         F.max(F.when(i == n_total, F.col("x"))).alias("xn"),
+        # Sum of squares about the mean, by a numerically stable aggregate.
+        (F.var_pop("x") * F.count("x")).alias("ss"),
     )
-    # Sum of squares about the mean, in a numerically stable aggregate.
-    ss = long.groupBy("column_name").agg((F.var_pop("x") * F.count("x")).alias("ss"))
     names = df.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
-    res = names.join(sums, "column_name", "left").join(ss, "column_name", "left").withColumn("n", n_total)
+    res = names.join(sums, "column_name", "left").withColumn("n", n_total)
     return _shapiro_finish(res)
 
 
@@ -234,12 +234,26 @@ def describe_direction(coef: Column) -> Column:
     return F.when(coef.isNull(), F.lit(None).cast("string")).when(coef > 0, "positive").otherwise("negative")
 
 
-def auto_correlation(df: DataFrame, x: str = "attendance", y: str = "average_grade") -> DataFrame:
-    """Pearson when both columns pass Shapiro-Wilk (p > 0.05), else Spearman."""
-    sw = shapiro_wilk(df, (x, y))
+def auto_correlation(
+    df: DataFrame,
+    x: str = "attendance",
+    y: str = "average_grade",
+    normality: DataFrame | None = None,
+    pearson_row: DataFrame | None = None,
+    spearman_row: DataFrame | None = None,
+) -> DataFrame:
+    """Pearson when both columns pass Shapiro-Wilk (p > 0.05), else Spearman.
+
+    Already computed test results may be passed in to avoid recomputing them.
+    """
+    sw = normality if normality is not None else shapiro_wilk(df, (x, y))
     normal_both = sw.agg(F.min(F.col("normal").cast("int")).alias("both")).scalar()
-    pr = pearson(df, x, y).select(F.col("r").alias("pr"), F.col("p_value").alias("pp"))
-    sr = spearman(df, x, y).select(F.struct(F.col("rho").alias("sr"), F.col("p_value").alias("sp")))
+    pr = (pearson_row if pearson_row is not None else pearson(df, x, y)).select(
+        F.col("r").alias("pr"), F.col("p_value").alias("pp")
+    )
+    sr = (spearman_row if spearman_row is not None else spearman(df, x, y)).select(
+        F.struct(F.col("rho").alias("sr"), F.col("p_value").alias("sp"))
+    )
     joined = pr.withColumn("_s", sr.scalar())
     pearson_chosen = F.coalesce(normal_both == 1, F.lit(False))
     coef = F.when(pearson_chosen, F.col("pr")).otherwise(F.col("_s.sr"))

@@ -161,7 +161,7 @@ def histogram(df: DataFrame, column: str = "average_grade", bins: int = 15, by:
     """
     by = as_list(by)
     used = used_values(df, column, by)
-    bounds = used.groupBy(*by).agg(F.min("_x").alias("lo"), F.max("_x").alias("hi"))
+    bounds = used.groupBy(*by).agg(F.min("_x").alias("lo"), F.max("_x").alias("hi")).where(F.col("lo").isNotNull())
     width = (st("hi") - st("lo")) / F.lit(float(bins))
     scored = attach(used, bounds, by)
     raw = F.floor((F.col("_x") - st("lo")) / width).cast("int") + 1

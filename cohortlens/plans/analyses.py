@@ -51,7 +51,7 @@ def univariate_report(students: DataFrame, out_dir: str, column: str = "average_
         F.count(F.lit(1)).alias("n"), F.count_if(F.col("type_z") == "low").alias("low"),
         F.count_if(F.col("type_z") == "high").alias("high"),
     )
-    parts = one_row(spark, s=stats, f=fences, il=iqr_list, zs=z_stats, zl=z_list, zc=z_counts)
+    parts = materialize(one_row(spark, s=stats, f=fences, il=iqr_list, zs=z_stats, zl=z_list, zc=z_counts))
     doc = parts.select(
         F.lit(column).alias("indicator"),
         F.col("s").alias("descriptive_statistics"),
@@ -92,15 +92,15 @@ def bivariate_report(students: DataFrame, out_dir: str, x: str = "attendance", y
     lists) and ``regression_band`` under ``out_dir``.
     """
     spark = students.sparkSession
-    sw = C.shapiro_wilk(students, (x, y))
+    sw = materialize(C.shapiro_wilk(students, (x, y)))
     flags = sw.agg(
         F.max(F.when(F.col("column_name") == x, F.col("normal"))).alias("normal_x"),
         F.max(F.when(F.col("column_name") == y, F.col("normal"))).alias("normal_y"),
     )
-    auto = C.auto_correlation(students, x, y)
-    pr = C.pearson(students, x, y)
-    sr = C.spearman(students, x, y)
-    model = R.ols_fit(students, x, y, extra=True)
+    pr = materialize(C.pearson(students, x, y))
+    sr = materialize(C.spearman(students, x, y))
+    auto = C.auto_correlation(students, x, y, sw, pr, sr)
+    model = materialize(R.ols_fit(students, x, y, extra=True))
     rel = R.prediction_reliability(model, alert)
     ce = R.counter_examples(students, x, y, threshold_sigma=threshold_sigma)
     ce_counts = ce.agg(
@@ -110,7 +110,7 @@ def bivariate_report(students: DataFrame, out_dir: str, x: str = "attendance", y
     top = R.top_surprises(students, 3, x, y)
     ce_list = _records(ce, ["student_id", "kind", x, y, "predicted_grade", "residual", "major"])
     top_list = top.agg(F.sort_array(F.collect_list(F.struct("rank", "student_id", "residual"))).alias("records"))
-    parts = one_row(spark, f=flags, a=auto, p=pr, s=sr, m=model, r=rel, c=ce_counts, cl=ce_list, tl=top_list)
+    parts = materialize(one_row(spark, f=flags, a=auto, p=pr, s=sr, m=model, r=rel, c=ce_counts, cl=ce_list, tl=top_list))
     summary = parts.select(
         F.col("f.normal_x").alias("normal_x"), F.col("f.normal_y").alias("normal_y"),
         F.col("a.method").alias("method"), F.col("a.coefficient").alias("coefficient"), F.col("a.p_value").alias("p_value"),
@@ -123,7 +123,6 @@ def bivariate_report(students: DataFrame, out_dir: str, x: str = "attendance", y
         F.col("c.hi").cast("bigint").alias("n_high_attendance_fail"),
         F.col("c.lo").cast("bigint").alias("n_low_attendance_succeed"),
     )
-    summary = materialize(summary)
     doc = parts.select(
         F.struct(F.lit(x).alias("x"), F.lit(y).alias("y")).alias("variables"),
         F.col("a").alias("correlation"), F.col("m").alias("regression"), F.col("r").alias("reliability"),
@@ -170,15 +169,15 @@ def clustering_report(students: DataFrame, out_dir: str, outlier_ids: DataFrame
     )
     n_in = overlap.agg(F.coalesce(F.sum("n_outliers"), F.lit(0)).alias("n"))
     sel = sweep.table.where(F.col("selected")).select("k", "silhouette")
-    parts = one_row(spark, u=n_used, o=n_out, i=n_in, s=sel)
-    summary = materialize(parts.select(
+    parts = materialize(one_row(spark, u=n_used, o=n_out, i=n_in, s=sel))
+    summary = parts.select(
         F.col("u.n").cast("bigint").alias("n"),
         F.col("s.k").cast("int").alias("k_selected"),
         F.col("s.silhouette").alias("silhouette_selected"),
         F.col("s.k").cast("int").alias("n_clusters"),
         F.col("o.n").cast("bigint").alias("n_z_outliers"),
         F.col("i.n").cast("bigint").alias("n_z_outliers_in_clusters"),
-    ))
+    )
     doc = one_row(
         spark,
         sweep=sweep.table.agg(F.sort_array(F.collect_list(F.struct("k", "inertia", "silhouette", "selected"))).alias("ks")),
@@ -223,7 +222,6 @@ def classification_report(students: DataFrame, out_dir: str, test_size: float =
         )
     )
     preds = materialize(preds)
-    scaled.unpersist()
     metrics = E.confusion_metrics(preds, ["model"])
     errors = E.error_summary(preds, ["model"])
     choice = E.choose_model(metrics.withColumn("_k", F.lit(1)), ["_k"])
@@ -245,4 +243,5 @@ def classification_report(students: DataFrame, out_dir: str, test_size: float =
     if selected == "decision_tree":
         grid = grid.withColumn("prediction", CL.tree_predict(tree, list(CL.Z_NAMES)))
     grid.write.mode("overwrite").parquet(f"{out_dir}/decision_surface")
+    scaled.unpersist()
     return ClassificationResult(summary, preds, grid)

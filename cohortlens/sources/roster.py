@@ -61,7 +61,7 @@ def roster_fields(lines: DataFrame) -> DataFrame:
 
 
 def _field(c: str) -> Column:
-    return F.try_element_at(F.col("_f"), F.col(f"_p_{c}"))
+    return F.try_element_at(F.col("_f"), F.nullif(F.col(f"_p_{c}"), F.lit(0)))
 
 
 def _bad_number(v: Column) -> Column:
