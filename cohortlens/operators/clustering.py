@@ -197,7 +197,7 @@ def silhouette_by_labels(
         )
         scored = sums.join(pts, "pid")
         scored = attach(scored, sizes, (), "_n")
-        results = []
+        cols, aggs, rows = [F.col("w")], [], []
         for j, c in enumerate(label_cols):
             size = label_sizes[j]
             s_arr = F.array(*[F.col(f"s{offsets[j] + v}") for v in range(size)])
@@ -215,19 +215,18 @@ def silhouette_by_labels(
             )
             b = F.array_min(others)
             mx = F.greatest(a, b)
-            s = F.when(n_own <= 1, F.lit(0.0)).when(mx == 0, F.lit(0.0)).otherwise((b - a) / mx)
-            per = scored.select(F.col("w"), s.alias("s"), (F.size(others) == 0).alias("lonely"))
-            results.append(
-                per.agg(
-                    F.lit(c).alias("labels"),
-                    F.sum("w").cast("bigint").alias("n"),
-                    F.when(F.max(F.col("lonely").cast("int")) == 1, F.lit(None).cast("double"))
-                    .otherwise(F.sum(F.col("w") * F.col("s")) / F.sum("w")).alias("silhouette"),
-                )
-            )
-        out = results[0]
-        for r in results[1:]:
-            out = out.unionByName(r)
+            score = F.when(n_own <= 1, F.lit(0.0)).when(mx == 0, F.lit(0.0)).otherwise((b - a) / mx)
+            cols += [score.alias(f"_s{j}"), (F.size(others) == 0).cast("int").alias(f"_lonely{j}")]
+            aggs += [F.sum(F.col("w") * F.col(f"_s{j}")).alias(f"_sum{j}"), F.max(f"_lonely{j}").alias(f"_lone{j}")]
+            rows.append(F.struct(
+                F.lit(c).alias("labels"),
+                F.col("_n_total").cast("bigint").alias("n"),
+                F.when(F.col(f"_lone{j}") == 1, F.lit(None).cast("double"))
+                .otherwise(F.col(f"_sum{j}") / F.col("_n_total")).alias("silhouette"),
+            ))
+        # One pass scores every labeling; the result is reshaped to one row per labeling.
+        folded = scored.select(*cols).agg(F.sum("w").alias("_n_total"), *aggs)
+        out = folded.select(F.inline(F.array(*rows)))
         return _materialize(out)
     finally:
         pts.unpersist()
@@ -380,20 +379,27 @@ def kmeans_sweep(df: DataFrame, ks: Sequence[int] = range(2, 9), seed: int = 42,
         for k in ks:
             labelled = assign_clusters(labelled, fits[k], out=f"l{k}")
         labelled = labelled.persist(StorageLevel.MEMORY_AND_DISK)
-        inertia_aggs = []
+        w, x, y = F.col("_w"), F.col("z_grade"), F.col("z_attendance")
+        sums = []
         for k in ks:
-            inertia_aggs.append(
-                labelled.groupBy(f"l{k}").agg(
-                    (F.sum(F.col("_w") * F.col("z_grade") * F.col("z_grade"))
-                     - F.pow(F.sum(F.col("_w") * F.col("z_grade")), 2) / F.sum("_w")
-                     + F.sum(F.col("_w") * F.col("z_attendance") * F.col("z_attendance"))
-                     - F.pow(F.sum(F.col("_w") * F.col("z_attendance")), 2) / F.sum("_w")).alias("ss")
-                ).agg(F.lit(k).alias("k"), F.sum("ss").alias("inertia"))
-            )
-        inertia_df = inertia_aggs[0]
-        for d in inertia_aggs[1:]:
-            inertia_df = inertia_df.unionByName(d)
-        inertia = {int(r["k"]): max(float(r["inertia"]), 0.0) for r in inertia_df.collect()}
+            for c in range(k):
+                inside = F.col(f"l{k}") == c
+                sums += [
+                    F.sum(F.when(inside, w)).alias(f"w_{k}_{c}"),
+                    F.sum(F.when(inside, w * x)).alias(f"x_{k}_{c}"),
+                    F.sum(F.when(inside, w * y)).alias(f"y_{k}_{c}"),
+                    F.sum(F.when(inside, w * (x * x + y * y))).alias(f"q_{k}_{c}"),
+                ]
+        moments = labelled.agg(*sums).first()
+        inertia_rows = []
+        for k in ks:
+            total = 0.0
+            for c in range(k):
+                n_c = moments[f"w_{k}_{c}"] or 0.0
+                if n_c > 0:
+                    total += moments[f"q_{k}_{c}"] - (moments[f"x_{k}_{c}"] ** 2 + moments[f"y_{k}_{c}"] ** 2) / n_c
+            inertia_rows.append({"k": k, "inertia": total})
+        inertia = {int(r["k"]): max(float(r["inertia"]), 0.0) for r in inertia_rows}
         table = labelled.select(
             F.col("z_grade").alias("x"), F.col("z_attendance").alias("y"), F.col("_w").alias("w"),
             *[F.col(f"l{k}") for k in ks],

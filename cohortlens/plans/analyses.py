@@ -20,6 +20,7 @@ from ..operators import evaluation as E
 from ..operators import regression as R
 from ..operators import univariate as U
 from ..sources.results import outlier_ids_from_bodies, read_result_bodies, write_result_document
+from ..session import ensure_checkpoint_dir
 from .common import materialize, one_row
 
 RECORD = ("student_id", "average_grade", "attendance", "major")
@@ -51,7 +52,7 @@ def univariate_report(students: DataFrame, out_dir: str, column: str = "average_
         F.count(F.lit(1)).alias("n"), F.count_if(F.col("type_z") == "low").alias("low"),
         F.count_if(F.col("type_z") == "high").alias("high"),
     )
-    parts = materialize(one_row(spark, s=stats, f=fences, il=iqr_list, zs=z_stats, zl=z_list, zc=z_counts))
+    parts = one_row(spark, s=stats, f=fences, il=iqr_list, zs=z_stats, zl=z_list, zc=z_counts)
     doc = parts.select(
         F.lit(column).alias("indicator"),
         F.col("s").alias("descriptive_statistics"),
@@ -71,17 +72,21 @@ def univariate_report(students: DataFrame, out_dir: str, column: str = "average_
     write_result_document(doc, f"{out_dir}/results_univariate")
     U.histogram(students, column).write.mode("overwrite").parquet(f"{out_dir}/histogram")
     U.box_summary(students, column, multiplier, threshold).write.mode("overwrite").parquet(f"{out_dir}/box_summary")
-    summary = parts.select(
-        F.col("s.n").alias("n"), F.col("s.mean").alias("mean"), F.col("s.median").alias("median"),
-        F.col("s.std_dev").alias("std_dev"), F.col("s.q1").alias("q1"), F.col("s.q3").alias("q3"),
-        F.col("s.iqr").alias("iqr"), F.col("s.minimum").alias("minimum"), F.col("s.maximum").alias("maximum"),
-        F.col("f.lower_fence").alias("lower_fence"), F.col("f.upper_fence").alias("upper_fence"),
-        F.size("il.records").cast("bigint").alias("n_iqr_outliers"),
-        F.col("zs.mean").alias("z_mean"), F.col("zs.std_dev").alias("z_std_dev"),
-        F.col("zc.n").cast("bigint").alias("n_z_outliers"), F.col("zc.low").cast("bigint").alias("n_z_low"),
-        F.col("zc.high").cast("bigint").alias("n_z_high"),
+    stored = students.sparkSession.read.schema(doc.schema).json(f"{out_dir}/results_univariate")
+    z = F.col("zscore_detection")
+    return stored.select(
+        F.col("descriptive_statistics.n").cast("bigint").alias("n"),
+        *[F.col(f"descriptive_statistics.{c}").cast("double").alias(c)
+          for c in ("mean", "median", "std_dev", "q1", "q3", "iqr", "minimum", "maximum")],
+        F.col("iqr_detection.parameters.lower_fence").cast("double").alias("lower_fence"),
+        F.col("iqr_detection.parameters.upper_fence").cast("double").alias("upper_fence"),
+        F.col("iqr_detection.n_outliers").cast("bigint").alias("n_iqr_outliers"),
+        z["parameters"]["mean"].cast("double").alias("z_mean"),
+        z["parameters"]["std_dev"].cast("double").alias("z_std_dev"),
+        z["n_outliers"].cast("bigint").alias("n_z_outliers"),
+        F.size(F.filter(F.coalesce(z["students"], F.array()), lambda r: r["type_z"] == "low")).cast("bigint").alias("n_z_low"),
+        F.size(F.filter(F.coalesce(z["students"], F.array()), lambda r: r["type_z"] == "high")).cast("bigint").alias("n_z_high"),
     )
-    return materialize(summary)
 
 
 def bivariate_report(students: DataFrame, out_dir: str, x: str = "attendance", y: str = "average_grade",
@@ -110,8 +115,8 @@ def bivariate_report(students: DataFrame, out_dir: str, x: str = "attendance", y
     top = R.top_surprises(students, 3, x, y)
     ce_list = _records(ce, ["student_id", "kind", x, y, "predicted_grade", "residual", "major"])
     top_list = top.agg(F.sort_array(F.collect_list(F.struct("rank", "student_id", "residual"))).alias("records"))
-    parts = materialize(one_row(spark, f=flags, a=auto, p=pr, s=sr, m=model, r=rel, c=ce_counts, cl=ce_list, tl=top_list))
-    summary = parts.select(
+    parts = one_row(spark, f=flags, a=auto, p=pr, s=sr, m=model, r=rel, c=ce_counts, cl=ce_list, tl=top_list)
+    summary_cols = [
         F.col("f.normal_x").alias("normal_x"), F.col("f.normal_y").alias("normal_y"),
         F.col("a.method").alias("method"), F.col("a.coefficient").alias("coefficient"), F.col("a.p_value").alias("p_value"),
         F.col("a.strength").alias("strength"), F.col("a.direction").alias("direction"),
@@ -122,15 +127,17 @@ def bivariate_report(students: DataFrame, out_dir: str, x: str = "attendance", y
         F.col("r.reliable_to").alias("reliable_to"), F.col("r.globally_unreliable").alias("globally_unreliable"),
         F.col("c.hi").cast("bigint").alias("n_high_attendance_fail"),
         F.col("c.lo").cast("bigint").alias("n_low_attendance_succeed"),
-    )
+    ]
     doc = parts.select(
+        F.struct(*summary_cols).alias("summary"),
         F.struct(F.lit(x).alias("x"), F.lit(y).alias("y")).alias("variables"),
         F.col("a").alias("correlation"), F.col("m").alias("regression"), F.col("r").alias("reliability"),
         F.col("cl.records").alias("counter_examples"), F.col("tl.records").alias("top_surprises"),
     )
     write_result_document(doc, f"{out_dir}/results_bivariate")
     R.regression_band(model).write.mode("overwrite").parquet(f"{out_dir}/regression_band")
-    return summary
+    stored = spark.read.schema(doc.schema).json(f"{out_dir}/results_bivariate")
+    return stored.select("summary.*")
 
 
 @dataclass
@@ -221,7 +228,8 @@ def classification_report(students: DataFrame, out_dir: str, test_size: float =
             F.lit("decision_tree").alias("model"), CL.tree_predict(tree, list(CL.Z_NAMES)).alias("prediction"),
         )
     )
-    preds = materialize(preds)
+    ensure_checkpoint_dir(students.sparkSession)
+    preds = preds.checkpoint(eager=True)
     metrics = E.confusion_metrics(preds, ["model"])
     errors = E.error_summary(preds, ["model"])
     choice = E.choose_model(metrics.withColumn("_k", F.lit(1)), ["_k"])

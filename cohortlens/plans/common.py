@@ -9,11 +9,18 @@ from pyspark.sql import functions as F
 def one_row(spark: SparkSession, **parts: DataFrame) -> DataFrame:
     """A single row whose columns are structs holding each one-row ``part``.
 
-    Each part becomes a scalar subquery, so it is computed once and no join is
-    planned.
+    The parts are stacked (each in its own column, nulls elsewhere) and folded
+    by one global aggregate, so the combined row is built on an executor: no
+    join, and nothing passes through the driver even when a part holds a list.
     """
-    cols = [df.select(F.struct(*df.columns)).scalar().alias(name) for name, df in parts.items()]
-    return spark.range(1).select(*cols)
+    names = list(parts)
+    packed = {n: parts[n].select(F.struct(*parts[n].columns).alias(n)) for n in names}
+    types = {n: packed[n].schema[n].dataType for n in names}
+    stacked = None
+    for n in names:
+        row = packed[n].select(*[F.col(n) if m == n else F.lit(None).cast(types[m]).alias(m) for m in names])
+        stacked = row if stacked is None else stacked.unionByName(row)
+    return stacked.agg(*[F.first(n, ignorenulls=True).alias(n) for n in names])
 
 
 def materialize(df: DataFrame) -> DataFrame:
