@@ -58,9 +58,10 @@ def spearman(df: DataFrame, x: str = "attendance", y: str = "average_grade", by:
     """
     by = as_list(by)
     used = paired_values(df, x, y, by)
+    # Everything below derives from one collapsed table of distinct pairs.
     pairs = used.groupBy(*by, x, y).agg(F.count(F.lit(1)).alias("_w"))
-    rx = average_ranks(used, x, by, "_rx").drop("_cnt")
-    ry = average_ranks(used, y, by, "_ry").drop("_cnt")
+    rx = _ranks_of(pairs, x, by, "_rx")
+    ry = _ranks_of(pairs, y, by, "_ry")
     sizes = pairs.groupBy(*by).agg(F.sum("_w").alias("_n"))
     ranked = pairs.join(rx, on=[*by, x]).join(ry, on=[*by, y])
     ranked = attach(ranked, sizes, by, "_sz")
@@ -87,6 +88,12 @@ def spearman(df: DataFrame, x: str = "attendance", y: str = "average_grade", by:
     return out.select(*by, "n", "rho", _r_p(F.col("rho"), F.col("n")).alias("p_value"))
 
 
+def _ranks_of(pairs: DataFrame, column: str, by: list[str], name: str) -> DataFrame:
+    counts = pairs.groupBy(*by, column).agg(F.sum("_w").alias("_cnt"))
+    pos = ordered_offsets(counts, [column], by, weight="_cnt")
+    return pos.select(*by, column, (F.col("_start") + (F.col("_cnt") + 1) / 2.0).alias(name))
+
+
 # Royston (1992) polynomial coefficients, algorithm AS R94, lowest power first.
 SW_C1 = [0.0, 0.221157, -0.147981, -2.071190, 4.434685, -2.706056]  # a_n correction in 1/sqrt(n)
 SW_C2 = [0.0, 0.042981, -0.293762, -1.752461, 5.682633, -3.582633]  # a_(n-1) correction in 1/sqrt(n)
@@ -131,7 +138,8 @@ def shapiro_wilk(
     ).select("_v.column_name", "_v.x")
     counts = long.groupBy("column_name", "x").agg(F.count(F.lit(1)).alias("_cnt"))
     pos = ordered_offsets(counts, ["x"], ["column_name"], weight="_cnt")
-    n_total = used.agg(F.count(F.lit(1)).alias("n")).scalar()
+    # Every used row gives one value per column.
+    n_total = counts.agg((F.sum("_cnt") / len(columns)).cast("bigint").alias("n")).scalar()
     n = n_total.cast("double")
     # Split long runs of one value into chunks, then spread the chunks.
     chunks = pos.select(

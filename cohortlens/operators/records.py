@@ -59,24 +59,29 @@ def clean_marks(grades: DataFrame) -> DataFrame:
 def student_marks_average(grades: DataFrame) -> DataFrame:
     """Coefficient-weighted average mark per student and term, plus term ``ALL``.
 
-    The rows are partitioned by student once; deduplication by (student,
-    record) and both aggregation levels (a rollup) reuse that partitioning.
+    The rows are hash-partitioned by student once. Deduplication by (student,
+    record), the per-term aggregate and the year aggregate (re-aggregating the
+    per-term sums) all reuse that partitioning, so the largest table is
+    shuffled a single time.
     """
     m = F.col("mark")
     dedup = grades.repartition("student_id").dropDuplicates(["student_id", "record_id"])
     used = is_value(m) & (m >= MARK_MIN) & (m <= MARK_MAX)
-    agg = dedup.rollup("student_id", "term").agg(
+    per_term = dedup.groupBy("student_id", "term").agg(
         F.sum(F.when(used, m * F.col("coefficient"))).alias("_num"),
         F.sum(F.when(used, F.col("coefficient"))).alias("_den"),
         F.count_if(used).alias("n_marks"),
         F.count_if(m.isNull()).alias("n_missing"),
         F.count_if(m.isNotNull() & ~used).alias("n_invalid"),
-        F.grouping("student_id").alias("_gs"),
-        F.grouping("term").alias("_gt"),
     )
-    return agg.where(F.col("_gs") == 0).select(
+    year = per_term.groupBy("student_id").agg(
+        F.lit("ALL").alias("term"),
+        *[F.sum(c).alias(c) for c in ("_num", "_den", "n_marks", "n_missing", "n_invalid")],
+    )
+    both = per_term.unionByName(year)
+    return both.select(
         "student_id",
-        F.when(F.col("_gt") == 1, F.lit("ALL")).otherwise(F.col("term")).alias("term"),
+        "term",
         F.try_divide(F.col("_num"), F.col("_den").cast("double")).alias("avg_mark"),
         F.col("n_marks").cast("bigint"),
         F.col("n_missing").cast("bigint"),
