@@ -231,3 +231,23 @@ def major_counts(students: DataFrame, by: tuple[str, ...] = ("school_id", "cohor
     """Students per group and cleaned major; unusable majors count as ``unknown``."""
     m = F.coalesce(clean_major("major"), F.lit("unknown"))
     return students.groupBy(*by, m.alias("major")).agg(F.count(F.lit(1)).cast("bigint").alias("n"))
+
+
+def school_attendance(rates: DataFrame, students: DataFrame, alert: float = 80.0) -> DataFrame:
+    """Per school: students with a rate, mean and median rate, and how many fall
+    below ``alert`` percent (students to follow up)."""
+    j = rates.where(F.col("attendance").isNotNull()).join(students.select("student_id", "school_id"), "student_id")
+    agg = j.groupBy("school_id").agg(
+        F.count(F.lit(1)).alias("n_students"),
+        F.avg("attendance").alias("mean_attendance"),
+        F.percentile("attendance", 0.5).alias("median_attendance"),
+        F.count_if(F.col("attendance") < alert).alias("n_below_alert"),
+    )
+    return agg.select(
+        "school_id",
+        F.col("n_students").cast("bigint"),
+        "mean_attendance",
+        "median_attendance",
+        F.col("n_below_alert").cast("bigint"),
+        (F.col("n_below_alert") / F.col("n_students")).alias("share_below_alert"),
+    )

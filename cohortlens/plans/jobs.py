@@ -162,6 +162,12 @@ def approx_mark_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     return U.approx_quantiles(_used_marks(spark, base_dir), "mark", probs, ["subject"], relative_error=0.001)
 
 
+def mark_zscore_outliers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Usable marks more than two sample sds from their subject's mean."""
+    df = U.zscore_outliers(_used_marks(spark, base_dir), "mark", 2.0, ["subject"], keep=("record_id", "student_id"))
+    return df.select("record_id", "student_id", "subject", "mark", "z_score", "type_z")
+
+
 def student_marks_average(spark: SparkSession, base_dir: str) -> DataFrame:
     """Weighted average mark per student and term, and for the whole year."""
     return REC.student_marks_average(read_table(spark, base_dir, "grade_records"))
@@ -181,6 +187,12 @@ def attendance_rates(spark: SparkSession, base_dir: str) -> DataFrame:
     return REC.attendance_rates(read_table(spark, base_dir, "attendance_events"))
 
 
+def school_attendance_rates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Attendance rates summarised per school, with students below 80%."""
+    rates = REC.attendance_rates(read_table(spark, base_dir, "attendance_events"))
+    return REC.school_attendance(rates, _students(spark, base_dir))
+
+
 def students_validation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Validity of every students row; valid rows and the quarantine are written."""
     checked = REC.students_validation(_students(spark, base_dir)).persist()

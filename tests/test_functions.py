@@ -15,6 +15,7 @@ from cohortlens.functions.distributions import (
 from cohortlens.functions.names import name_key, name_key_scalar, name_seed, name_seed_scalar
 from cohortlens.functions.numeric import clean_major, round_half_even, student_number
 
+# Made-up names with the awkward cases: accents, particles, letters without decomposition.
 NAMES = [
     ("Dupont Éloïse", "ELOISEDUPONT", 206809692),
     ("de la Tour Anne-Marie", "TOURANNEMARIEDELA", 1506855920),

@@ -57,6 +57,7 @@ def test_marks_average_rules(spark):
 
 
 def _snapshot(spark):
+    # Made-up students.
     return spark.createDataFrame(
         [("E001", "Dupont Éloïse", 1001, 2024, 12.0, 90.0, "literary", ts(-100)),
          ("E002", "Plato", 1002, 2025, 9.0, 70.0, "scientific", ts(-100)),
@@ -67,6 +68,7 @@ def _snapshot(spark):
 
 CHANGE_SCHEMA = ("change_id long, student_id string, op string, changed_at timestamp, ingested_at timestamp, "
                  "school_id bigint, average_grade double, attendance double, major string")
+# A made-up change feed: late and older changes, a delete, an insert, a re-send, a tie.
 CHANGES = [
     (10, "E001", "update", ts(5), ts(5.1), 1001, 13.0, 91.0, "literary"),
     (11, "E001", "UPDATE", ts(3), ts(50), 1009, 1.0, 1.0, "literary"),  # late and older: loses
