@@ -146,13 +146,18 @@ def _slot_sums(label_sizes: list[int], block_cols: list[str]):
             return pd.DataFrame({"pid": pd.Series([], dtype="int64"), **{f"s{i}": pd.Series([], dtype="float64") for i in range(total)}})
         lx, ly = left["x"].to_numpy(float), left["y"].to_numpy(float)
         rx, ry, rw = right["r_x"].to_numpy(float), right["r_y"].to_numpy(float), right["r_w"].to_numpy(float)
-        dist = np.sqrt((lx[:, None] - rx[None, :]) ** 2 + (ly[:, None] - ry[None, :]) ** 2)
-        sums = np.zeros((len(left), total))
+        # Weighted one-hot matrix of the right block's labels, all labelings side by side.
+        onehot = np.zeros((len(right), total))
         for j, (col, size) in enumerate(zip(block_cols, label_sizes)):
             labels = right[f"r_{col}"].to_numpy(np.int64)
-            onehot = np.zeros((len(right), size))
-            onehot[np.arange(len(right)), labels] = rw
-            sums[:, offsets[j]:offsets[j] + size] = dist @ onehot
+            onehot[np.arange(len(right)), offsets[j] + labels] = rw
+        sums = np.zeros((len(left), total))
+        # Rows of the distance matrix are built in slices to bound memory per task.
+        step = max(1, 4_000_000 // max(len(right), 1))
+        for a in range(0, len(left), step):
+            b = min(a + step, len(left))
+            dist = np.hypot(lx[a:b, None] - rx[None, :], ly[a:b, None] - ry[None, :])
+            sums[a:b] = dist @ onehot
         res = pd.DataFrame(sums, columns=[f"s{i}" for i in range(total)])
         res.insert(0, "pid", left["pid"].to_numpy(np.int64))
         return res
@@ -164,7 +169,7 @@ def silhouette_by_labels(
     points: DataFrame,
     label_cols: Sequence[str],
     label_sizes: Sequence[int],
-    block_size: int = 2048,
+    block_size: int = 4096,
 ) -> DataFrame:
     """Exact mean Euclidean silhouette for several labelings of the same points.
 
@@ -245,7 +250,7 @@ def _point_table(df: DataFrame, label_exprs: dict[str, Column]) -> DataFrame:
     )
 
 
-def silhouette_given_labels(df: DataFrame, label: Column, classes: Sequence[str], block_size: int = 2048) -> DataFrame:
+def silhouette_given_labels(df: DataFrame, label: Column, classes: Sequence[str], block_size: int = 4096) -> DataFrame:
     """Exact silhouette of the classes of ``label`` on standardised features.
 
     Rows without a class among ``classes`` are left out before scaling.
@@ -365,7 +370,7 @@ class KSweep:
 
 
 def kmeans_sweep(df: DataFrame, ks: Sequence[int] = range(2, 9), seed: int = 42, max_iter: int = 300,
-                 block_size: int = 2048) -> KSweep:
+                 block_size: int = 4096) -> KSweep:
     """Fit k-means for every k, measure inertia and exact silhouette, choose k."""
     spark = df.sparkSession
     points = standardize(df)

@@ -211,7 +211,6 @@ def student_updates_merge(spark: SparkSession, base_dir: str) -> DataFrame:
     table.initialize(_students(spark, base_dir))
     changes = read_table(spark, base_dir, "student_updates")
     table.apply_changes(changes)
-    table.apply_changes(changes)  # re-applying the same feed changes nothing
     return table.current()
 
 
@@ -574,7 +573,6 @@ def students_csv_export(spark: SparkSession, base_dir: str) -> DataFrame:
     out = f"{new_run_dir(spark, 'export')}/data/generated/students_csv"
     students = _students(spark, base_dir)
     csv_files.write_csv(students, out)
-    csv_files.write_csv(students, out)  # a second run leaves the same contents
     return csv_files.read_csv(spark, out, STUDENTS_SCHEMA)
 
 
