@@ -250,13 +250,19 @@ def _point_table(df: DataFrame, label_exprs: dict[str, Column]) -> DataFrame:
     )
 
 
+def _labelled_points(df: DataFrame, label: Column, classes: Sequence[str], keep: Sequence[str]) -> DataFrame:
+    """Standardised points of all used rows, then restricted to rows with a class."""
+    points = standardize(df.withColumn("_label", label), keep=(*keep, "_label"))
+    return points.where(F.col("_label").isin(*classes))
+
+
 def silhouette_given_labels(df: DataFrame, label: Column, classes: Sequence[str], block_size: int = 4096) -> DataFrame:
     """Exact silhouette of the classes of ``label`` on standardised features.
 
-    Rows without a class among ``classes`` are left out before scaling.
+    Features are standardised over every row with both features; rows without
+    a class among ``classes`` are then left out.
     """
-    labelled = df.withColumn("_label", label).where(F.col("_label").isin(*classes))
-    points = standardize(labelled, keep=("student_id", "_label"))
+    points = _labelled_points(df, label, classes, ("student_id",))
     code = F.array_position(F.array(*[F.lit(c) for c in classes]), F.col("_label")).cast("int") - 1
     table = _point_table(points, {"l": code})
     res = silhouette_by_labels(table, ["l"], [len(classes)], block_size)
@@ -278,8 +284,7 @@ def silhouette_sampled(
     size is bounded and it can be shipped to every task. Each task sums the
     distances from the sample to its own share of the points, per class.
     """
-    labelled = df.withColumn("_label", label).where(F.col("_label").isin(*classes))
-    points = standardize(labelled, keep=(id_col, "_label"))
+    points = _labelled_points(df, label, classes, (id_col,))
     code = F.array_position(F.array(*[F.lit(c) for c in classes]), F.col("_label")).cast("int") - 1
     points = points.withColumn("l", code)
     k = len(classes)

@@ -50,7 +50,7 @@ def test_silhouette_given_labels_matches_brute_force(spark):
     df = spark.createDataFrame([(f"E{i:03d}", float(u), float(v), m) for i, (u, v, m) in enumerate(zip(g, a, major))],
                                "student_id string, average_grade double, attendance double, major string")
     got = K.silhouette_given_labels(df, clean_major("major"), ("literary", "scientific"), block_size=64).first()
-    zg = (g - g.mean()) / g.std()
+    zg = (g - g.mean()) / g.std()  # every row has a grade and an attendance
     za = (a - a.mean()) / a.std()
     want = _brute_silhouette(zg, za, np.where(major == "scientific", 1, 0))
     assert got["n"] == 300 and got["silhouette"] == pytest.approx(want, abs=1e-9)
