@@ -2,9 +2,11 @@
 
 Raw feeds repeat rows (re-deliveries share an id), correct earlier rows (a later
 event for the same key wins) and carry typing noise (case, blanks, impossible
-values). These operators clean them with ordinary aggregations. Where two
-aggregations share a key prefix (a student), the rows are hash-partitioned once
-by student and both aggregations reuse that partitioning.
+values). These operators clean them with ordinary aggregations that combine map
+side before every shuffle: raw rows cross the network once, hashed on a key
+that spreads them (record id, or student and session), and later levels
+(per student, per school) move only partial aggregates. A student, school or
+group of copies holding a third of all rows therefore never lands in one task.
 """
 
 from __future__ import annotations
@@ -59,13 +61,12 @@ def clean_marks(grades: DataFrame) -> DataFrame:
 def student_marks_average(grades: DataFrame) -> DataFrame:
     """Coefficient-weighted average mark per student and term, plus term ``ALL``.
 
-    The rows are hash-partitioned by student once. Deduplication by (student,
-    record), the per-term aggregate and the year aggregate (re-aggregating the
-    per-term sums) all reuse that partitioning, so the largest table is
-    shuffled a single time.
+    Re-deliveries collapse map side in the deduplication; the per-term
+    aggregate is combined map side too, and the year level re-aggregates the
+    small per-term sums.
     """
     m = F.col("mark")
-    dedup = grades.repartition("student_id").dropDuplicates(["student_id", "record_id"])
+    dedup = dedup_by_key(grades.select("record_id", "student_id", "term", "coefficient", "mark"), "record_id")
     used = is_value(m) & (m >= MARK_MIN) & (m <= MARK_MAX)
     per_term = dedup.groupBy("student_id", "term").agg(
         F.sum(F.when(used, m * F.col("coefficient"))).alias("_num"),
@@ -89,13 +90,11 @@ def student_marks_average(grades: DataFrame) -> DataFrame:
     )
 
 
-def final_roll_calls(events: DataFrame, partition: bool = True) -> DataFrame:
+def final_roll_calls(events: DataFrame) -> DataFrame:
     """The counted roll call of each (student, session): the latest ``recorded_at``,
     ties by the larger ``event_id``; null statuses ignored. Re-sent copies of an
     event cannot change a maximum, so they need no separate pass."""
     ev = events.withColumn("status", normalized_text("status")).where(F.col("status").isNotNull())
-    if partition:
-        ev = ev.repartition("student_id")
     return ev.groupBy("student_id", "session_start").agg(
         F.max_by(
             F.struct("status", "minutes_late", "recorded_at", "event_id"),

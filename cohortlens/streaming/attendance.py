@@ -21,7 +21,7 @@ class AttendanceTables:
         self.rates = KeyedTable(spark, f"{path}/rates", ["student_id"], "_unused", buckets)
 
     def apply_events(self, events: DataFrame) -> None:
-        calls = final_roll_calls(events, partition=False).withColumn(
+        calls = final_roll_calls(events).withColumn(
             "_version", F.struct(F.col("recorded_at").alias("at"), F.col("event_id").alias("id"))
         )
         if self.calls.exists():

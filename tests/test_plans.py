@@ -84,7 +84,8 @@ def test_scans_read_only_needed_columns(spark, small_dir):
     assert schemas and all(s == "school_id:bigint,average_grade:double" for s in schemas)
 
 
-def test_marks_average_shuffles_once(spark, small_dir):
+def test_raw_marks_cross_the_network_once(spark, small_dir):
     final = _final(_plan(jobs.student_marks_average(spark, small_dir)))
-    assert len(re.findall(r"- Exchange hashpartitioning\(student_id", final)) == 1
-    assert "ReusedExchange" in final
+    # Raw rows are shuffled only by record id, after a map-side deduplication.
+    assert len(re.findall(r"- Exchange hashpartitioning\(record_id", final)) == 1
+    assert "REPARTITION_BY_COL" not in final
