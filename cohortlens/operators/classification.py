@@ -167,16 +167,11 @@ def leaf_expression(leaves: list[Leaf], what: str = "leaf_id") -> Column:
 
 
 def tree_predict(model: DecisionTreeClassificationModel, features: list[str]) -> Column:
-    """The tree's prediction as a column expression (majority class per leaf)."""
-    return model_predict_expr(model, features)
-
-
-def model_predict_expr(model: DecisionTreeClassificationModel, features: list[str]) -> Column:
+    """The tree's prediction as a column expression (the class each leaf predicts)."""
     lines = [ln for ln in model.toDebugString.splitlines()[1:] if ln.strip()]
     preds = [int(float(_PREDICT.match(ln).group(1))) for ln in lines if _PREDICT.match(ln)]
-    leaves = tree_leaves(model, features)
     expr = None
-    for leaf, p in zip(leaves, preds):
+    for leaf, p in zip(tree_leaves(model, features), preds):
         expr = F.when(leaf.condition, F.lit(p)) if expr is None else expr.when(leaf.condition, F.lit(p))
     return expr.cast("int")
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ..functions.distributions import normal_quantile, normal_upper_tail, t_two_sided_p
 from ..functions.numeric import clean_double, round_half_even
 from ..session import shuffle_partitions
-from .common import as_list, attach, st
+from .common import as_list, attach
 from .ranks import average_ranks, ordered_offsets
 
 
@@ -60,8 +60,8 @@ def spearman(df: DataFrame, x: str = "attendance", y: str = "average_grade", by:
     used = paired_values(df, x, y, by)
     # Everything below derives from one collapsed table of distinct pairs.
     pairs = used.groupBy(*by, x, y).agg(F.count(F.lit(1)).alias("_w"))
-    rx = _ranks_of(pairs, x, by, "_rx")
-    ry = _ranks_of(pairs, y, by, "_ry")
+    rx = average_ranks(pairs, x, by, "_rx", weight="_w").drop("_cnt")
+    ry = average_ranks(pairs, y, by, "_ry", weight="_w").drop("_cnt")
     sizes = pairs.groupBy(*by).agg(F.sum("_w").alias("_n"))
     ranked = pairs.join(rx, on=[*by, x]).join(ry, on=[*by, y])
     ranked = attach(ranked, sizes, by, "_sz")
@@ -88,12 +88,6 @@ def spearman(df: DataFrame, x: str = "attendance", y: str = "average_grade", by:
     return out.select(*by, "n", "rho", _r_p(F.col("rho"), F.col("n")).alias("p_value"))
 
 
-def _ranks_of(pairs: DataFrame, column: str, by: list[str], name: str) -> DataFrame:
-    counts = pairs.groupBy(*by, column).agg(F.sum("_w").alias("_cnt"))
-    pos = ordered_offsets(counts, [column], by, weight="_cnt")
-    return pos.select(*by, column, (F.col("_start") + (F.col("_cnt") + 1) / 2.0).alias(name))
-
-
 # Royston (1992) polynomial coefficients, algorithm AS R94, lowest power first.
 SW_C1 = [0.0, 0.221157, -0.147981, -2.071190, 4.434685, -2.706056]  # a_n correction in 1/sqrt(n)
 SW_C2 = [0.0, 0.042981, -0.293762, -1.752461, 5.682633, -3.582633]  # a_(n-1) correction in 1/sqrt(n)

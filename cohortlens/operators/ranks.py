@@ -56,13 +56,17 @@ def ordered_offsets(
     return joined.withColumn("_start", start.cast("bigint")).drop("_b", "_off")
 
 
-def average_ranks(df: DataFrame, column: str, by: Sequence[str] | str = (), name: str = "rank") -> DataFrame:
+def average_ranks(
+    df: DataFrame, column: str, by: Sequence[str] | str = (), name: str = "rank", weight: str | None = None
+) -> DataFrame:
     """Distinct values of ``column`` per group with their average rank (1-based).
 
     Tied values share the mean of the ranks they span. Values are collapsed to
-    (value, count) first, so heavy ties never overload one task.
+    (value, count) first, so heavy ties never overload one task. ``weight``
+    names a column of row multiplicities when ``df`` is already collapsed.
     """
     by = as_list(by)
-    counts = df.groupBy(*by, column).agg(F.count(F.lit(1)).alias("_cnt"))
+    size = F.sum(weight) if weight else F.count(F.lit(1))
+    counts = df.groupBy(*by, column).agg(size.alias("_cnt"))
     pos = ordered_offsets(counts, [column], by, weight="_cnt")
     return pos.select(*by, column, "_cnt", (F.col("_start") + (F.col("_cnt") + 1) / 2.0).alias(name))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ..functions.names import name_key as name_key_expr
 from ..functions.names import name_key_scalar, name_seed, name_seed_scalar
-from ..functions.numeric import clean_double, clean_major, is_value, normalized_text
+from ..functions.numeric import clean_major, is_value
 from ..operators import classification as CL
 from ..operators import clustering as K
 from ..operators import correlation as C
