@@ -14,7 +14,7 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import DoubleType
@@ -89,6 +89,27 @@ def normal_quantile(p: Column) -> Column:
     return F.when(F.abs(q) <= 0.425, central).otherwise(tail)
 
 
+def with_normal_quantile(df: DataFrame, p: Column, out: str) -> DataFrame:
+    """Add column ``out`` = inverse standard normal CDF of ``p`` (AS 241).
+
+    Same values as :func:`normal_quantile`, but the probability and its
+    transforms are projected once as columns, so the generated code holds one
+    copy of each instead of dozens (several times faster to compile).
+    """
+    tmp = ["_nq_p", "_nq_q", "_nq_rc", "_nq_rt"]
+    df = df.withColumn("_nq_p", p).withColumn("_nq_q", F.col("_nq_p") - 0.5)
+    df = df.withColumn("_nq_rc", F.lit(0.180625) - F.col("_nq_q") * F.col("_nq_q")).withColumn(
+        "_nq_rt", F.sqrt(-F.log(F.least(F.col("_nq_p"), 1.0 - F.col("_nq_p"))))
+    )
+    q, rc, rt = F.col("_nq_q"), F.col("_nq_rc"), F.col("_nq_rt")
+    central = q * _horner(_A, rc) / _horner(_B, rc)
+    near = _horner(_C, rt - 1.6) / _horner(_D, rt - 1.6)
+    far = _horner(_E, rt - 5.0) / _horner(_F, rt - 5.0)
+    tail = F.when(rt <= 5.0, near).otherwise(far)
+    tail = F.when(q < 0, -tail).otherwise(tail)
+    return df.withColumn(out, F.when(F.abs(q) <= 0.425, central).otherwise(tail)).drop(*tmp)
+
+
 def normal_quantile_scalar(p: float) -> float:
     """Python twin of :func:`normal_quantile`, for parameters computed on the driver."""
     q = p - 0.5

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.distributions import normal_quantile, normal_upper_tail, t_two_sided_p
+from ..functions.distributions import normal_upper_tail, t_two_sided_p, with_normal_quantile
 from ..functions.numeric import clean_double, round_half_even
 from ..session import shuffle_partitions
 from .common import as_list, attach
@@ -147,7 +147,7 @@ def shapiro_wilk(
     hi = F.least(F.col("_start") + F.col("_cnt"), F.col("_start") + (F.col("_k") + 1) * chunk)
     positions = chunks.select("column_name", "x", F.explode(F.sequence(lo, hi)).alias("i"))
     i = F.col("i")
-    positions = positions.withColumn("m", normal_quantile((i.cast("double") - 0.375) / (n + 0.25)))
+    positions = with_normal_quantile(positions, (i.cast("double") - 0.375) / (n + 0.25), "m")
     m = F.col("m")
     special = (i == 1) | (i == n_total) | ((n_total > 5) & ((i == 2) | (i == n_total - 1)))
     sums = positions.groupBy("column_name").agg(
@@ -168,9 +168,8 @@ def shapiro_wilk(
 def _shapiro_finish(res: DataFrame) -> DataFrame:
     """W and its p-value from the per-column sums, in small staged projections."""
     N = F.col("n").cast("double")
-    res = res.withColumn("mn", normal_quantile((N - 0.375) / (N + 0.25))).withColumn(
-        "mn1", normal_quantile((N - 1.375) / (N + 0.25))
-    )
+    res = with_normal_quantile(res, (N - 0.375) / (N + 0.25), "mn")
+    res = with_normal_quantile(res, (N - 1.375) / (N + 0.25), "mn1")
     u = 1.0 / F.sqrt(N)
     S = F.col("S")
     res = res.withColumn("an", F.col("mn") / F.sqrt(S) + _poly(SW_C1, u)).withColumn(

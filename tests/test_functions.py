@@ -83,3 +83,11 @@ def test_t_quantile_monotone_in_df():
     q = t_quantile_values(np.full(50, 0.975), np.arange(1, 51, dtype=float))
     assert all(a > b for a, b in zip(q, q[1:]))
     assert math.isclose(q[-1], 2.0085591, abs_tol=1e-6)
+
+
+def test_staged_normal_quantile_equals_expression(spark):
+    from cohortlens.functions.distributions import with_normal_quantile
+
+    df = spark.range(1, 2001).withColumn("p", (F.col("id") - 0.375) / 2000.25)
+    rows = with_normal_quantile(df, F.col("p"), "z").withColumn("plain", normal_quantile(F.col("p"))).collect()
+    assert all(r["z"] == r["plain"] for r in rows)
