@@ -133,7 +133,7 @@ def shapiro_wilk(
     counts = long.groupBy("column_name", "x").agg(F.count(F.lit(1)).alias("_cnt"))
     pos = ordered_offsets(counts, ["x"], ["column_name"], weight="_cnt")
     # Every used row gives one value per column.
-    n_total = counts.agg((F.sum("_cnt") / len(columns)).cast("bigint").alias("n")).scalar()
+    n_total = counts.agg(F.coalesce((F.sum("_cnt") / len(columns)).cast("bigint"), F.lit(0).cast("bigint")).alias("n")).scalar()
     n = n_total.cast("double")
     # Split long runs of one value into chunks, then spread the chunks.
     chunks = pos.select(
@@ -170,23 +170,23 @@ def _shapiro_finish(res: DataFrame) -> DataFrame:
     N = F.col("n").cast("double")
     res = with_normal_quantile(res, (N - 0.375) / (N + 0.25), "mn")
     res = with_normal_quantile(res, (N - 1.375) / (N + 0.25), "mn1")
-    u = 1.0 / F.sqrt(N)
+    u = F.try_divide(F.lit(1.0), F.sqrt(N))
     S = F.col("S")
-    res = res.withColumn("an", F.col("mn") / F.sqrt(S) + _poly(SW_C1, u)).withColumn(
-        "an1", F.col("mn1") / F.sqrt(S) + _poly(SW_C2, u)
+    res = res.withColumn("an", F.try_divide(F.col("mn"), F.sqrt(S)) + _poly(SW_C1, u)).withColumn(
+        "an1", F.try_divide(F.col("mn1"), F.sqrt(S)) + _poly(SW_C2, u)
     )
     an, an1, mn, mn1 = F.col("an"), F.col("an1"), F.col("mn"), F.col("mn1")
     big = F.col("n") > 5
     phi = F.when(
-        big, (S - 2 * mn * mn - 2 * mn1 * mn1) / (1 - 2 * an * an - 2 * an1 * an1)
-    ).otherwise((S - 2 * mn * mn) / (1 - 2 * an * an))
+        big, F.try_divide(S - 2 * mn * mn - 2 * mn1 * mn1, 1 - 2 * an * an - 2 * an1 * an1)
+    ).otherwise(F.try_divide(S - 2 * mn * mn, 1 - 2 * an * an))
     res = res.withColumn("fac", F.sqrt(phi))
     t_mid = F.coalesce(F.col("T"), F.lit(0.0))
     spread = F.col("xn") - F.col("x1")
     lin = (
         F.when(F.col("n") == 3, F.lit(math.sqrt(0.5)) * spread)
-        .when(big, an * spread + an1 * (F.col("xn1") - F.col("x2")) + t_mid / F.col("fac"))
-        .otherwise(an * spread + t_mid / F.col("fac"))
+        .when(big, an * spread + an1 * (F.col("xn1") - F.col("x2")) + F.try_divide(t_mid, F.col("fac")))
+        .otherwise(an * spread + F.try_divide(t_mid, F.col("fac")))
     )
     res = res.withColumn("lin", lin)
     valid = (F.col("n") >= 3) & (F.col("ss") > 0) & (spread > 0)

@@ -250,6 +250,7 @@ def top_surprises(
         *by, id_col, F.col(x), F.col(y), pred.alias("predicted_grade"),
         round_half_even(F.col(y) - pred, decimals).alias("residual"), *[c for c in keep if c not in by],
     )
+    scored = scored.where(F.col("residual").isNotNull())  # no model, no ranking
     order = [F.abs(F.col("residual")).desc(), student_number(id_col).asc(), F.col(id_col).asc()]
     if by:
         w = Window.partitionBy(*by).orderBy(*order)
