@@ -205,11 +205,14 @@ def counter_examples(
     threshold_sigma: float = 1.5,
     decimals: int = 2,
     keep: Sequence[str] = ("major",),
+    model: DataFrame | None = None,
 ) -> DataFrame:
     """Rows against the trend: x at or above its median with a residual below
     ``-k rmse`` (high_attendance_fail), or x below the median with a residual
-    above ``k rmse`` (low_attendance_succeed). Residuals are rounded first."""
-    model = ols_fit(df, x, y)
+    above ``k rmse`` (low_attendance_succeed). Residuals are rounded first.
+    ``model`` may be a fit already made on the same rows."""
+    if model is None:
+        model = ols_fit(df, x, y)
     used = paired_values(df, x, y, [id_col, *keep])
     med = used.agg(F.percentile(F.col(x), 0.5).alias("median")).scalar()
     scored = attach(used, model, (), "_m")
@@ -234,6 +237,7 @@ def top_surprises(
     decimals: int = 2,
     by: Sequence[str] | str = (),
     keep: Sequence[str] = ("major",),
+    model: DataFrame | None = None,
 ) -> DataFrame:
     """The ``k`` rows with the largest absolute rounded residual, per group.
 
@@ -242,7 +246,9 @@ def top_surprises(
     group holding a third of the table sends only k rows per task.
     """
     by = as_list(by)
-    model = ols_fit(df, x, y, by).where(F.col("slope").isNotNull())
+    if model is None:
+        model = ols_fit(df, x, y, by)
+    model = model.where(F.col("slope").isNotNull())
     used = paired_values(df, x, y, [*by, id_col, *keep])
     scored = attach(used, model, by, "_m")
     pred = _predict(F.col(x))

@@ -107,12 +107,12 @@ def bivariate_report(students: DataFrame, out_dir: str, x: str = "attendance", y
     auto = C.auto_correlation(students, x, y, sw, pr, sr)
     model = materialize(R.ols_fit(students, x, y, extra=True))
     rel = R.prediction_reliability(model, alert)
-    ce = R.counter_examples(students, x, y, threshold_sigma=threshold_sigma)
+    ce = R.counter_examples(students, x, y, threshold_sigma=threshold_sigma, model=model)
     ce_counts = ce.agg(
         F.count_if(F.col("kind") == "high_attendance_fail").alias("hi"),
         F.count_if(F.col("kind") == "low_attendance_succeed").alias("lo"),
     )
-    top = R.top_surprises(students, 3, x, y)
+    top = R.top_surprises(students, 3, x, y, model=model)
     ce_list = _records(ce, ["student_id", "kind", x, y, "predicted_grade", "residual", "major"])
     top_list = top.agg(F.sort_array(F.collect_list(F.struct("rank", "student_id", "residual"))).alias("records"))
     parts = one_row(spark, f=flags, a=auto, p=pr, s=sr, m=model, r=rel, c=ce_counts, cl=ce_list, tl=top_list)
