@@ -1,44 +1,93 @@
-"""Per-student attendance rates maintained from a stream of roll-call events."""
+"""Per-student attendance rates maintained from a stream of roll-call events.
+
+The counted roll call of every (student, session) lives in Spark's state
+store, keyed by student (``applyInPandasWithState``): each micro-batch merges
+the new events of the students it touches into their state, keeping per
+session the latest ``recorded_at`` (ties by the larger ``event_id``), and emits
+those students' recomputed rates. Only the small rates table is rewritten, for
+the touched students; state and progress are restored from the checkpoint after
+a restart, and re-applying a batch yields the same rows.
+"""
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql.types import StructType
 
-from ..operators.records import final_roll_calls, rates_from_roll_calls
-from ..sources.keyed_table import BUCKET, KeyedTable
+from ..functions.numeric import normalized_text
+from ..sources.keyed_table import KeyedTable
+
+RATE_SCHEMA = (
+    "student_id string, n_present bigint, n_late bigint, n_absent bigint, n_excused bigint, "
+    "attendance double, total_minutes_late bigint"
+)
+STATE_SCHEMA = "session array<bigint>, recorded array<bigint>, event array<bigint>, status array<string>, minutes array<int>"
+_COLUMNS = ["session", "recorded", "event", "status", "minutes"]
+
 
+def _merge_student(key, batches, state):
+    """Fold a student's new roll calls into the stored ones and emit the rates."""
+    frames = [b[_COLUMNS] for b in batches]
+    if state.exists:
+        stored = state.get
+        frames.insert(0, pd.DataFrame({c: list(stored[i]) for i, c in enumerate(_COLUMNS)}))
+    calls = pd.concat(frames, ignore_index=True)
+    calls = calls.sort_values(["session", "recorded", "event"]).drop_duplicates("session", keep="last")
+    state.update(tuple(
+        [int(v) for v in calls[c]] if c != "status" and c != "minutes"
+        else ([str(v) for v in calls[c]] if c == "status" else [None if pd.isna(v) else int(v) for v in calls[c]])
+        for c in _COLUMNS
+    ))
+    status = calls["status"]
+    counts = {s: int((status == s).sum()) for s in ("present", "late", "absent", "excused")}
+    attended = counts["present"] + counts["late"]
+    denominator = attended + counts["absent"]
+    late_minutes = calls.loc[status == "late", "minutes"].fillna(0).astype(np.int64).sum()
+    yield pd.DataFrame({
+        "student_id": [key[0]],
+        "n_present": [counts["present"]],
+        "n_late": [counts["late"]],
+        "n_absent": [counts["absent"]],
+        "n_excused": [counts["excused"]],
+        "attendance": [100.0 * (attended / denominator) if denominator > 0 else None],
+        "total_minutes_late": [int(late_minutes)],
+    })
 
-class AttendanceTables:
-    """Two tables bucketed alike by student: the counted roll call of every
-    (student, session) and the rates derived from them."""
+
+def rates_stream(events: DataFrame) -> DataFrame:
+    """Streaming rates: one output row per student touched in a micro-batch."""
+    prepared = events.withColumn("status", normalized_text("status")).where(F.col("status").isNotNull()).select(
+        "student_id",
+        F.unix_micros("session_start").alias("session"),
+        F.unix_micros("recorded_at").alias("recorded"),
+        F.col("event_id").alias("event"),
+        "status",
+        F.col("minutes_late").cast("int").alias("minutes"),
+    )
+    return prepared.groupBy("student_id").applyInPandasWithState(
+        _merge_student, RATE_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
+    )
+
+
+class RatesTable:
+    """Current rates per student, upserted batch by batch (later batches win)."""
 
     def __init__(self, spark: SparkSession, path: str, buckets: int = 64):
-        self.spark = spark
-        self.calls = KeyedTable(spark, f"{path}/roll_calls", ["student_id", "session_start"], "_version", buckets,
-                                bucket_keys=["student_id"])
-        self.rates = KeyedTable(spark, f"{path}/rates", ["student_id"], "_unused", buckets)
-
-    def apply_events(self, events: DataFrame) -> None:
-        calls = final_roll_calls(events).withColumn(
-            "_version", F.struct(F.col("recorded_at").alias("at"), F.col("event_id").alias("id"))
-        )
-        if self.calls.exists():
-            touched = self.calls.upsert(calls)
+        self.table = KeyedTable(spark, path, ["student_id"], "_batch", buckets)
+
+    def apply(self, rates: DataFrame, batch_id: int) -> None:
+        rows = rates.withColumn("_batch", F.lit(int(batch_id)).cast("bigint"))
+        if self.table.exists():
+            self.table.upsert(rows)
         else:
-            calls = calls.persist()
-            self.calls.create(calls)
-            touched = [r[0] for r in calls.select(self.calls.bucket_of()).distinct().collect()]
-            calls.unpersist()
-        if not touched:
-            return
-        current = self.calls.read().where(F.col(BUCKET).isin(touched))
-        rates = rates_from_roll_calls(current).withColumn(BUCKET, self.rates.bucket_of())
-        self.rates.replace_buckets(rates)
+            self.table.create(rows)
 
     def current(self) -> DataFrame:
-        return self.rates.read().drop(BUCKET)
+        return self.table.read().drop("_bucket", "_batch")
 
 
 def run_attendance_stream(
@@ -50,13 +99,15 @@ def run_attendance_stream(
     max_files_per_trigger: int = 1,
 ) -> DataFrame:
     """Process every roll-call file that has arrived and stop; returns the rates."""
-    tables = AttendanceTables(spark, table_path)
+    table = RatesTable(spark, f"{table_path}/rates")
     stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger).parquet(source_dir)
     query = (
-        stream.writeStream.foreachBatch(lambda batch, _batch_id: tables.apply_events(batch))
+        rates_stream(stream)
+        .writeStream.foreachBatch(lambda batch, batch_id: table.apply(batch, batch_id))
+        .outputMode("update")
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    return tables.current()
+    return table.current()
