@@ -58,14 +58,18 @@ class KeyedTable:
         """Merge ``rows`` (same columns as the table, without the bucket): per key
         the row with the greatest ``version`` wins; ``sticky`` columns keep the
         largest non-null value seen for the key (attributes that changes omit)."""
-        incoming = rows.withColumn(BUCKET, self.bucket_of())
-        touched = [r[BUCKET] for r in incoming.select(BUCKET).distinct().collect()]
-        if not touched:
-            return []
-        current = self.read().where(F.col(BUCKET).isin(touched)).select(*incoming.columns)
-        merged = self._latest(current.unionByName(incoming), sticky)
-        self.replace_buckets(merged)
-        return touched
+        # The batch is read twice (touched buckets, then the merge): compute it once.
+        incoming = rows.withColumn(BUCKET, self.bucket_of()).persist()
+        try:
+            touched = [r[BUCKET] for r in incoming.select(BUCKET).distinct().collect()]
+            if not touched:
+                return []
+            current = self.read().where(F.col(BUCKET).isin(touched)).select(*incoming.columns)
+            merged = self._latest(current.unionByName(incoming), sticky)
+            self.replace_buckets(merged)
+            return touched
+        finally:
+            incoming.unpersist()
 
     def replace_buckets(self, rows: DataFrame) -> None:
         """Overwrite the buckets present in ``rows`` with ``rows``."""
