@@ -327,21 +327,20 @@ def silhouette_sampled(
     bsample.unpersist()
     S = sums[[f"s{i}" for i in range(k)]].to_numpy()
     own = sample["l"].to_numpy(np.int64)
-    scores = []
-    present = n_by > 0
-    if present.sum() < 2:
+    if (n_by > 0).sum() < 2 or n_scored == 0:
         value = None
     else:
-        for i in range(n_scored):
-            o = own[i]
-            if n_by[o] <= 1:
-                scores.append(0.0)
-                continue
-            a = S[i, o] / (n_by[o] - 1)
-            b = min(S[i, c] / n_by[c] for c in range(k) if c != o and n_by[c] > 0)
-            m = max(a, b)
-            scores.append(0.0 if m == 0 else (b - a) / m)
-        value = float(np.mean(scores)) if scores else None
+        rows = np.arange(n_scored)
+        n_own = n_by[own]
+        with np.errstate(divide="ignore", invalid="ignore"):
+            a = S[rows, own] / (n_own - 1.0)
+            means = np.where(n_by > 0, S / n_by, np.inf)
+        means[rows, own] = np.inf
+        b = means.min(axis=1)
+        m = np.maximum(a, b)
+        with np.errstate(divide="ignore", invalid="ignore"):
+            score = np.where(n_own <= 1, 0.0, np.where(m == 0, 0.0, (b - a) / m))
+        value = float(score.mean())
     return spark.createDataFrame([(n_total, n_scored, value)], "n bigint, n_scored bigint, silhouette double")
 
 
