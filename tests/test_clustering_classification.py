@@ -182,3 +182,28 @@ def test_decision_grid_shape(spark):
     assert pdf["z_grade"].min() == pytest.approx(-0.5) and pdf["z_grade"].max() == pytest.approx(19.5)
     assert ((pdf["prediction"] == 1) == (-1 + 0.5 * pdf["z_grade"] > 0)).all()
     assert pdf["average_grade"].iloc[0] == pytest.approx(pdf["z_grade"].iloc[0] * 2 + 10)
+
+
+def test_sampled_silhouette_is_close_when_it_samples(spark):
+    rng = np.random.default_rng(21)
+    n = 7000
+    g = np.round(rng.normal(12, 3, n), 2)
+    a = np.round(np.clip(rng.normal(87, 10, n), 55, 100), 1)
+    major = np.where(0.42 * g + 0.028 * a + rng.normal(0, 0.85, n) >= 7.4, "scientific", "literary")
+    df = spark.createDataFrame([(f"E{i:04d}", float(u), float(v), m) for i, (u, v, m) in enumerate(zip(g, a, major))],
+                               "student_id string, average_grade double, attendance double, major string")
+    got = K.silhouette_sampled(df, clean_major("major"), ("literary", "scientific")).first()
+    assert got["n"] == n and got["n_scored"] == 5000
+    zg = (g - g.mean()) / g.std()
+    za = (a - a.mean()) / a.std()
+    lab = (major == "scientific").astype(int)
+    total = 0.0
+    for start in range(0, n, 1000):  # exact value in slices to bound memory
+        d = np.hypot(zg[start:start + 1000, None] - zg[None, :], za[start:start + 1000, None] - za[None, :])
+        own = lab[start:start + 1000]
+        same = (lab[None, :] == own[:, None])
+        n_same = same.sum(axis=1)
+        a_ = (d * same).sum(axis=1) / (n_same - 1)
+        b_ = (d * ~same).sum(axis=1) / (~same).sum(axis=1)
+        total += np.where(n_same <= 1, 0.0, (b_ - a_) / np.maximum(a_, b_)).sum()
+    assert abs(got["silhouette"] - total / n) <= 0.02

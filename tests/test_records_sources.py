@@ -195,3 +195,14 @@ def test_synthetic_tables_are_reproducible_and_bounded(spark):
     assert abs(s[4] - 11.8) < 0.1 and abs(s[5] - 0.567) < 0.03
     ids = [r[0] for r in SYN.correlated_table(spark, 1001, 1).orderBy(F.col("student_id").substr(2, 9).cast("int")).select("student_id").collect()]
     assert ids[0] == "E001" and ids[998] == "E999" and ids[-1] == "E1001"
+
+
+def test_type_inference_on_clean_lines(spark):
+    # Made-up roster file whose columns are all well formed.
+    lines = [("c.csv", 1, "student_id,average_grade,attendance,major"),
+             ("c.csv", 2, "E001,12.5,90,literary"), ("c.csv", 3, "E002,,100,scientific"), ("c.csv", 4, "E003,9,,literary")]
+    typed = infer_roster_types(spark.createDataFrame(lines, "file_name string, line_no int, line string"))
+    types = dict(typed.dtypes)
+    assert types["average_grade"] == "double" and types["attendance"] == "bigint" and types["major"] == "string"
+    rows = {r["line_no"]: r for r in typed.collect()}
+    assert rows[3]["average_grade"] is None and rows[4]["attendance"] is None and rows[2]["average_grade"] == 12.5
