@@ -250,3 +250,25 @@ def school_attendance(rates: DataFrame, students: DataFrame, alert: float = 80.0
         F.col("n_below_alert").cast("bigint"),
         (F.col("n_below_alert") / F.col("n_students")).alias("share_below_alert"),
     )
+
+
+def attendance_by_month(calls: DataFrame, students: DataFrame) -> DataFrame:
+    """Counted roll calls per school and calendar month, with the attendance rate.
+
+    Roll calls join the students on id (adaptive execution splits a hot student's
+    partition), then counts are combined map side per school and month.
+    """
+    j = calls.join(students.select("student_id", "school_id"), "student_id")
+    s = F.col("status")
+    agg = j.groupBy("school_id", F.to_date(F.date_trunc("month", "session_start")).alias("month")).agg(
+        F.count(F.lit(1)).alias("n_roll_calls"),
+        F.count_if(s.isin("present", "late")).alias("_att"),
+        F.count_if(s == "absent").alias("n_absent"),
+    )
+    return agg.select(
+        "school_id",
+        "month",
+        F.col("n_roll_calls").cast("bigint"),
+        F.col("n_absent").cast("bigint"),
+        (100.0 * F.try_divide(F.col("_att").cast("double"), (F.col("_att") + F.col("n_absent")).cast("double"))).alias("attendance"),
+    )

@@ -193,6 +193,12 @@ def school_attendance_rates(spark: SparkSession, base_dir: str) -> DataFrame:
     return REC.school_attendance(rates, _students(spark, base_dir))
 
 
+def attendance_trend_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Attendance rate per school and month from counted roll calls."""
+    calls = REC.final_roll_calls(read_table(spark, base_dir, "attendance_events"))
+    return REC.attendance_by_month(calls, _students(spark, base_dir))
+
+
 def students_validation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Validity of every students row; valid rows and the quarantine are written."""
     checked = REC.students_validation(_students(spark, base_dir)).persist()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 import pandas as pd
@@ -13,6 +14,8 @@ def _norm(df: pd.DataFrame) -> pd.DataFrame:
         if str(df[c].dtype).startswith("datetime64"):
             s = df[c]
             df[c] = (s.dt.tz_convert("UTC") if s.dt.tz is not None else s).dt.tz_localize(None)
+        elif df[c].dtype == object and df[c].map(lambda v: isinstance(v, dt.date) and not isinstance(v, dt.datetime)).any():
+            df[c] = pd.to_datetime(df[c])
         elif df[c].dtype == object:
             df[c] = df[c].map(lambda v: tuple(v) if hasattr(v, "__len__") and not isinstance(v, str) else v)
     tmp = df.copy()
