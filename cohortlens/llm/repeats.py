@@ -17,7 +17,7 @@ from cohortlens.sources.tables import read_table
 _BASE = np.uint64(0x9E3779B97F4A7C15)  # of the rolling hash; odd, so that it has an inverse
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 _SORTED_BYTES = 50_000  # in one suffix array, more if a single group needs it
-_CROWD = 64  # different surroundings of an anchor that are sorted together
+_CROWD = 2000  # different surroundings of an anchor that are sorted together
 _AT = "doc_id long, first int, last int"
 
 
