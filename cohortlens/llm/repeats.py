@@ -19,6 +19,7 @@ _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 _SORTED_BYTES = 50_000  # in one suffix array, more if a single group needs it
 _CROWD = 2000  # different surroundings of an anchor that are sorted together
 _AT = "doc_id long, first int, last int"
+_MARK = 3  # bytes that stand for an anchor where surroundings are sorted
 
 
 class _Hashes:
@@ -59,10 +60,11 @@ def anchors(text: bytes, length: int) -> tuple[np.ndarray, ...]:
 
     A string's anchor is the half-length piece of it with the lowest hash, so equal strings
     have equal anchors wherever they are. Returns for each anchor its hash, the first and
-    the last start of its strings, and the hash of all the bytes that they cover.
+    the last start of its strings, its place after the first, and the hash of all the bytes
+    that they cover.
     """
     if len(text) < length:
-        return tuple(np.zeros(0, t) for t in (np.int64, np.int32, np.int32, np.int64))
+        return tuple(np.zeros(0, t) for t in (np.int64, np.int32, np.int32, np.int32, np.int64))
     hashes, piece = _Hashes(text), length // 2
     at = np.arange(len(text) - piece + 1)
     values = hashes.of(at, at + piece)
@@ -71,19 +73,27 @@ def anchors(text: bytes, length: int) -> tuple[np.ndarray, ...]:
     first = np.flatnonzero(np.concatenate([[True], chosen[1:] != chosen[:-1]]))
     last = np.concatenate([first[1:], [len(chosen)]]) - 1
     around = hashes.of(first, last + length)
-    return values[chosen[first]].view(np.int64), first.astype(np.int32), last.astype(np.int32), around.view(np.int64)
+    places = (x.astype(np.int32) for x in (first, last, chosen[first] - first))
+    return values[chosen[first]].view(np.int64), *places, around.view(np.int64)
 
 
-def repeated_strings(contexts: list[tuple[bytes, int]], length: int) -> list[np.ndarray]:
-    """For each context (bytes, copies), the offsets whose string of ``length`` bytes also
-    starts at another offset, context or copy.
+def repeated_strings(contexts: list[tuple[int, int, int, bytes]], length: int) -> list[np.ndarray]:
+    """For each context (anchor, its place, copies, bytes), sorted by anchor, the offsets
+    whose string of ``length`` bytes also starts at another offset, context or copy.
 
     The contexts are sorted as one text; strings that are equal then follow each other in
-    its suffix array.
+    its suffix array. As every string holds its anchor, a short mark takes its place: 0xFF,
+    which is not in UTF-8, and the anchor's number in this text.
     """
-    text = b"\0".join(c for c, _ in contexts)
-    owner = np.repeat(np.arange(len(contexts)), [len(c) + 1 for c, _ in contexts])
-    starts = np.cumsum([0, *(len(c) + 1 for c, _ in contexts)])
+    parts, number, piece = [], -1, length // 2
+    for i, (anchor, inside, _, text) in enumerate(contexts):
+        number += not i or anchor != contexts[i - 1][0]
+        mark = bytes([255, number // 250, number % 250])
+        parts.append(text[:inside] + mark + text[inside + piece :])
+    length += _MARK - piece
+    text = b"\xfe".join(parts)
+    owner = np.repeat(np.arange(len(parts)), [len(c) + 1 for c in parts])
+    starts = np.cumsum([0, *(len(c) + 1 for c in parts)])
     order = np.array(suffix_array(text), np.int64)
     order = order[order + length < starts[owner[order] + 1]]  # strings within one context
     same = np.array([text[a : a + length] == text[b : b + length] for a, b in zip(order[:-1].tolist(), order[1:].tolist(), strict=True)], bool)
@@ -94,7 +104,7 @@ def repeated_strings(contexts: list[tuple[bytes, int]], length: int) -> list[np.
     hits = np.sort(order[found])
     return [
         np.arange(max(0, len(c) - length + 1)) if n > 1 else hits[(hits >= a) & (hits < a + len(c))] - a
-        for (c, n), a in zip(contexts, starts, strict=False)
+        for c, (_, _, n, _), a in zip(parts, contexts, starts, strict=False)
     ]
 
 
@@ -122,22 +132,22 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
         for batch in batches:
             for rows in np.array_split(np.arange(len(batch)), -(-int(batch["text"].str.len().sum()) // 20_000_000) or 1):
                 found = [anchors(t.encode(), length) for t in batch["text"].iloc[rows]]
-                columns = [np.concatenate(x) for x in zip(*found, strict=True)] if found else [[]] * 4
+                columns = [np.concatenate(x) for x in zip(*found, strict=True)] if found else [[]] * 5
                 ids = np.repeat(batch["doc_id"].to_numpy()[rows], [len(f[0]) for f in found])
-                yield pd.DataFrame({"doc_id": ids, "anchor": columns[0], "first": columns[1], "last": columns[2], "around": columns[3]})
+                yield pd.DataFrame({"doc_id": ids, "anchor": columns[0], "first": columns[1], "last": columns[2], "inside": columns[3], "around": columns[4]})
 
-    placed = docs.mapInPandas(cut, "doc_id long, anchor long, first int, last int, around long")
+    placed = docs.mapInPandas(cut, "doc_id long, anchor long, first int, last int, inside int, around long")
     often = placed.groupBy("anchor").agg(F.count("*").alias("n"), (F.min("around") == F.max("around")).alias("alike")).where("n > 1")
     near = written(placed.join(often.drop("n"), "anchor"), "repeat-anchors")
     unlike = near.where("not alike")
     kinds = written(
-        unlike.groupBy("anchor", "around").agg(F.count("*").alias("copies"), F.min(F.struct("doc_id", "first", "last")).alias("at")),
+        unlike.groupBy("anchor", "around").agg(F.count("*").alias("copies"), F.min(F.struct("doc_id", "first", "last", "inside")).alias("at")),
         "repeat-surroundings",
     )
     whole = unlike.join(kinds.where("copies > 1").select("anchor", "around"), ["anchor", "around"])
     open_anchors = kinds.groupBy("anchor").agg(F.count("*").alias("kinds"), F.min("copies").alias("least")).where("least = 1")
     asked = kinds.join(open_anchors.drop("least"), "anchor").groupBy(F.col("at.doc_id").alias("of")).agg(
-        F.collect_list(F.struct("anchor", "kinds", F.col("copies").cast("int").alias("copies"), "at.first", "at.last")).alias("parts")
+        F.collect_list(F.struct("anchor", "kinds", F.col("copies").cast("int").alias("copies"), "at.first", "at.last", "at.inside")).alias("parts")
     )
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -145,18 +155,18 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
             rows = []
             for doc_id, text, parts in batch.itertuples(index=False):
                 text = text.encode()
-                rows += [(doc_id, *(p[c] for c in ("anchor", "kinds", "copies", "first", "last")), text[p["first"] : p["last"] + length]) for p in parts]
-            yield pd.DataFrame(rows, columns=["doc_id", "anchor", "kinds", "copies", "first", "last", "bytes"])
+                rows += [(doc_id, *(p[c] for c in ("anchor", "kinds", "copies", "first", "last", "inside")), text[p["first"] : p["last"] + length]) for p in parts]
+            yield pd.DataFrame(rows, columns=["doc_id", "anchor", "kinds", "copies", "first", "last", "inside", "bytes"])
 
     held = docs.join(asked, F.col("doc_id") == F.col("of")).select("doc_id", "text", "parts")
-    contexts = written(held.mapInPandas(read, "doc_id long, anchor long, kinds long, copies int, first int, last int, bytes binary"), "repeat-contexts")
+    contexts = written(held.mapInPandas(read, "doc_id long, anchor long, kinds long, copies int, first int, last int, inside int, bytes binary"), "repeat-contexts")
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rows: list[tuple] = []
         size = 0
 
         def found() -> pd.DataFrame:
-            hits = repeated_strings([(bytes(r.bytes), r.copies) for r in rows], length)
+            hits = repeated_strings([(r.anchor, r.inside, r.copies, bytes(r.bytes)) for r in rows], length)
             out = [(r.doc_id, r.first + a, r.first + b) for r, h in zip(rows, hits, strict=True) if r.copies == 1 for a, b in _runs(h)]
             return pd.DataFrame(out, columns=["doc_id", "first", "last"])
 
