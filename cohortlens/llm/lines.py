@@ -11,7 +11,8 @@ from cohortlens.sources.tables import read_table
 
 def line_key(line: Column) -> Column:
     """A line without ASCII white space at its ends, A-Z in lower case."""
-    return ascii_lower(F.regexp_replace(line, r"^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+\z", ""))
+    bare = F.btrim(line, F.lit(" \t\n\x0b\x0c\r"))
+    return F.when(F.octet_length(bare) == F.length(bare), F.lower(bare)).otherwise(ascii_lower(bare))
 
 
 def drop_shared_lines(
@@ -68,7 +69,7 @@ def drop_shared_lines(
 
 def _digest(key: Column) -> Column:
     """128 bits of a key, so that different lines do not meet in a corpus of any size."""
-    return F.unhex(F.md5(key))
+    return F.md5(key)
 
 
 def shared_line_digests(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from cohortlens.llm.common import WORD, word_count
 from cohortlens.sources.tables import read_table
@@ -166,7 +167,7 @@ def mixed_documents(documents: DataFrame, mix: Mix = Mix()) -> DataFrame:
     return dealt.repartitionByRange("_shard", "_order").sortWithinPartitions("_shard", "_order").drop("_shard", "_order")
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def _words_from(text: pd.Series, first: pd.Series, words: pd.Series) -> pd.Series:
     def cut(t: str, a: int, n: int) -> str:
         at = [m.span() for m in re.finditer(WORD, t)]

@@ -5,7 +5,7 @@ from __future__ import annotations
 import hashlib
 import math
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import xxhash
 
@@ -78,3 +78,53 @@ def simhash_groups(docs: dict[int, str | None]) -> dict[int, tuple[str, int]]:
                 a, b = top(i), top(j)
                 group[max(a, b)] = min(a, b)
     return {i: (f"{bits[i]:016x}", top(i)) for i in bits}
+
+
+def without_repeats(docs: dict[int, str | None], length: int) -> dict[int, tuple[int, int, int, bytes]]:
+    texts = {i: (t or "").encode() for i, t in docs.items()}
+    counts = Counter(t[k : k + length] for t in texts.values() for k in range(len(t) - length + 1))
+    out = {}
+    for i, t in texts.items():
+        gone = bytearray(len(t))
+        for k in range(len(t) - length + 1):
+            if counts[t[k : k + length]] > 1:
+                gone[k : k + length] = b"\1" * length
+        runs = sum(gone[k] and not (k and gone[k - 1]) for k in range(len(t)))
+        out[i] = len(t), sum(gone), runs, bytes(x for x, g in zip(t, gone, strict=True) if not g)
+    return out
+
+
+def luhn(digits: str) -> bool:
+    doubled = [int(c) * (1 + k % 2) for k, c in enumerate(reversed(digits))]
+    return sum(v - 9 * (v > 9) for v in doubled) % 10 == 0
+
+
+PERSONAL = {
+    "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda m: True),
+    "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda m: all(int(x) <= 255 for x in m.split("."))),
+    "card": (r"[0-9]([\x20-]?[0-9])+", lambda m: 16 <= len(d := re.sub("[^0-9]", "", m)) <= 19 and luhn(d)),
+    "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda m: 8 <= len(re.sub("[^0-9]", "", m)) <= 15),
+}
+
+
+def personal(text: str | None) -> set[tuple[str, int, int]]:
+    return {(k, m.start(), m.end()) for k, (p, holds) in PERSONAL.items() for m in re.finditer(p, text or "") if holds(m[0])}
+
+
+def paragraphs(text: str) -> set[str]:
+    lines = text.split("\n")
+    parts = lines if len(lines) > 3 else lines + re.split(r"\n|(?<=[.!?]) ", text)
+    return set(parts) - {""}
+
+
+def versions(docs: dict[int, str | None]) -> dict[int, tuple[int, str, float, float]]:
+    def like(a: set, b: set) -> float:
+        return len(a & b) / len(a | b) if a | b else 1.0
+
+    ids, out = sorted(docs, reverse=True), {}
+    for k, i in enumerate(ids):
+        text, following = docs[i] or "", docs[ids[(k + 1) % len(ids)]] or ""
+        half = len(text) // 2
+        edited = text[: len(text) - half] + following[:half]
+        out[i] = len(text), sha(edited), like(paragraphs(text), paragraphs(edited)), like(paragraphs(text), paragraphs(following))
+    return out
