@@ -50,19 +50,19 @@ def drop_shared_lines(
         .agg(F.collect_set("digest").alias("lost"))
         .select(F.col("doc_id").alias("lost_id"), "lost")
     )
-    lines = F.split("text", "\n", -1)
     kept = F.filter(
-        lines,
+        "lines",
         lambda line: (F.length(line) < min_chars) | ~F.array_contains(F.col("lost"), _digest(line_key(line))),
     )
     return (
         docs.join(lost, F.col("doc_id").eqNullSafe(F.col("lost_id")), "left")
-        .select("doc_id", "text", F.when(F.col("lost").isNull(), lines).otherwise(kept).alias("kept"))
+        .select("doc_id", "lost", F.split("text", "\n", -1).alias("lines"))
+        .select("doc_id", F.size("lines").alias("n"), F.when(F.col("lost").isNull(), F.col("lines")).otherwise(kept).alias("kept"))
         .select(
             "doc_id",
             F.array_join("kept", "\n").alias("new_text"),
-            F.size(lines).cast("long").alias("n_lines"),
-            (F.size(lines) - F.size("kept")).cast("long").alias("n_dropped"),
+            F.col("n").cast("long").alias("n_lines"),
+            (F.col("n") - F.size("kept")).cast("long").alias("n_dropped"),
         )
     )
 

@@ -25,13 +25,14 @@ class Settings:
     pseudo-random choice by id), ``max_terms`` the hashed terms that it keeps."""
 
     hash_bits: int = 22
-    max_labelled: int = 60_000
-    max_terms: int = 4096
+    max_labelled: int = 20_000
+    max_terms: int = 1024
     least_rows: int = 3
-    least_chi2: float = 15.0
-    factors: int = 8
-    epochs: int = 300
-    rate: float = 0.05
+    least_chi2: float = 20.0
+    factors: int = 4
+    epochs: int = 200
+    toxic_weight: float = 4.0
+    rate: float = 0.1
     decay: float = 1e-4
 
 
@@ -78,12 +79,13 @@ class FactorizationMachine:
         def by(key: np.ndarray, values: np.ndarray, n: int) -> np.ndarray:
             return np.column_stack([np.bincount(key, c, n) for c in values.T])
 
+        emphasis = np.where(labels > 0, s.toxic_weight, 1.0)  # as toxic rows are few
         for step in range(1, s.epochs + 1):
             of_entry = params[at]
             sums = by(row, of_entry, len(rows))
             squares = by(row, of_entry[:, 1:] ** 2, len(rows))
             margin = bias + sums[:, 0] + 0.5 * (sums[:, 1:] ** 2 - squares).sum(1)
-            error = (1 / (1 + np.exp(-np.clip(margin, -30, 30))) - labels) / len(rows)
+            error = (1 / (1 + np.exp(-np.clip(margin, -30, 30))) - labels) * emphasis / len(rows)
             push = np.column_stack([np.ones(len(at)), sums[row, 1:] - of_entry[:, 1:]]) * error[row, None]
             slope = by(at, push, len(terms)) + s.decay * params / len(terms)
             first = 0.9 * first + 0.1 * slope
