@@ -208,7 +208,8 @@ def t_quantile_values(p: np.ndarray, df: np.ndarray) -> np.ndarray:
         cdf = np.where(t >= 0, 1.0 - upper, upper)
         pdf = np.exp(log_norm - (nu + 1) / 2 * np.log1p(t * t / nu))
         step = (cdf - pp) / pdf
-        t = t - np.clip(step, -abs(t) - 1.0, abs(t) + 1.0)
+        # the series is exact for many degrees of freedom, where rounding spoils the step
+        t = np.where(nu > 1e6, t, t - np.clip(step, -abs(t) - 1.0, abs(t) + 1.0))
     t = np.where(nu == 1, np.tan(math.pi * (pp - 0.5)), t)
     t = np.where(nu == 2, (2 * pp - 1) / np.sqrt(2 * pp * (1 - pp)), t)
     out[ok] = t

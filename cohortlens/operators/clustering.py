@@ -103,7 +103,7 @@ def fit_kmeans(
 ) -> KMeansResult:
     """Fit k-means on weighted distinct points; number clusters by centroid order."""
     vec = VectorAssembler(inputCols=list(names), outputCol="_features").transform(collapsed)
-    km = KMeans(k=k, seed=seed, maxIter=max_iter, tol=0.0, featuresCol="_features", weightCol="_w",
+    km = KMeans(k=k, seed=seed, maxIter=max_iter, tol=1e-9, featuresCol="_features", weightCol="_w",
                 predictionCol="_pred")
     model = km.fit(vec)
     centers = [tuple(float(v) for v in c) for c in model.clusterCenters()]

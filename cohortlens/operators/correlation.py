@@ -260,7 +260,7 @@ def auto_correlation(
     coef = F.when(pearson_chosen, F.col("pr")).otherwise(F.col("_s.sr"))
     p = F.when(pearson_chosen, F.col("pp")).otherwise(F.col("_s.sp"))
     return joined.select(
-        F.when(pearson_chosen, "pearson").otherwise("spearman").alias("method"),
+        F.when(pearson_chosen, "Pearson").otherwise("Spearman").alias("method"),
         coef.alias("coefficient"),
         p.alias("p_value"),
         describe_strength(coef).alias("strength"),

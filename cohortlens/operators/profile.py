@@ -63,8 +63,3 @@ def value_counts(df: DataFrame, column: str = "major") -> DataFrame:
         .agg(F.count(F.lit(1)).alias("n"))
         .orderBy(F.desc("n"), F.asc(column))
     )
-
-
-def category_counts(df: DataFrame, by: Sequence[str], category: F.Column, name: str) -> DataFrame:
-    """Rows per group and derived category (for example a cleaned code)."""
-    return df.groupBy(*by, category.alias(name)).agg(F.count(F.lit(1)).alias("n"))

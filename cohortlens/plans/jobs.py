@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.names import name_key as name_key_expr
-from ..functions.names import name_key_scalar, name_seed, name_seed_scalar
+from ..functions.names import name_key as name_key_of
+from ..functions.names import name_seed
 from ..functions.numeric import clean_major, is_value
 from ..operators import classification as CL
 from ..operators import clustering as K
@@ -274,7 +275,8 @@ def name_hash_collisions(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _generation_inputs(spark: SparkSession, base_dir: str, full_name: str = DEFAULT_GENERATOR_NAME) -> tuple[int, int]:
     n = _students(spark, base_dir).count()
-    return n, name_seed_scalar(name_key_scalar(full_name))
+    seed = spark.range(1).select(name_seed(name_key_of(F.lit(full_name)), strict=True)).first()[0]
+    return n, seed
 
 
 def correlated_table(spark: SparkSession, base_dir: str) -> DataFrame:

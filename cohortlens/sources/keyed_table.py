@@ -34,11 +34,9 @@ class KeyedTable:
         return F.pmod(F.xxhash64(*[F.col(k) for k in self.bucket_keys]), F.lit(self.buckets)).cast("int")
 
     def exists(self) -> bool:
-        try:
-            self.spark.read.parquet(self.path).limit(0).collect()
-            return True
-        except Exception:
-            return False
+        """Whether the table's folder is there; any other trouble with it is an error."""
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()).exists(path)
 
     def create(self, rows: DataFrame) -> None:
         """Write the initial contents (replacing any previous table)."""

@@ -18,6 +18,8 @@ ZSCORE_DETECTION_SCHEMA = (
     "zscore_detection struct<parameters: struct<mean: double, std_dev: double, z_threshold: double>, "
     f"n_outliers: bigint, students: array<{ZSCORE_STUDENT}>>"
 )
+#: What a scan for outlier ids reads of a document, and the text of one that is no JSON.
+LISTED_STUDENTS = "zscore_detection struct<students: array<struct<student_id: string>>>, _unread string"
 
 
 def write_result_document(doc: DataFrame, path: str) -> str:
@@ -55,8 +57,11 @@ def outlier_ids_from_bodies(bodies: DataFrame, body_col: str = "body") -> Outlie
     counted as unreadable and skipped. Documents without the list, or with an
     empty list, contribute nothing. Ids are taken as written.
     """
-    parsed = bodies.select(F.try_parse_json(F.col(body_col)).alias("_v"))
-    students = F.try_variant_get(F.col("_v"), "$.zscore_detection.students", "array<struct<student_id:string>>")
+    document = F.from_json(F.col(body_col), LISTED_STUDENTS, {"columnNameOfCorruptRecord": "_unread"})
+    parsed = bodies.select(document.alias("_v")).select(
+        F.when(F.col("_v._unread").isNull(), F.col("_v")).alias("_v")
+    )
+    students = F.col("_v.zscore_detection.students")
     docs = parsed.where(F.col("_v").isNotNull()).select(
         F.array_distinct(F.filter(F.transform(students, lambda s: s["student_id"]), lambda s: s.isNotNull())).alias("_ids")
     )

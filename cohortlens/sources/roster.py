@@ -16,15 +16,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ROSTER_COLUMNS = ("student_id", "average_grade", "attendance", "major")
-ID_PATTERN = r"^E[0-9]{3,}$"
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+ID_PATTERN = r"^E[0-9]{3,}\z"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 # Commas followed by an even number of double quotes are outside quotes.
 SPLIT_PATTERN = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
 
 
 def _strip_cr(c: Column) -> Column:
-    return F.regexp_replace(c, "\r$", "")
+    return F.regexp_replace(c, r"\r\z", "")
 
 
 def split_fields(text: Column) -> Column:

@@ -4,17 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-TABLE_NAMES = (
-    "schools",
-    "students",
-    "student_updates",
-    "grade_records",
-    "attendance_events",
-    "roster_csv",
-    "result_files",
-    "model_predictions",
-)
-
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read table ``name`` from ``base_dir``; columns are pruned at the scan."""

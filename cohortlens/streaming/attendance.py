@@ -96,11 +96,11 @@ def run_attendance_stream(
     schema: StructType,
     table_path: str,
     checkpoint_dir: str,
-    max_files_per_trigger: int = 1,
+    max_bytes_per_trigger: int = 64 << 30,
 ) -> DataFrame:
     """Process every roll-call file that has arrived and stop; returns the rates."""
     table = RatesTable(spark, f"{table_path}/rates")
-    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger).parquet(source_dir)
+    stream = spark.readStream.schema(schema).option("maxBytesPerTrigger", max_bytes_per_trigger).parquet(source_dir)
     query = (
         rates_stream(stream)
         .writeStream.foreachBatch(lambda batch, batch_id: table.apply(batch, batch_id))

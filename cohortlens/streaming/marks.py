@@ -26,7 +26,7 @@ def run_marks_ingest(
     schema: StructType,
     table_path: str,
     checkpoint_dir: str,
-    max_files_per_trigger: int = 1,
+    max_bytes_per_trigger: int = 64 << 30,
 ) -> DataFrame:
     """Append every new mark to ``table_path`` once per record id and stop.
 
@@ -34,7 +34,7 @@ def run_marks_ingest(
     the Parquet sink commits each batch exactly once with the checkpoint.
     """
     _use_disk_state(spark)
-    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger).parquet(source_dir)
+    stream = spark.readStream.schema(schema).option("maxBytesPerTrigger", max_bytes_per_trigger).parquet(source_dir)
     query = (
         stream.dropDuplicates(["record_id"])
         .writeStream.format("parquet")
@@ -67,12 +67,12 @@ def run_mark_zscore_stream(
     out_dir: str,
     checkpoint_dir: str,
     threshold: float = 2.0,
-    max_files_per_trigger: int = 1,
+    max_bytes_per_trigger: int = 64 << 30,
 ) -> DataFrame:
     """Deduplicate arriving marks, store the usable ones and their per-subject
     moments batch by batch, and return the current flags."""
     _use_disk_state(spark)
-    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger).parquet(source_dir)
+    stream = spark.readStream.schema(schema).option("maxBytesPerTrigger", max_bytes_per_trigger).parquet(source_dir)
     query = (
         stream.dropDuplicates(["record_id"])
         .writeStream.foreachBatch(lambda batch, batch_id: _write_batch(batch, batch_id, out_dir))

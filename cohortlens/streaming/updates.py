@@ -60,7 +60,7 @@ def run_student_updates_stream(
     schema: StructType,
     table_path: str,
     checkpoint_dir: str,
-    max_files_per_trigger: int = 1,
+    max_bytes_per_trigger: int = 64 << 30,
 ) -> DataFrame:
     """Apply every change file that has arrived in ``source_dir`` and stop.
 
@@ -70,7 +70,7 @@ def run_student_updates_stream(
     table = StudentsTable(spark, table_path)
     if not table.exists():
         table.initialize(snapshot)
-    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger).parquet(source_dir)
+    stream = spark.readStream.schema(schema).option("maxBytesPerTrigger", max_bytes_per_trigger).parquet(source_dir)
     query = (
         stream.writeStream.foreachBatch(lambda batch, _batch_id: table.apply_changes(batch))
         .option("checkpointLocation", checkpoint_dir)

@@ -111,7 +111,7 @@ def test_auto_correlation_choice(spark):
     y = 0.6 * x + 0.8 * np.roll(x, 97)
     df = spark.createDataFrame([(float(u), float(v)) for u, v in zip(x, y)], "attendance double, average_grade double")
     r = C.auto_correlation(df).first()
-    assert r["method"] == "pearson" and r["direction"] == "positive"
+    assert r["method"] == "Pearson" and r["direction"] == "positive"
     assert r["strength"] in ("moderate", "moderate to strong")
 
 

@@ -12,7 +12,7 @@ from cohortlens.functions.distributions import (
     t_quantile_values,
     t_two_sided_p,
 )
-from cohortlens.functions.names import name_key, name_key_scalar, name_seed, name_seed_scalar
+from cohortlens.functions.names import name_key, name_seed
 from cohortlens.functions.numeric import clean_major, round_half_even, student_number
 
 # Made-up names with the awkward cases: accents, particles, letters without decomposition.
@@ -34,7 +34,6 @@ def test_name_keys_and_seeds(spark):
     got = {r["name"]: (r["k"], r["h"]) for r in rows}
     for name, key, seed in NAMES:
         assert got[name] == (key, seed)
-        assert name_key_scalar(name) == key
     assert got[None] == (None, None)
 
 
@@ -42,8 +41,6 @@ def test_strict_seed_fails_on_empty_key(spark):
     df = spark.createDataFrame([("123 !",)], "name string")
     with pytest.raises(Exception):
         df.select(name_seed(name_key("name"), strict=True)).collect()
-    with pytest.raises(ValueError):
-        name_seed_scalar("")
 
 
 def test_round_half_even_matches_numpy(spark):

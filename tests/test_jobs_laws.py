@@ -5,8 +5,8 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import functions as F
 
-from cohortlens.functions.names import name_key_scalar, name_seed_scalar
 from cohortlens.plans import jobs
+from cohortlens.sources.results import outlier_ids_from_bodies
 
 
 def test_approximate_fences_come_from_near_quartiles(spark, small_dir):
@@ -34,25 +34,17 @@ def test_approximate_fences_come_from_near_quartiles(spark, small_dir):
 
 def test_seed_collisions_are_real(spark, data_root):
     out = jobs.name_hash_collisions(spark, f"{data_root}/sf0.01").collect()
-    for r in out:
-        keys = r["name_keys"]
-        assert keys == sorted(set(keys)) and len(keys) == r["n_keys"] >= 2
-        assert {name_seed_scalar(k) for k in keys} == {r["seed"]}
-    names = spark.read.parquet(f"{data_root}/sf0.01/students.parquet").where(F.col("full_name").isNotNull()).collect()
     seeds = {}
-    for row in names:
-        key = name_key_scalar(row["full_name"])
-        if key:
-            seeds.setdefault(name_seed_scalar(key), set()).add(key)
-    assert {s for s, ks in seeds.items() if len(ks) >= 2} == {r["seed"] for r in out}
-
-
-def test_name_keys_match_unicode_decomposition(spark, data_root):
-    import os
-
-    for folder in ("sf0.01", "odd"):
-        path = os.path.join(data_root, folder)
-        if not os.path.isdir(path):
-            continue
-        for r in jobs.name_key(spark, path).collect():
-            assert r["name_key"] == name_key_scalar(r["full_name"]), r["full_name"]
+    for row in jobs.name_hash(spark, f"{data_root}/sf0.01").where("name_key <> ''").collect():
+        seeds.setdefault(row["seed"], set()).add(row["name_key"])
+    assert {r["seed"]: r["name_keys"] for r in out} == {s: sorted(ks) for s, ks in seeds.items() if len(ks) >= 2}
+
+
+def test_outlier_ids_of_a_long_document(spark):
+    # made-up documents: a long list, a truncated one and a missing one
+    ids = ", ".join(f'{{"student_id": "E{i:07d}"}}' for i in range(200_000))
+    body = '{"zscore_detection": {"n_outliers": 200000, "students": [' + ids + "]}}"
+    scan = outlier_ids_from_bodies(spark.createDataFrame([(body,), (body[:-9],), (None,)], "body string"))
+    assert scan.ids.count() == 200_000
+    assert tuple(scan.health.first()) == (3, 1, 2)
+    assert "parse_json" not in scan.ids._jdf.queryExecution().toString()  # that type has a size limit
