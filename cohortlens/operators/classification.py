@@ -13,16 +13,17 @@ from pyspark.ml.classification import (
     LogisticRegression,
 )
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.numeric import clean_major
 from ..functions.random import uniform
 from .clustering import FEATURES, Z_NAMES, apply_scaling, feature_rows, scaling_stats
 from .common import attach, st
-from .ranks import ordered_offsets
 
 POSITIVE = "scientific"
+#: Ranges of the split's hash that are counted to find the cut-off.
+HASH_RANGES = 4096
 
 
 def labelled_rows(df: DataFrame, keep: tuple[str, ...] = ("student_id",)) -> DataFrame:
@@ -52,16 +53,32 @@ def stratified_split(df: DataFrame, test_size: float = 0.30, seed: int = 42, id_
     """Label each used row ``train`` or ``test`` with exact class quotas.
 
     Within a class, the test rows are those ranked first by a hash of
-    (seed, id): reproducible for any partitioning, and ranked with the
-    distributed running count rather than a single-partition sort.
+    (seed, id), which is reproducible for any partitioning. The hash is uniform,
+    so counts of its ranges tell on which side of the cut-off nearly every row
+    lies; only the range that holds a class's cut-off is sorted.
     """
-    rows = labelled_rows(df, (id_col,))
-    counts = {int(r["label"]): int(r["n"]) for r in rows.groupBy("label").agg(F.count(F.lit(1)).alias("n")).collect()}
-    quotas = class_quotas(counts, test_size)
-    ranked = ordered_offsets(rows.withColumn("_h", uniform(seed, F.col(id_col), 7)), ["_h", id_col], ["label"])
-    quota = F.element_at(F.create_map(*[x for c, q in quotas.items() for x in (F.lit(c), F.lit(q))]), F.col("label"))
-    split = F.when(F.col("_start") < F.coalesce(quota, F.lit(0)), "test").otherwise("train")
-    return ranked.withColumn("split", split).drop("_h", "_start", "_w")
+    hashed = labelled_rows(df, (id_col,)).withColumn("_h", uniform(seed, F.col(id_col), 7))
+    rows = hashed.withColumn("_range", F.floor(F.col("_h") * HASH_RANGES).cast("int"))
+    sizes = sorted(tuple(r) for r in rows.groupBy("label", "_range").agg(F.count(F.lit(1)).alias("n")).collect())
+    counts: dict[int, int] = {}
+    for label, _, n in sizes:
+        counts[label] = counts.get(label, 0) + n
+    left, cut = class_quotas(counts, test_size), {}
+    for label, number, n in sizes:
+        if label not in cut:
+            if n > left[label]:
+                cut[label] = number
+            else:
+                left[label] -= n
+
+    def of_class(values: dict[int, int], otherwise: int) -> Column:
+        return F.coalesce(*[F.when(F.col("label") == c, F.lit(v)) for c, v in values.items()], F.lit(otherwise))
+
+    at = of_class(cut, HASH_RANGES)
+    rank = F.row_number().over(Window.partitionBy("label").orderBy("_h", id_col))
+    near = rows.where(F.col("_range") == at).withColumn("split", F.when(rank <= of_class(left, 0), "test").otherwise("train"))
+    far = rows.where(F.col("_range") != at).withColumn("split", F.when(F.col("_range") < at, "test").otherwise("train"))
+    return far.unionByName(near).drop("_h", "_range")
 
 
 def train_scaling(split_rows: DataFrame) -> tuple[DataFrame, DataFrame]:

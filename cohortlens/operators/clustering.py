@@ -26,10 +26,13 @@ from pyspark.sql import functions as F
 
 from ..functions.numeric import clean_double
 from ..functions.random import uniform
+from ..session import shuffle_partitions
 from .common import attach, st
 
 FEATURES = ("average_grade", "attendance")
 Z_NAMES = ("z_grade", "z_attendance")
+#: Points of one block when all distances between points are needed.
+BLOCK = 50_000
 
 # Profile names for a cluster centroid compared with the global means, in order:
 # both above, both below, first feature above, anything else.
@@ -169,7 +172,7 @@ def silhouette_by_labels(
     points: DataFrame,
     label_cols: Sequence[str],
     label_sizes: Sequence[int],
-    block_size: int = 4096,
+    block_size: int = BLOCK,
 ) -> DataFrame:
     """Exact mean Euclidean silhouette for several labelings of the same points.
 
@@ -183,7 +186,9 @@ def silhouette_by_labels(
     pts = points.select("pid", "x", "y", "w", *label_cols).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         n_points = pts.count()
-        blocks = max(1, math.ceil(n_points / block_size))
+        # Every point is copied once per block: few and large ones, but enough for all tasks.
+        for_tasks = min(math.ceil(math.sqrt(shuffle_partitions(spark))), math.ceil(n_points / 1000))
+        blocks = max(1, math.ceil(n_points / block_size), for_tasks)
         h = F.pmod(F.xxhash64("pid"), F.lit(blocks))
         seq = F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(blocks - 1).cast("bigint")))
         left = pts.select("pid", "x", "y", "w", *label_cols, h.alias("bi"), seq.alias("bj"))
@@ -256,7 +261,7 @@ def _labelled_points(df: DataFrame, label: Column, classes: Sequence[str], keep:
     return points.where(F.col("_label").isin(*classes))
 
 
-def silhouette_given_labels(df: DataFrame, label: Column, classes: Sequence[str], block_size: int = 4096) -> DataFrame:
+def silhouette_given_labels(df: DataFrame, label: Column, classes: Sequence[str], block_size: int = BLOCK) -> DataFrame:
     """Exact silhouette of the classes of ``label`` on standardised features.
 
     Features are standardised over every row with both features; rows without
@@ -307,10 +312,13 @@ def silhouette_sampled(
         for pdf in batches:
             if pdf.empty:
                 continue
-            d = np.sqrt((bx[:, None] - pdf["x"].to_numpy(float)[None, :]) ** 2 + (by[:, None] - pdf["y"].to_numpy(float)[None, :]) ** 2)
             onehot = np.zeros((len(pdf), k))
             onehot[np.arange(len(pdf)), pdf["l"].to_numpy(np.int64)] = pdf["w"].to_numpy(float)
-            acc += d @ onehot
+            px, py = pdf["x"].to_numpy(float), pdf["y"].to_numpy(float)
+            step = max(1, 4_000_000 // max(len(bx), 1))  # bounds the distance matrix
+            for a in range(0, len(pdf), step):
+                d = np.hypot(bx[:, None] - px[None, a : a + step], by[:, None] - py[None, a : a + step])
+                acc += d @ onehot[a : a + step]
         out = pd.DataFrame(acc, columns=[f"s{i}" for i in range(k)])
         out.insert(0, "sid", np.arange(len(bx), dtype=np.int64))
         yield out
@@ -373,42 +381,56 @@ class KSweep:
     points: DataFrame  # standardised points
 
 
+def _fit_sweep(collapsed: DataFrame, ks: Sequence[int], seed: int, max_iter: int) -> tuple[dict[int, KMeansResult], DataFrame]:
+    """A fit for every k, and the points with their cluster of each k in ``l<k>``."""
+    # The fits are independent: submit them together so the cluster runs them side by side.
+    with ThreadPoolExecutor(max_workers=len(ks) or 1) as pool:
+        futures = {k: pool.submit(fit_kmeans, collapsed, k, seed, max_iter) for k in ks}
+        fits = {k: f.result() for k, f in futures.items()}
+    labelled = collapsed
+    for k in ks:
+        labelled = assign_clusters(labelled, fits[k], out=f"l{k}")
+    return fits, labelled
+
+
+def _inertia(labelled: DataFrame, ks: Sequence[int]) -> dict[int, float]:
+    """Within-cluster sum of squares of every k, from one pass over the points."""
+    w, x, y = F.col("_w"), F.col("z_grade"), F.col("z_attendance")
+    sums = []
+    for k in ks:
+        for c in range(k):
+            inside = F.col(f"l{k}") == c
+            parts = {"w": w, "x": w * x, "y": w * y, "q": w * (x * x + y * y)}
+            sums += [F.sum(F.when(inside, v)).alias(f"{n}_{k}_{c}") for n, v in parts.items()]
+    m = labelled.agg(*sums).first()
+
+    def within(k: int, c: int) -> float:
+        n = m[f"w_{k}_{c}"] or 0.0
+        return m[f"q_{k}_{c}"] - (m[f"x_{k}_{c}"] ** 2 + m[f"y_{k}_{c}"] ** 2) / n if n > 0 else 0.0
+
+    return {k: max(float(sum(within(k, c) for c in range(k))), 0.0) for k in ks}
+
+
+def inertia_sweep(df: DataFrame, ks: Sequence[int] = range(2, 9), seed: int = 42, max_iter: int = 300) -> DataFrame:
+    """Inertia for every k, without the silhouettes of :func:`kmeans_sweep`."""
+    collapsed = _collapsed(standardize(df), Z_NAMES).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        inertia = _inertia(_fit_sweep(collapsed, list(ks), seed, max_iter)[1], ks)
+    finally:
+        collapsed.unpersist()
+    return df.sparkSession.createDataFrame(sorted(inertia.items()), "k int, inertia double")
+
+
 def kmeans_sweep(df: DataFrame, ks: Sequence[int] = range(2, 9), seed: int = 42, max_iter: int = 300,
-                 block_size: int = 4096) -> KSweep:
+                 block_size: int = BLOCK) -> KSweep:
     """Fit k-means for every k, measure inertia and exact silhouette, choose k."""
     spark = df.sparkSession
     points = standardize(df)
     collapsed = _collapsed(points, Z_NAMES).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        # The fits are independent: submit them together so the cluster runs them side by side.
-        with ThreadPoolExecutor(max_workers=len(list(ks)) or 1) as pool:
-            futures = {k: pool.submit(fit_kmeans, collapsed, k, seed, max_iter) for k in ks}
-            fits = {k: f.result() for k, f in futures.items()}
-        labelled = collapsed
-        for k in ks:
-            labelled = assign_clusters(labelled, fits[k], out=f"l{k}")
+        fits, labelled = _fit_sweep(collapsed, list(ks), seed, max_iter)
         labelled = labelled.persist(StorageLevel.MEMORY_AND_DISK)
-        w, x, y = F.col("_w"), F.col("z_grade"), F.col("z_attendance")
-        sums = []
-        for k in ks:
-            for c in range(k):
-                inside = F.col(f"l{k}") == c
-                sums += [
-                    F.sum(F.when(inside, w)).alias(f"w_{k}_{c}"),
-                    F.sum(F.when(inside, w * x)).alias(f"x_{k}_{c}"),
-                    F.sum(F.when(inside, w * y)).alias(f"y_{k}_{c}"),
-                    F.sum(F.when(inside, w * (x * x + y * y))).alias(f"q_{k}_{c}"),
-                ]
-        moments = labelled.agg(*sums).first()
-        inertia_rows = []
-        for k in ks:
-            total = 0.0
-            for c in range(k):
-                n_c = moments[f"w_{k}_{c}"] or 0.0
-                if n_c > 0:
-                    total += moments[f"q_{k}_{c}"] - (moments[f"x_{k}_{c}"] ** 2 + moments[f"y_{k}_{c}"] ** 2) / n_c
-            inertia_rows.append({"k": k, "inertia": total})
-        inertia = {int(r["k"]): max(float(r["inertia"]), 0.0) for r in inertia_rows}
+        inertia = _inertia(labelled, ks)
         table = labelled.select(
             F.col("z_grade").alias("x"), F.col("z_attendance").alias("y"), F.col("_w").alias("w"),
             *[F.col(f"l{k}") for k in ks],

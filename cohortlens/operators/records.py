@@ -51,9 +51,13 @@ def dedup_by_key(df: DataFrame, key: str) -> DataFrame:
 
 
 def clean_marks(grades: DataFrame) -> DataFrame:
-    """Deduplicated marks with a normalised subject and the usable-mark flag."""
+    """Deduplicated marks with a normalised subject and the usable-mark flag.
+
+    Re-deliveries are exact copies, so distinct rows of the few columns needed are enough;
+    Spark then hashes them, where one row per key would take two sorts."""
     m = F.col("mark")
-    return dedup_by_key(grades, "record_id").withColumn("subject", normalized_text("subject")).withColumn(
+    needed = [c for c in ("record_id", "student_id", "school_id", "subject", "mark") if c in grades.columns]
+    return grades.select(*needed).distinct().withColumn("subject", normalized_text("subject")).withColumn(
         "_used", is_value(m) & (m >= MARK_MIN) & (m <= MARK_MAX)
     )
 
@@ -66,7 +70,7 @@ def student_marks_average(grades: DataFrame) -> DataFrame:
     small per-term sums.
     """
     m = F.col("mark")
-    dedup = dedup_by_key(grades.select("record_id", "student_id", "term", "coefficient", "mark"), "record_id")
+    dedup = grades.select("record_id", "student_id", "term", "coefficient", "mark").distinct()
     used = is_value(m) & (m >= MARK_MIN) & (m <= MARK_MAX)
     per_term = dedup.groupBy("student_id", "term").agg(
         F.sum(F.when(used, m * F.col("coefficient"))).alias("_num"),

@@ -19,23 +19,19 @@ from ..operators import correlation as C
 from ..operators import evaluation as E
 from ..operators import regression as R
 from ..operators import univariate as U
-from ..sources.results import outlier_ids_from_bodies, read_result_bodies, write_result_document
+from ..sources.results import (
+    append_result_list,
+    outlier_ids_from_bodies,
+    read_result_bodies,
+    read_result_document,
+    write_result_document,
+)
 from ..session import ensure_checkpoint_dir
 from .common import materialize, one_row
 
 RECORD = ("student_id", "average_grade", "attendance", "major")
 
 
-def _records(df: DataFrame, cols: list[str], order: str = "student_id") -> DataFrame:
-    """One-row DataFrame holding ``df`` as an array of records (sorted by id number)."""
-    num = F.substring(F.col(order), 2, 1 << 30).try_cast("bigint")
-    return df.agg(
-        F.transform(
-            F.sort_array(F.collect_list(F.struct(num.alias("_k"), F.struct(*cols).alias("_r")))), lambda s: s["_r"]
-        ).alias("records")
-    )
-
-
 def univariate_report(students: DataFrame, out_dir: str, column: str = "average_grade",
                       multiplier: float = 1.5, threshold: float = 2.0) -> DataFrame:
     """Statistics, both outlier lists, histogram and box data; writes
@@ -46,33 +42,32 @@ def univariate_report(students: DataFrame, out_dir: str, column: str = "average_
     iqr_rows = U.iqr_outliers(students, column, multiplier)
     z_stats = U.zscore_stats(students, column)
     z_rows = U.zscore_outliers(students, column, threshold)
-    iqr_list = _records(iqr_rows, [*RECORD, "type_iqr"])
-    z_list = _records(z_rows, [*RECORD, "z_score", "type_z"])
+    iqr_count = iqr_rows.agg(F.count(F.lit(1)).alias("n"))
     z_counts = z_rows.agg(
         F.count(F.lit(1)).alias("n"), F.count_if(F.col("type_z") == "low").alias("low"),
         F.count_if(F.col("type_z") == "high").alias("high"),
     )
-    parts = one_row(spark, s=stats, f=fences, il=iqr_list, zs=z_stats, zl=z_list, zc=z_counts)
+    parts = one_row(spark, s=stats, f=fences, ic=iqr_count, zs=z_stats, zc=z_counts)
     doc = parts.select(
         F.lit(column).alias("indicator"),
         F.col("s").alias("descriptive_statistics"),
         F.struct(
             F.struct(F.col("f.q1").alias("q1"), F.col("f.q3").alias("q3"), F.lit(multiplier).alias("multiplier"),
                      F.col("f.lower_fence").alias("lower_fence"), F.col("f.upper_fence").alias("upper_fence")).alias("parameters"),
-            F.size("il.records").cast("bigint").alias("n_outliers"),
-            F.col("il.records").alias("students"),
+            F.col("ic.n").alias("n_outliers"),
         ).alias("iqr_detection"),
         F.struct(
             F.struct(F.col("zs.mean").alias("mean"), F.col("zs.std_dev").alias("std_dev"),
                      F.lit(threshold).alias("z_threshold")).alias("parameters"),
-            F.size("zl.records").cast("bigint").alias("n_outliers"),
-            F.col("zl.records").alias("students"),
+            F.col("zc.n").alias("n_outliers"), F.col("zc.low").alias("n_low"), F.col("zc.high").alias("n_high"),
         ).alias("zscore_detection"),
     )
-    write_result_document(doc, f"{out_dir}/results_univariate")
+    results = write_result_document(doc, f"{out_dir}/results_univariate")
+    append_result_list(iqr_rows, [*RECORD, "type_iqr"], "iqr_detection.students", results)
+    append_result_list(z_rows, [*RECORD, "z_score", "type_z"], "zscore_detection.students", results)
     U.histogram(students, column).write.mode("overwrite").parquet(f"{out_dir}/histogram")
     U.box_summary(students, column, multiplier, threshold).write.mode("overwrite").parquet(f"{out_dir}/box_summary")
-    stored = students.sparkSession.read.schema(doc.schema).json(f"{out_dir}/results_univariate")
+    stored = read_result_document(spark, results, doc.schema).where(F.col("indicator").isNotNull())
     z = F.col("zscore_detection")
     return stored.select(
         F.col("descriptive_statistics.n").cast("bigint").alias("n"),
@@ -84,8 +79,8 @@ def univariate_report(students: DataFrame, out_dir: str, column: str = "average_
         z["parameters"]["mean"].cast("double").alias("z_mean"),
         z["parameters"]["std_dev"].cast("double").alias("z_std_dev"),
         z["n_outliers"].cast("bigint").alias("n_z_outliers"),
-        F.size(F.filter(F.coalesce(z["students"], F.array()), lambda r: r["type_z"] == "low")).cast("bigint").alias("n_z_low"),
-        F.size(F.filter(F.coalesce(z["students"], F.array()), lambda r: r["type_z"] == "high")).cast("bigint").alias("n_z_high"),
+        z["n_low"].cast("bigint").alias("n_z_low"),
+        z["n_high"].cast("bigint").alias("n_z_high"),
     )
 
 
@@ -113,9 +108,8 @@ def bivariate_report(students: DataFrame, out_dir: str, x: str = "attendance", y
         F.count_if(F.col("kind") == "low_attendance_succeed").alias("lo"),
     )
     top = R.top_surprises(students, 3, x, y, model=model)
-    ce_list = _records(ce, ["student_id", "kind", x, y, "predicted_grade", "residual", "major"])
     top_list = top.agg(F.sort_array(F.collect_list(F.struct("rank", "student_id", "residual"))).alias("records"))
-    parts = one_row(spark, f=flags, a=auto, p=pr, s=sr, m=model, r=rel, c=ce_counts, cl=ce_list, tl=top_list)
+    parts = one_row(spark, f=flags, a=auto, p=pr, s=sr, m=model, r=rel, c=ce_counts, tl=top_list)
     summary_cols = [
         F.col("f.normal_x").alias("normal_x"), F.col("f.normal_y").alias("normal_y"),
         F.col("a.method").alias("method"), F.col("a.coefficient").alias("coefficient"), F.col("a.p_value").alias("p_value"),
@@ -132,11 +126,12 @@ def bivariate_report(students: DataFrame, out_dir: str, x: str = "attendance", y
         F.struct(*summary_cols).alias("summary"),
         F.struct(F.lit(x).alias("x"), F.lit(y).alias("y")).alias("variables"),
         F.col("a").alias("correlation"), F.col("m").alias("regression"), F.col("r").alias("reliability"),
-        F.col("cl.records").alias("counter_examples"), F.col("tl.records").alias("top_surprises"),
+        F.col("tl.records").alias("top_surprises"),
     )
-    write_result_document(doc, f"{out_dir}/results_bivariate")
+    results = write_result_document(doc, f"{out_dir}/results_bivariate")
+    append_result_list(ce, ["student_id", "kind", x, y, "predicted_grade", "residual", "major"], "counter_examples", results)
     R.regression_band(model).write.mode("overwrite").parquet(f"{out_dir}/regression_band")
-    stored = spark.read.schema(doc.schema).json(f"{out_dir}/results_bivariate")
+    stored = read_result_document(spark, results, doc.schema).where(F.col("summary").isNotNull())
     return stored.select("summary.*")
 
 
@@ -146,7 +141,7 @@ class ClusteringResult:
     sweep: K.KSweep
     assigned: DataFrame
     profiles: DataFrame
-    overlap: DataFrame
+    overlap: DataFrame  # cluster, n_outliers
 
 
 def clustered_students(students: DataFrame, sweep: K.KSweep) -> DataFrame:
@@ -161,19 +156,21 @@ def clustering_report(students: DataFrame, out_dir: str, outlier_ids: DataFrame
     """Sweep k, choose it, profile the clusters and cross-check z-score outliers.
 
     ``outlier_ids`` are the ids flagged by the univariate analysis (read from
-    its stored result); writes ``results_clustering`` (JSON).
+    its stored result); writes ``results_clustering`` (JSON) and every student's
+    cluster as the table ``clusters``.
     """
     spark = students.sparkSession
     sweep = K.kmeans_sweep(students, ks, seed)
-    assigned = clustered_students(students, sweep)
+    members = clustered_students(students, sweep)
+    members.write.mode("overwrite").parquet(f"{out_dir}/clusters")
+    assigned = spark.read.schema(members.schema).parquet(f"{out_dir}/clusters")
     profiles = materialize(K.cluster_profiles(assigned))
     if outlier_ids is None:
         outlier_ids = U.zscore_outliers(students).select("student_id")
-    overlap = materialize(K.outlier_cluster_overlap(assigned, outlier_ids))
+    flagged = assigned.select("cluster", "student_id").join(outlier_ids.select("student_id").distinct(), "student_id", "left_semi")
+    overlap = materialize(flagged.groupBy("cluster").agg(F.count(F.lit(1)).alias("n_outliers")))
     n_used = assigned.agg(F.count(F.lit(1)).alias("n"))
-    n_out = assigned.join(outlier_ids.select("student_id").distinct(), "student_id", "left_semi").agg(
-        F.count(F.lit(1)).alias("n")
-    )
+    n_out = flagged.agg(F.count(F.lit(1)).alias("n"))
     n_in = overlap.agg(F.coalesce(F.sum("n_outliers"), F.lit(0)).alias("n"))
     sel = sweep.table.where(F.col("selected")).select("k", "silhouette")
     parts = materialize(one_row(spark, u=n_used, o=n_out, i=n_in, s=sel))
@@ -192,7 +189,8 @@ def clustering_report(students: DataFrame, out_dir: str, outlier_ids: DataFrame
         overlap=overlap.agg(F.sort_array(F.collect_list(F.struct(*overlap.columns))).alias("clusters")),
         summary=summary,
     )
-    write_result_document(doc, f"{out_dir}/results_clustering")
+    results = write_result_document(doc, f"{out_dir}/results_clustering")
+    append_result_list(flagged, ["cluster", "student_id"], "overlap.students", results)
     return ClusteringResult(summary, sweep, assigned, profiles, overlap)
 
 
@@ -243,9 +241,9 @@ def classification_report(students: DataFrame, out_dir: str, test_size: float =
     doc = one_row(
         students.sparkSession,
         models=summary.agg(F.sort_array(F.collect_list(F.struct(*summary.columns))).alias("models")),
-        errors=wrong.agg(F.sort_array(F.collect_list(F.struct("model", "kind", "student_id", "average_grade", "attendance"))).alias("rows")),
     )
-    write_result_document(doc, f"{out_dir}/results_classification")
+    results = write_result_document(doc, f"{out_dir}/results_classification")
+    append_result_list(wrong, ["model", "kind", "student_id", "average_grade", "attendance"], "errors.rows", results)
     selected = summary.where(F.col("selected")).first()["model"]
     grid = CL.decision_grid(scaled, stats, lr)
     if selected == "decision_tree":

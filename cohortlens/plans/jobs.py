@@ -35,7 +35,7 @@ from ..sources.results import (
 from ..sources.roster import infer_roster_types, parse_roster
 from ..sources.tables import read_table
 from . import analyses as A
-from .common import materialize
+from .common import materialize, one_row
 
 # Full name whose key seeds the generated students table unless another is given.
 DEFAULT_GENERATOR_NAME = "Dupont Éloïse"
@@ -212,13 +212,10 @@ def students_validation(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def student_updates_merge(spark: SparkSession, base_dir: str) -> DataFrame:
     """Current students after applying the change feed (written as a table)."""
-    from ..streaming.updates import StudentsTable
-
-    table = StudentsTable(spark, new_run_dir(spark, "students_current"))
-    table.initialize(_students(spark, base_dir))
-    changes = read_table(spark, base_dir, "student_updates")
-    table.apply_changes(changes)
-    return table.current()
+    current = REC.merge_student_changes(_students(spark, base_dir), read_table(spark, base_dir, "student_updates"))
+    out = new_run_dir(spark, "students_current")
+    current.write.parquet(out)
+    return spark.read.schema(current.schema).parquet(out)
 
 
 def student_profile_build(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -436,7 +433,7 @@ def auto_kmeans(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def inertia_sweep(spark: SparkSession, base_dir: str) -> DataFrame:
     """Within-cluster sum of squares for k = 2..8."""
-    return auto_kmeans(spark, base_dir).select("k", "inertia")
+    return K.inertia_sweep(_students(spark, base_dir))
 
 
 def silhouette_sweep(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -597,8 +594,9 @@ def results_json_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
     s = _students(spark, base_dir)
     z = U.zscore_outliers(s, "average_grade", 2.0)
     st_ = U.zscore_stats(s, "average_grade")
-    recs = z.agg(F.struct(F.collect_list(F.struct("student_id", "average_grade", "attendance", "major", "z_score", "type_z")).alias("students")))
-    doc = st_.select(F.struct("mean", "std_dev").alias("p")).withColumn("r", recs.scalar()).select(
+    records = F.collect_list(F.struct("student_id", "average_grade", "attendance", "major", "z_score", "type_z"))
+    recs = z.agg(F.struct(records.alias("students")).alias("r"))
+    doc = one_row(spark, p=st_.select("mean", "std_dev"), l=recs).select("p", F.col("l.r").alias("r")).select(
         F.struct(
             F.struct(F.col("p.mean").alias("mean"), F.col("p.std_dev").alias("std_dev"), F.lit(2.0).alias("z_threshold")).alias("parameters"),
             F.size("r.students").cast("bigint").alias("n_outliers"),

@@ -2,7 +2,8 @@
 
 A result document is one row of nested structs written with Spark's JSON
 writer (UTF-8, non-ASCII kept). Lists that grow with the data (outlier records)
-are arrays inside the document, as readers of the format expect.
+follow as further lines of the same shape, each with a slice of the list, so no
+task holds a whole one.
 """
 
 from __future__ import annotations
@@ -18,6 +19,8 @@ ZSCORE_DETECTION_SCHEMA = (
     "zscore_detection struct<parameters: struct<mean: double, std_dev: double, z_threshold: double>, "
     f"n_outliers: bigint, students: array<{ZSCORE_STUDENT}>>"
 )
+#: A slice of a list holds up to 2 to the power of this many records.
+SLICE_BITS = 13
 #: What a scan for outlier ids reads of a document, and the text of one that is no JSON.
 LISTED_STUDENTS = "zscore_detection struct<students: array<struct<student_id: string>>>, _unread string"
 
@@ -28,15 +31,28 @@ def write_result_document(doc: DataFrame, path: str) -> str:
     return path
 
 
+def append_result_list(rows: DataFrame, columns: list[str], place: str, path: str, order: str = "student_id") -> None:
+    """Add the records of ``rows`` to a stored document, as slices of the list at
+    ``place`` (``"group.list"`` or ``"list"``), each sorted by the number in its ids."""
+    slice_of = F.shiftright(F.monotonically_increasing_id(), SLICE_BITS)
+    number = F.substring(F.col(order), 2, 1 << 30).try_cast("bigint")
+    entries = F.sort_array(F.collect_list(F.struct(number.alias("k"), F.struct(*columns).alias("r"))))
+    *group, name = place.split(".")
+    records = rows.withColumn("_slice", slice_of).groupBy("_slice").agg(F.transform(entries, lambda e: e["r"]).alias(name))
+    line = F.struct(name).alias(group[0]) if group else F.col(name)
+    records.select(line).write.mode("append").option("encoding", "UTF-8").json(path)
+
+
 def read_result_document(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read stored documents back with an explicit schema (one per line)."""
     return spark.read.schema(schema).json(path)
 
 
 def read_result_bodies(spark: SparkSession, path: str) -> DataFrame:
-    """Whole files under ``path`` as (path, body); a missing path gives no rows."""
+    """Lines stored under ``path``, each a JSON document, as (path, body); a missing path
+    gives no rows."""
     try:
-        df = spark.read.option("wholetext", "true").text(path)
+        df = spark.read.text(path)
     except Exception as exc:  # a missing result folder is an empty input
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
             return spark.createDataFrame([], "path string, body string")

@@ -1,93 +1,36 @@
 """Per-student attendance rates maintained from a stream of roll-call events.
 
-The counted roll call of every (student, session) lives in Spark's state
-store, keyed by student (``applyInPandasWithState``): each micro-batch merges
-the new events of the students it touches into their state, keeping per
-session the latest ``recorded_at`` (ties by the larger ``event_id``), and emits
-those students' recomputed rates. Only the small rates table is rewritten, for
-the touched students; state and progress are restored from the checkpoint after
-a restart, and re-applying a batch yields the same rows.
+Each batch stores the counted roll call of every student and session that it carries. The
+rates of the students touched since the last run are then computed anew from all their
+stored roll calls, with the same expressions as the batch job; the others keep theirs.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql.types import StructType
 
-from ..functions.numeric import normalized_text
-from ..sources.keyed_table import KeyedTable
+from ..operators.records import attendance_rates, final_roll_calls
+from ..sources.versions import BATCH, VersionedTable
 
-RATE_SCHEMA = (
-    "student_id string, n_present bigint, n_late bigint, n_absent bigint, n_excused bigint, "
-    "attendance double, total_minutes_late bigint"
-)
-STATE_SCHEMA = "session array<bigint>, recorded array<bigint>, event array<bigint>, status array<string>, minutes array<int>"
-_COLUMNS = ["session", "recorded", "event", "status", "minutes"]
 
+def refresh_rates(table: VersionedTable) -> DataFrame:
+    """Current rates per student, as a new state of the table.
 
-def _merge_student(key, batches, state):
-    """Fold a student's new roll calls into the stored ones and emit the rates."""
-    frames = [b[_COLUMNS] for b in batches]
-    if state.exists:
-        stored = state.get
-        frames.insert(0, pd.DataFrame({c: list(stored[i]) for i, c in enumerate(_COLUMNS)}))
-    calls = pd.concat(frames, ignore_index=True)
-    calls = calls.sort_values(["session", "recorded", "event"]).drop_duplicates("session", keep="last")
-    state.update(tuple(
-        [int(v) for v in calls[c]] if c != "status" and c != "minutes"
-        else ([str(v) for v in calls[c]] if c == "status" else [None if pd.isna(v) else int(v) for v in calls[c]])
-        for c in _COLUMNS
-    ))
-    status = calls["status"]
-    counts = {s: int((status == s).sum()) for s in ("present", "late", "absent", "excused")}
-    attended = counts["present"] + counts["late"]
-    denominator = attended + counts["absent"]
-    late_minutes = calls.loc[status == "late", "minutes"].fillna(0).astype(np.int64).sum()
-    yield pd.DataFrame({
-        "student_id": [key[0]],
-        "n_present": [counts["present"]],
-        "n_late": [counts["late"]],
-        "n_absent": [counts["absent"]],
-        "n_excused": [counts["excused"]],
-        "attendance": [100.0 * (attended / denominator) if denominator > 0 else None],
-        "total_minutes_late": [int(late_minutes)],
-    })
-
-
-def rates_stream(events: DataFrame) -> DataFrame:
-    """Streaming rates: one output row per student touched in a micro-batch."""
-    prepared = events.withColumn("status", normalized_text("status")).where(F.col("status").isNotNull()).select(
-        "student_id",
-        F.unix_micros("session_start").alias("session"),
-        F.unix_micros("recorded_at").alias("recorded"),
-        F.col("event_id").alias("event"),
-        "status",
-        F.col("minutes_late").cast("int").alias("minutes"),
-    )
-    return prepared.groupBy("student_id").applyInPandasWithState(
-        _merge_student, RATE_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
-    )
-
-
-class RatesTable:
-    """Current rates per student, upserted batch by batch (later batches win)."""
-
-    def __init__(self, spark: SparkSession, path: str, buckets: int = 64):
-        self.table = KeyedTable(spark, path, ["student_id"], "_batch", buckets)
-
-    def apply(self, rates: DataFrame, batch_id: int) -> None:
-        rows = rates.withColumn("_batch", F.lit(int(batch_id)).cast("bigint"))
-        if self.table.exists():
-            self.table.upsert(rows)
-        else:
-            self.table.create(rows)
-
-    def current(self) -> DataFrame:
-        return self.table.read().drop("_bucket", "_batch")
+    A student's roll calls are reduced per session before they meet, so one with a large
+    share of all events is spread over tasks.
+    """
+    known, last = table.latest(), table.last_batch()
+    calls = table.batches()
+    if known is None:
+        return table.publish(attendance_rates(calls), last)
+    done, rates = known
+    if done == last:
+        return rates
+    touched = calls.where(F.col(BATCH) > done).select("student_id").distinct()
+    anew = attendance_rates(calls.join(touched, "student_id", "left_semi"))
+    return table.publish(rates.join(touched, "student_id", "left_anti").unionByName(anew), last)
 
 
 def run_attendance_stream(
@@ -98,16 +41,18 @@ def run_attendance_stream(
     checkpoint_dir: str,
     max_bytes_per_trigger: int = 64 << 30,
 ) -> DataFrame:
-    """Process every roll-call file that has arrived and stop; returns the rates."""
-    table = RatesTable(spark, f"{table_path}/rates")
+    """Process every roll-call file that has arrived and stop; returns the rates.
+
+    A run that stops between any two steps loses nothing: the next one repeats them.
+    """
+    stored = final_roll_calls(spark.createDataFrame([], schema)).schema
+    table = VersionedTable(spark, table_path, stored)
     stream = spark.readStream.schema(schema).option("maxBytesPerTrigger", max_bytes_per_trigger).parquet(source_dir)
     query = (
-        rates_stream(stream)
-        .writeStream.foreachBatch(lambda batch, batch_id: table.apply(batch, batch_id))
-        .outputMode("update")
+        stream.writeStream.foreachBatch(lambda batch, batch_id: table.add_batch(final_roll_calls(batch), batch_id))
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    return table.current()
+    return refresh_rates(table)

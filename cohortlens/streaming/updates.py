@@ -3,54 +3,22 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ..functions.numeric import normalized_text
-from ..operators.records import STUDENT_COLUMNS, latest_changes
-from ..sources.keyed_table import KeyedTable
+from ..operators.records import merge_student_changes
+from ..sources.versions import VersionedTable
 
 
-class StudentsTable:
-    """Students keyed by id; each row carries the version of the change that set
-    it (snapshot rows rank below every change) and a deletion mark, so that a
-    late, older change can never overwrite a newer one or revive a deleted row."""
+def refresh_students(table: VersionedTable, snapshot: DataFrame) -> DataFrame:
+    """The snapshot with all stored changes applied, as a new state of the table.
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int = 64):
-        self.spark = spark
-        self.table = KeyedTable(spark, path, ["student_id"], "_version", buckets)
-
-    def initialize(self, snapshot: DataFrame) -> None:
-        rows = snapshot.select(
-            "student_id", "full_name", "school_id", "cohort_year", "average_grade", "attendance", "major",
-            F.col("exported_at").alias("updated_at"),
-            F.struct(F.lit(0).alias("rank"), F.col("exported_at").alias("at"), F.lit(-1).cast("bigint").alias("id")).alias("_version"),
-            F.lit(False).alias("_deleted"),
-        )
-        self.table.create(rows)
-
-    def exists(self) -> bool:
-        return self.table.exists()
-
-    def apply_changes(self, changes: DataFrame) -> None:
-        """Upsert one batch of the feed (duplicates, case and order do not matter)."""
-        win = latest_changes(changes.withColumn("op", normalized_text("op")))
-        rows = win.select(
-            "student_id",
-            F.lit(None).cast("string").alias("full_name"),
-            "school_id",
-            F.lit(None).cast("int").alias("cohort_year"),
-            "average_grade",
-            "attendance",
-            "major",
-            F.col("changed_at").alias("updated_at"),
-            F.struct(F.lit(1).alias("rank"), F.col("changed_at").alias("at"), F.col("change_id").alias("id")).alias("_version"),
-            (F.col("_op") == "delete").alias("_deleted"),
-        )
-        self.table.upsert(rows, sticky=["full_name", "cohort_year"])
-
-    def current(self) -> DataFrame:
-        return self.table.read().where(~F.col("_deleted")).select(*STUDENT_COLUMNS)
+    Late, older changes never win over newer ones, and repeated changes count once, so the
+    result is that of the batch merge. Without new batches the newest state is returned.
+    """
+    known, last = table.latest(), table.last_batch()
+    if known and known[0] == last:
+        return known[1]
+    return table.publish(merge_student_changes(snapshot, table.batches()), last)
 
 
 def run_student_updates_stream(
@@ -62,20 +30,18 @@ def run_student_updates_stream(
     checkpoint_dir: str,
     max_bytes_per_trigger: int = 64 << 30,
 ) -> DataFrame:
-    """Apply every change file that has arrived in ``source_dir`` and stop.
+    """Take in every change file that has arrived in ``source_dir``, refresh the table and stop.
 
-    The first run creates the table from the snapshot. Progress is kept in
-    ``checkpoint_dir``; a later run continues with the files that arrived since.
+    Progress is kept in ``checkpoint_dir``; a later run continues with the files that arrived
+    since. A run that stops between any two steps loses nothing: the next one repeats them.
     """
-    table = StudentsTable(spark, table_path)
-    if not table.exists():
-        table.initialize(snapshot)
+    table = VersionedTable(spark, table_path, schema)
     stream = spark.readStream.schema(schema).option("maxBytesPerTrigger", max_bytes_per_trigger).parquet(source_dir)
     query = (
-        stream.writeStream.foreachBatch(lambda batch, _batch_id: table.apply_changes(batch))
+        stream.writeStream.foreachBatch(table.add_batch)
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    return table.current()
+    return refresh_students(table, snapshot)

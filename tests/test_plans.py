@@ -55,7 +55,6 @@ def rows(spark):
 @pytest.mark.parametrize("build", [
     lambda d: C.spearman(d),
     lambda d: C.shapiro_wilk(d),
-    lambda d: CL.stratified_split(d),
 ])
 def test_whole_column_windows_only_see_bucket_totals(rows, build):
     plan = _plan(build(rows))
@@ -64,6 +63,14 @@ def test_whole_column_windows_only_see_bucket_totals(rows, build):
     assert all("sum(_bw" in line for line in wide), wide
 
 
+def test_split_shuffles_only_the_range_of_the_cut_off(rows):
+    plan = _final(_plan(CL.stratified_split(rows)))
+    shuffles = plan.split("Exchange hashpartitioning")
+    assert len(shuffles) == 2 and "Join" not in plan
+    below = next(line for line in shuffles[1].splitlines() if "Filter" in line)
+    assert re.search(r"(?<!NOT \()cast\(FLOOR\(.* = coalesce\(", below)
+
+
 def test_one_row_statistics_need_no_join(rows):
     plan = _plan(U.zscore_outliers(rows))
     assert "Subquery" in plan

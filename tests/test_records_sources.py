@@ -10,7 +10,8 @@ from cohortlens.session import new_run_dir
 from cohortlens.sources import csv_files
 from cohortlens.sources.results import outlier_ids_from_bodies, read_result_bodies
 from cohortlens.sources.roster import infer_roster_types, parse_roster
-from cohortlens.streaming.updates import StudentsTable
+from cohortlens.sources.versions import VersionedTable
+from cohortlens.streaming.updates import refresh_students
 
 T0 = dt.datetime(2025, 9, 1, 8, 0, 0)
 
@@ -91,12 +92,11 @@ def test_student_updates_merge_rules(spark):
 def test_students_table_upserts_are_idempotent_and_order_free(spark):
     changes = spark.createDataFrame(CHANGES, CHANGE_SCHEMA)
     want = sorted(REC.merge_student_changes(_snapshot(spark), changes).collect())
-    table = StudentsTable(spark, new_run_dir(spark, "test-students"), buckets=4)
-    table.initialize(_snapshot(spark))
-    for i in reversed(range(len(CHANGES))):  # newest first, one change per batch
-        table.apply_changes(spark.createDataFrame([CHANGES[i]], CHANGE_SCHEMA))
-    table.apply_changes(changes)  # replaying the whole feed changes nothing
-    assert sorted(table.current().collect()) == want
+    table = VersionedTable(spark, new_run_dir(spark, "test-students"), changes.schema)
+    for i in range(len(CHANGES)):  # newest first, one change per batch
+        table.add_batch(spark.createDataFrame([CHANGES[-1 - i]], CHANGE_SCHEMA), i)
+    table.add_batch(changes, len(CHANGES) - 1)  # replaying the whole feed changes nothing
+    assert sorted(refresh_students(table, _snapshot(spark)).collect()) == want
 
 
 def test_students_validation(spark):

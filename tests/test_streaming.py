@@ -5,11 +5,13 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from cohortlens.operators import records as REC
 from cohortlens.session import new_run_dir
+from cohortlens.sources.versions import VersionedTable
 from cohortlens.streaming.attendance import run_attendance_stream
 from cohortlens.streaming.marks import run_mark_zscore_stream, run_marks_ingest
 from cohortlens.streaming.updates import run_student_updates_stream
@@ -99,3 +101,52 @@ def test_student_updates_stream_equals_batch(spark):
         part.write.mode("append").parquet(f"{root}/landing")
         current = run_student_updates_stream(spark, snap, f"{root}/landing", changes.schema, f"{root}/students", f"{root}/ckpt")
     assert sorted(current.collect()) == sorted(REC.merge_student_changes(snap, changes).collect())
+
+
+def test_interrupted_runs_lose_nothing(spark, monkeypatch):
+    from test_records_sources import CHANGE_SCHEMA, CHANGES, _snapshot
+
+    changes, snap = spark.createDataFrame(CHANGES, CHANGE_SCHEMA), _snapshot(spark)
+    root = new_run_dir(spark, "test-crash")
+
+    def run():
+        return run_student_updates_stream(spark, snap, f"{root}/landing", changes.schema, f"{root}/students", f"{root}/ckpt")
+
+    first, *later = _deliveries(changes, "ingested_at")
+    first.write.mode("append").parquet(f"{root}/landing")
+    before = sorted(run().collect())
+    for part in later:
+        part.write.mode("append").parquet(f"{root}/landing")
+    table = VersionedTable(spark, f"{root}/students", changes.schema)
+
+    def stop(*_):
+        raise OSError("stopped between writing the new state and showing it")
+
+    with monkeypatch.context() as m:
+        m.setattr(VersionedTable, "_files", lambda self, path, real=VersionedTable._files: stop() if "/complete/" in path and "*" not in path else real(self, path))
+        with pytest.raises(OSError, match="stopped"):
+            run()
+    assert sorted(table.latest()[1].collect()) == before  # readers keep the last complete state
+    assert sorted(run().collect()) == sorted(REC.merge_student_changes(snap, changes).collect())
+
+
+def test_unreadable_folder_is_an_error(spark, monkeypatch):
+    table = VersionedTable(spark, new_run_dir(spark, "test-unreadable"), spark.range(0).schema)
+    assert table.latest() is None and table.last_batch() == -1 and table.batches().count() == 0
+    table.path = "nosuchstore://anywhere/students"
+    with pytest.raises(Exception, match="nosuchstore"):
+        table.latest()
+
+
+def test_one_student_with_most_events(spark):
+    events = _events(spark)
+    many = spark.range(3000).select(
+        (F.col("id") + 5000).alias("event_id"), F.lit("E001").alias("student_id"),
+        F.timestamp_seconds(F.lit(1_760_000_000) + F.col("id") * 3600).alias("session_start"), F.lit("late").alias("status"),
+        F.lit(1).alias("minutes_late"), F.timestamp_seconds(F.lit(1_760_000_000) + F.col("id") * 3600).alias("recorded_at"), F.lit("web").alias("device"),
+    )
+    root = new_run_dir(spark, "test-att-hot")
+    for part in (events, many):
+        part.write.mode("append").parquet(f"{root}/landing")
+        result = run_attendance_stream(spark, f"{root}/landing", events.schema, f"{root}/tables", f"{root}/ckpt")
+    assert sorted(result.collect()) == sorted(REC.attendance_rates(events.unionByName(many)).collect())
