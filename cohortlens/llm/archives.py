@@ -85,7 +85,7 @@ def arc_records(files: DataFrame) -> DataFrame:
     return read.select(F.concat(F.lit("urn:uuid:"), uuid).alias("record_id"), *names[2:])
 
 
-def convert_archives(files: DataFrame, path: str, newest: Column, least_bytes: int = 1000, file_bytes: int = 64_000_000) -> None:
+def convert_archives(files: DataFrame, path: str, newest: Column, least_bytes: int = 1000) -> None:
     """Write the records of ARC ``files`` as gzipped WARC files under ``path``.
 
     Identifiers, times, types and SHA-1 payload digests are made up from what the old
@@ -93,14 +93,17 @@ def convert_archives(files: DataFrame, path: str, newest: Column, least_bytes: i
     the highest ``newest`` (an expression over :func:`arc_records`; ties: highest record
     id) is stored whole, and the others as revisits of it. Records that are no HTTP
     response become resources. An empty input writes no record.
+
+    The archives are parsed twice, first for the digests alone, so that payloads are
+    neither stored in between nor shuffled more than once. Adaptive execution sizes the
+    files (``spark.sql.adaptive.advisoryPartitionSizeInBytes``).
     """
-    records = written(arc_records(files).withColumn("digest", F.sha1("payload")), "archive-records")
-    slim = records.select("record_id", "digest", F.length("payload").alias("n"), newest.alias("newest"))
+    records = arc_records(files).withColumn("digest", F.sha1("payload"))
+    slim = written(records.select("record_id", "digest", F.length("payload").alias("n"), newest.alias("newest")), "archive-digests")
     large = slim.where(F.col("n") >= least_bytes)
     stored = large.groupBy("digest").agg(F.max(F.struct("newest", "record_id")).alias("top"), F.count("*").alias("copies"))
     copies = stored.where("copies > 1").select("digest", F.col("top.record_id").alias("original"))
     revisits = large.join(copies, "digest").where("record_id <> original").select("record_id", "original")
-    total = records.agg(F.coalesce(F.sum(F.length("payload") + F.length("headers")), F.lit(0))).first()[0]
 
     http, again = F.col("headers") != "", F.col("original").isNotNull()
     day = F.rpad(F.regexp_replace(F.coalesce("date", F.lit("")), "[^0-9]", ""), 14, "0")
@@ -122,9 +125,7 @@ def convert_archives(files: DataFrame, path: str, newest: Column, least_bytes: i
     whole = F.concat(F.concat(lines, F.lit(_END)).cast("binary"), block).cast("string")
     (
         records.join(revisits, "record_id", "left")
-        .select(whole.alias("value"), "record_id")
-        .repartition(-(-total // file_bytes) or 1, "record_id")
-        .select("value")
+        .select(whole.alias("value"))
         .write.option("lineSep", _END).option("compression", "gzip").text(path)
     )
 
