@@ -11,18 +11,16 @@ from pyspark.sql import functions as F
 from cohortlens.session import shuffle_partitions
 from cohortlens.sources.tables import read_table
 
-FEW_LINES = 3  # texts with up to so many lines are told apart by sentences too
 SLOTS = (4, 4, 8, 16)  # a region's slots in a fingerprint, and in the tables tried after it
 LOAD = 5  # keys that a table is meant for
 ROUNDS = 8
 
 
 def paragraph_keys(text: Column) -> Column:
-    """Distinct 64-bit keys of a text's non-empty lines, and of its sentences if it has few
-    lines. The last 16 bits follow from the others, which tells one key from several
-    combined."""
-    lines = F.split(text, "\n", -1)
-    parts = F.when(F.size(lines) > FEW_LINES, lines).otherwise(F.array_union(lines, F.split(text, r"\n|(?<=[.!?]) ", -1)))
+    """Distinct 64-bit keys of a text's non-empty lines and of their sentences. All texts are
+    cut alike, so that versions with more or fewer lines still share keys. The last 16 bits
+    follow from the others, which tells one key from several combined."""
+    parts = F.array_union(F.split(text, "\n", -1), F.split(text, r"\n|(?<=[.!?]) ", -1))
     high = F.transform(F.filter(parts, lambda p: p != ""), lambda p: F.shiftright(F.xxhash64(p), 16))
     return F.array_distinct(F.transform(high, lambda h: F.shiftleft(h, 16).bitwiseOR(F.xxhash64(h).bitwiseAND(65535))))
 

@@ -112,9 +112,7 @@ def personal(text: str | None) -> set[tuple[str, int, int]]:
 
 
 def paragraphs(text: str) -> set[str]:
-    lines = text.split("\n")
-    parts = lines if len(lines) > 3 else lines + re.split(r"\n|(?<=[.!?]) ", text)
-    return set(parts) - {""}
+    return {*text.split("\n"), *re.split(r"\n|(?<=[.!?]) ", text)} - {""}
 
 
 def versions(docs: dict[int, str | None]) -> dict[int, tuple[int, str, float, float]]:

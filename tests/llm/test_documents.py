@@ -52,6 +52,14 @@ def test_versions(documents, texts):
     assert got[70][2] == got[71][2] != got[72][2]
 
 
+def test_a_line_more_leaves_versions_alike(spark):
+    text = "One fact. Another fact. A third.\nMore of it. And more.\nThe end. Really."
+    longer = text.replace("Another fact. ", "Another fact, changed. ") + "\nAn added line."
+    sketches = versions.sketched(versions.sketched(spark.createDataFrame([(text, longer)], "a string, b string"), "a"), "b")
+    # two lines and six sentences are shared, of 10 and 11 parts
+    assert sketches.select(versions.likeness("a", "b")).first()[0] == pytest.approx(8 / 13)
+
+
 def test_personal_spans(documents, texts):
     for i, (base, added) in rows(personal.personal_data(documents)).items():
         assert {tuple(s) for s in base} == brute.personal(texts[i])
