@@ -1,22 +1,17 @@
-"""Mixing sources to target weights, in blocks of words dealt out to output shards."""
+"""Mixing sources to target weights, in whole documents dealt out to output shards."""
 
 from __future__ import annotations
 
-import math
-import re
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from cohortlens.llm.common import WORD, word_count
 from cohortlens.sources.tables import read_table
 
-_DRAWS = "array<struct<shard:int,place:long,first:long,words:long>>"
+_DRAWS = "array<struct<shard:int,at:long,words:long>>"
 _MOST_BLOCKS = 500_000_000  # of which the hypergeometric draw can tell the colours
 
 
@@ -59,73 +54,25 @@ def split_quotas(quotas: np.ndarray, shards: int, seed: int, node: int = 1) -> n
     return np.vstack([split_quotas(q, n, seed, 2 * node + i) for i, (q, n) in enumerate([(first, half), (quotas - first, shards - half)])])
 
 
-class _Source:
-    """Which words of a source's stream each shard takes."""
-
-    def __init__(self, number: int, words: int, target: float, block_words: int, seed: int) -> None:
-        self.words, self.blocks = words, -(-words // block_words)
-        wanted = min(round(target), 2**62)
-        self.passes, rest = divmod(wanted, words) if words else (0, 0)
-        self.whole, part = divmod(rest * self.blocks, words) if words else (0, 0)
-        self.part = part // self.blocks if self.blocks else 0
-        self.quota = self.passes * self.blocks + self.whole + (self.part > 0)
-        rng = np.random.default_rng([seed, number])
-        self.steps = []
-        for _ in range(self.passes + 1):  # a permutation of the blocks for each pass
-            step = int(rng.integers(1, max(self.blocks, 2)))
-            while math.gcd(step, max(self.blocks, 1)) != 1:
-                step += 1
-            self.steps.append((step, int(rng.integers(0, max(self.blocks, 1)))))
-
-    def draws(self, start: int, size: int, ends: np.ndarray) -> list[tuple[int, int, int, int]]:
-        """(shard, place, first word, words) of what is taken of ``size`` words at ``start``."""
-        if not size:
-            return []
-        found = []
-        for block in range(start * self.blocks // self.words, self.blocks):
-            low, high = -(-block * self.words // self.blocks), -(-(block + 1) * self.words // self.blocks)
-            if low >= start + size:
-                break
-            for i, (step, shift) in enumerate(self.steps):
-                rank = (block * step + shift) % self.blocks
-                end = high if i < self.passes or rank < self.whole else low + self.part * (rank == self.whole)
-                a, b = max(low, start), min(end, start + size)
-                if a < b:
-                    place = i * self.blocks + rank
-                    found.append((int(np.searchsorted(ends, place, "right")), place, a - start, b - a))
-        return found
-
-
-def mix_sources(documents: DataFrame, mix: Mix = Mix()) -> DataFrame:
-    """What a mix takes of each document (``doc_id``, ``text``, ``source``).
-
-    Returns ``doc_id``, ``size`` (words), ``source_size``, ``target`` (of its source),
-    ``taken`` (words, repeats counted) and ``draws``: the shard, the place among the
-    source's drawn blocks, the first word and the number of words of each part taken.
-
-    A source's documents, in a pseudo-random order, form one stream of words, which is cut
-    into equal blocks. Whole passes over the stream and a quota of permuted blocks from one
-    more make up the target to within a block's rounding. The tree of
-    :func:`split_quotas` then deals the blocks out to shards. Equal input gives equal
-    output on any cluster. Documents without words are kept with nothing taken; repeated
-    rows are further documents; an empty table gives an empty result.
-
-    Offsets in the stream come from word sums of hash ranges, so a source that holds most
-    documents is spread over many tasks. The driver sees one row per source.
-    """
+def _placed(documents: DataFrame, mix: Mix) -> DataFrame:
+    """The columns of :func:`mix_sources`, and each document's columns as struct ``row``."""
+    spark = documents.sparkSession
     docs = documents.select(
-        F.col("doc_id"), F.col("source").alias("source"), word_count(F.col("text")).alias("size"),
-        F.coalesce(F.concat(F.lit("="), "source"), F.lit("")).alias("key"), F.xxhash64(F.lit(mix.seed), "doc_id").alias("order"),
+        F.struct("*").alias("row"), F.col("doc_id"), F.col("source").alias("source"), word_count(F.col("text")).alias("size"),
+        F.coalesce(F.concat(F.lit("="), "source"), F.lit("")).alias("key"), F.xxhash64(F.lit(mix.seed), "doc_id", "text").alias("order"),
     )
     sizes = docs.groupBy("source", "key").agg(F.sum("size").alias("words"), F.count("*").alias("n")).collect()
     sizes.sort(key=lambda r: (r["source"] is None, r["source"] or ""))
     words = [r["words"] for r in sizes]
     targets = share_out(words, mix)
     block_words = max(mix.block_words, -(-int(mix.repeats * sum(words)) // _MOST_BLOCKS))
-    sources = {r["key"]: _Source(i, r["words"], t, block_words, mix.seed) for i, (r, t) in enumerate(zip(sizes, targets, strict=True))}
-    quotas = np.array([s.quota for s in sources.values()], np.int64)
-    ends = np.cumsum(split_quotas(quotas, mix.shards, mix.seed), axis=0) if len(quotas) else np.zeros((mix.shards, 0))
-    known = {k: (s, t, ends[:, i]) for i, ((k, s), t) in enumerate(zip(sources.items(), targets, strict=True))}
+    wanted = [min(round(t), 2**62) for t in targets]
+    quotas = np.array([-(-w // block_words) for w in wanted], np.int64)
+    ends = np.cumsum(split_quotas(quotas, mix.shards, mix.seed), axis=0) if len(quotas) else np.zeros((mix.shards, 0), np.int64)
+    sources = spark.createDataFrame(
+        [(r["key"], r["words"], t, w, ends[:, i].tolist()) for i, (r, t, w) in enumerate(zip(sizes, targets, wanted, strict=True))],
+        "key string, source_size long, target double, wanted long, ends array<long>",
+    )
 
     bits = max(1, (sum(r["n"] for r in sizes) // 4096).bit_length())
     ranged = docs.withColumn("range", F.shiftright("order", 64 - bits))
@@ -134,46 +81,56 @@ def mix_sources(documents: DataFrame, mix: Mix = Mix()) -> DataFrame:
         "key", "range", F.coalesce(F.sum("sum").over(before), F.lit(0)).alias("start")
     )
     within = Window.partitionBy("key", "range").orderBy("order", "doc_id", "size").rowsBetween(Window.unboundedPreceding, -1)
-    placed = ranged.join(starts, ["key", "range"]).withColumn("start", F.col("start") + F.coalesce(F.sum("size").over(within), F.lit(0)))
-
-    def take(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            rows = []
-            for doc_id, key, size, start in batch.itertuples(index=False):
-                source, target, shard_ends = known[key]
-                draws = source.draws(start, size, shard_ends)
-                rows.append((doc_id, size, source.words, target, sum(d[3] for d in draws), draws))
-            out = pd.DataFrame(rows, columns=["doc_id", "size", "source_size", "target", "taken", "draws"])
-            yield out.assign(doc_id=batch["doc_id"])
-
-    return placed.select("doc_id", "key", "size", "start").mapInPandas(
-        take, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, size long, source_size long, target double, taken long, draws {_DRAWS}"
-    )
+    placed = ranged.withColumn("within", F.coalesce(F.sum("size").over(within), F.lit(0))).join(starts, ["key", "range"])
+    # where the document starts in each pass over its source
+    at = "transform(sequence(0L, wanted div source_size), i -> i * source_size + start + within)"
+    taken = f"if(size > {block_words}, least(size, wanted - a), size)"
+    draw = f"named_struct('shard', size(filter(ends, e -> e <= a div {block_words})), 'at', a, 'words', {taken})"
+    draws = F.expr(f"if(size = 0, cast(array() as {_DRAWS}), transform(filter({at}, a -> a < wanted), a -> {draw}))")
+    drawn = placed.join(F.broadcast(sources), "key").withColumn("draws", draws)
+    total = F.aggregate("draws", F.lit(0).cast("long"), lambda n, d: n + d["words"])
+    return drawn.select("row", "key", "doc_id", "size", "source_size", "target", total.alias("taken"), "draws")
+
+
+def mix_sources(documents: DataFrame, mix: Mix = Mix()) -> DataFrame:
+    """What a mix takes of each document (``doc_id``, ``text``, ``source``).
+
+    Returns ``doc_id``, ``size`` (words), ``source_size``, ``target`` (of its source),
+    ``taken`` (words, repeats counted) and ``draws``: for each time the document is taken,
+    the shard, the place of its first word among all words drawn from the source, and the
+    number of words.
+
+    A source's documents, in a pseudo-random order, form one stream of words, which is
+    passed over until the target is reached. Documents that start before that point are
+    taken whole. Only one longer than a block ends there, so that each source is within a
+    block of its target; this concerns one document of a source at most. The drawn stream
+    is divided into blocks, which the tree of :func:`split_quotas` deals out to shards; a
+    document goes where the block goes that it starts in. Equal input gives equal output on
+    any cluster. Documents without words are kept with nothing taken; repeated rows and
+    rows with a null id are further documents; an empty table gives an empty result.
+
+    Offsets in the stream come from word sums of hash ranges, so a source that holds most
+    documents is spread over many tasks. The driver sees one row per source.
+    """
+    return _placed(documents, mix).drop("row", "key")
 
 
 def mixed_documents(documents: DataFrame, mix: Mix = Mix()) -> DataFrame:
-    """The mixed corpus: a row for each part drawn, with the columns of ``documents``.
+    """The mixed corpus: a row for each time a document is drawn, with the columns of
+    ``documents``.
 
-    ``text`` is the part taken (the whole text where nothing is cut off) and ``n_chars``
-    its length. Shards follow each other, each in an order of its own that is unrelated to
-    source and input order. Ids are expected to be unique.
+    ``text`` is whole but for the documents that :func:`mix_sources` ends early, and
+    ``n_chars`` its length. Shards follow each other, each in an order of its own that is
+    unrelated to source and input order.
     """
-    parts = mix_sources(documents, mix).select(F.col("doc_id").alias("_id"), F.col("size").alias("_size"), F.explode("draws").alias("_draw"))
-    joined = documents.join(parts, F.col("doc_id") == F.col("_id"))
-    order = F.xxhash64(F.lit(mix.seed), "doc_id", "_draw.place")
-    cut = F.when(F.col("_draw.words") == F.col("_size"), F.col("text")).otherwise(_words_from("text", "_draw.first", "_draw.words"))
-    put = {"text": cut.alias("text"), "n_chars": F.length(cut).cast("long").alias("n_chars")}
-    dealt = joined.select(*[put.get(c, F.col(c)) for c in documents.columns], F.col("_draw.shard").alias("_shard"), order.alias("_order"))
-    return dealt.repartitionByRange("_shard", "_order").sortWithinPartitions("_shard", "_order").drop("_shard", "_order")
-
-
-@F.pandas_udf(StringType())
-def _words_from(text: pd.Series, first: pd.Series, words: pd.Series) -> pd.Series:
-    def cut(t: str, a: int, n: int) -> str:
-        at = [m.span() for m in re.finditer(WORD, t)]
-        return t[at[a][0] : at[a + n - 1][1]]
-
-    return pd.Series([cut(*x) for x in zip(text, first, words, strict=True)], dtype=object)
+    drawn = _placed(documents, mix).select("row", "key", "size", F.explode("draws").alias("draw"))
+    words = F.regexp_extract_all("row.text", F.lit(f"[\\x20\\x09-\\x0D]*{WORD}"), F.lit(0))
+    text = F.when(F.col("draw.words") == F.col("size"), F.col("row.text")).otherwise(F.array_join(F.slice(words, 1, F.col("draw.words").cast("int")), ""))
+    order = F.xxhash64(F.lit(mix.seed), "key", "draw.at")
+    cut = drawn.select("row", text.alias("text"), F.col("draw.shard").alias("shard"), order.alias("order"))
+    dealt = cut.repartitionByRange("shard", "order").sortWithinPartitions("shard", "order")
+    put = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
+    return dealt.select(*[put.get(c, F.col("row")[c]).alias(c) for c in documents.columns])
 
 
 def source_mix(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -95,6 +95,14 @@ def test_mix_reaches_its_targets(documents):
     assert words == mixed.agg(F.sum("taken")).first()[0]
 
 
+def test_mix_keeps_documents_whole(documents, texts):
+    mix = mixing.Mix(block_words=150, shards=4, budget=0.6)  # less than a full pass
+    parts = mixing.mixed_documents(documents, mix).select("doc_id", "source", "text").collect()
+    cut = [r for r in parts if r["text"] != texts[r["doc_id"]]]
+    assert len(parts) > 20 and len({r["source"] for r in cut}) == len(cut)
+    assert all(len(texts[r["doc_id"]].split()) > 150 and texts[r["doc_id"]].startswith(r["text"]) for r in cut)
+
+
 def test_splitting_quotas_keeps_them_whole():
     import numpy as np
 
