@@ -30,12 +30,3 @@ def word_count(text: Column) -> Column:
 def ascii_lower(text: Column) -> Column:
     """Lower-case A-Z and leave every other character alone."""
     return F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-
-
-def with_text(documents: DataFrame, texts: DataFrame, doc_id: str = "doc_id", text: str = "text", n_chars: str = "n_chars") -> DataFrame:
-    """``documents`` with the texts of ``texts`` (``doc_id``, ``new_text``) and, where
-    present, their length; same columns in the same order. Documents without a new text go."""
-    new = texts.select(F.col(doc_id).alias("_new_id"), F.col("new_text").alias("_new_text"))
-    joined = documents.join(new, F.col(doc_id) == F.col("_new_id"))
-    put = {text: F.col("_new_text"), n_chars: F.length("_new_text").cast("long")}
-    return joined.select(*[put[c].alias(c) if c in put else F.col(c) for c in documents.columns])

@@ -34,7 +34,20 @@ def drop_shared_lines(
     they are shuffled, so a line found everywhere costs one row per task. Only the hashes
     to drop travel back to the documents.
     """
-    docs = documents.select(F.col(doc_id).alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
+    return _cut(documents, doc_id, text, min_chars, min_documents).drop("row")
+
+
+def without_shared_lines(documents: DataFrame) -> DataFrame:
+    """Every row of ``documents``, with the text that :func:`drop_shared_lines` leaves and,
+    where present, its length (``n_chars``)."""
+    put = {"text": F.col("new_text"), "n_chars": F.length("new_text").cast("long")}
+    return _cut(documents).select(*[put.get(c, F.col("row")[c]).alias(c) for c in documents.columns])
+
+
+def _cut(documents: DataFrame, doc_id: str = "doc_id", text: str = "text", min_chars: int = 10, min_documents: int = 2) -> DataFrame:
+    """The columns of :func:`drop_shared_lines`, and each document's other columns as struct ``row``."""
+    row = F.struct(*[c for c in documents.columns if c != text]).alias("row")
+    docs = documents.select(row, F.col(doc_id).alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     keys = F.filter(F.transform(F.split("text", "\n", -1), line_key), lambda k: F.length(k) >= min_chars)
     held = docs.select("doc_id", F.explode(F.array_distinct(F.transform(keys, _digest))).alias("digest"))
     shared = (
@@ -56,9 +69,10 @@ def drop_shared_lines(
     )
     return (
         docs.join(lost, F.col("doc_id").eqNullSafe(F.col("lost_id")), "left")
-        .select("doc_id", "lost", F.split("text", "\n", -1).alias("lines"))
-        .select("doc_id", F.size("lines").alias("n"), F.when(F.col("lost").isNull(), F.col("lines")).otherwise(kept).alias("kept"))
+        .select("row", "doc_id", "lost", F.split("text", "\n", -1).alias("lines"))
+        .select("row", "doc_id", F.size("lines").alias("n"), F.when(F.col("lost").isNull(), F.col("lines")).otherwise(kept).alias("kept"))
         .select(
+            "row",
             "doc_id",
             F.array_join("kept", "\n").alias("new_text"),
             F.col("n").cast("long").alias("n_lines"),

@@ -159,7 +159,15 @@ def near_duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def one_of_each_group(documents: DataFrame) -> DataFrame:
-    """The documents with the smallest id of their near-duplicate group, as they are."""
-    found = near_groups(documents)
-    keep = found.where(F.col("doc_id") == F.col("component_id")).select(F.col("doc_id").alias("_kept_id")).distinct()
-    return documents.join(keep, F.col("doc_id") == F.col("_kept_id"), "left_semi")
+    """One row of each near-duplicate group, as it is: that with the smallest id, null last.
+
+    Rows are told apart by a stored number of their own, so repeated rows count as copies,
+    and rows with a null id are grouped like any other.
+    """
+    numbered = documents.select("*", F.monotonically_increasing_id().alias("_row"), F.xxhash64(*documents.columns).alias("_hash"))
+    stored = written(numbered, "simhash-rows")
+    found = near_groups(stored.select(F.col("_row").alias("doc_id"), "text")).select(F.col("doc_id").alias("_of"), "component_id")
+    order = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "_hash", "_row")
+    firsts = stored.select("_row", order.alias("order")).join(found, F.col("_row") == F.col("_of")).groupBy("component_id").agg(F.min("order").alias("first"))
+    kept = firsts.select(F.col("first._row").alias("_row"))
+    return stored.join(kept, "_row", "left_semi").select(*documents.columns)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -136,6 +136,25 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, settings: Settings = S
     return FactorizationMachine.fit(terms, present, table["toxic"].to_numpy(float), s)
 
 
+def _scorer(model: FactorizationMachine, settings: Settings) -> Callable[[pd.Series], np.ndarray]:
+    """Scores of texts; words seen before are not hashed again."""
+    places = {int(t): i for i, t in enumerate(model.terms)}
+    of_word: dict[str, list[int]] = {}
+
+    def score(texts: pd.Series) -> np.ndarray:
+        if len(of_word) > _CACHE:
+            of_word.clear()
+        present = []
+        for x in texts:
+            words = set(_WORD.findall(x.lower()))
+            for w in words.difference(of_word):
+                of_word[w] = [places[t] for t in word_terms(w, settings.hash_bits) if t in places]
+            present.append(np.array(sorted({i for w in words for i in of_word[w]}), np.int64))
+        return model.score(present)
+
+    return score
+
+
 def score_toxicity(
     documents: DataFrame, model: FactorizationMachine, doc_id: str = "doc_id", text: str = "text", settings: Settings = Settings()
 ) -> DataFrame:
@@ -144,18 +163,9 @@ def score_toxicity(
     docs = documents.select(F.col(doc_id).alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        places = {int(t): i for i, t in enumerate(model.terms)}
-        of_word: dict[str, list[int]] = {}
+        score = _scorer(model, settings)
         for batch in batches:
-            if len(of_word) > _CACHE:
-                of_word.clear()
-            present = []
-            for x in batch["text"]:
-                words = set(_WORD.findall(x.lower()))
-                for w in words.difference(of_word):
-                    of_word[w] = [places[t] for t in word_terms(w, settings.hash_bits) if t in places]
-                present.append(np.array(sorted({i for w in words for i in of_word[w]}), np.int64))
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "score": model.score(present)})
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "score": score(batch["text"])})
 
     return docs.mapInPandas(run, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, score double")
 
@@ -181,7 +191,13 @@ def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def without_toxic(spark: SparkSession, documents: DataFrame, base_dir: str) -> DataFrame:
-    """The documents that score below one half, as they are."""
-    scores = score_toxicity(documents, _fit_on_known(spark, documents, base_dir))
-    bad = scores.where(F.col("score") >= 0.5).select(F.col("doc_id").alias("_toxic_id"))
-    return documents.join(bad, F.col("doc_id") == F.col("_toxic_id"), "left_anti")
+    """The documents that score below one half, as they are. Each row is judged by its own text."""
+    model = _fit_on_known(spark, documents, base_dir)
+
+    @F.pandas_udf("double")
+    def scores(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        score = _scorer(model, Settings())
+        for texts in batches:
+            yield pd.Series(score(texts))
+
+    return documents.where(scores(F.coalesce("text", F.lit(""))) < 0.5)

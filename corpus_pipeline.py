@@ -11,8 +11,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortlens.llm.common import with_text, written
-from cohortlens.llm.lines import drop_shared_lines
+from cohortlens.llm.common import written
+from cohortlens.llm.lines import without_shared_lines
 from cohortlens.llm.mixing import mixed_documents
 from cohortlens.llm.pieces import encode_texts
 from cohortlens.llm.simhash import one_of_each_group
@@ -27,16 +27,16 @@ def toxicity(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
 
 def shared_lines(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """All documents, without the lines that one with a smaller id has too."""
-    return with_text(docs, drop_shared_lines(docs))
+    return without_shared_lines(docs)
 
 
 def near_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """One document, that with the smallest id, of each group of near copies."""
+    """One row, that with the smallest id, of each group of near copies."""
     return one_of_each_group(docs)
 
 
 def mixing(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """The parts of documents that the weighted mix takes, dealt out to shards and shuffled."""
+    """The documents that the weighted mix takes, dealt out to shards and shuffled."""
     return mixed_documents(docs)
 
 
