@@ -30,3 +30,18 @@ def word_count(text: Column) -> Column:
 def ascii_lower(text: Column) -> Column:
     """Lower-case A-Z and leave every other character alone."""
     return F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+
+
+def join_groups(rows: DataFrame, groups: DataFrame, keys: list[str], size: str, parts: int = 64) -> DataFrame:
+    """Left join of ``rows`` with one row per key, when a few keys may hold most of the rows.
+
+    ``size`` says how many rows a key has. Keys with more than a thousandth of all rows, of
+    which there are fewer than a thousand, are dealt over ``parts`` tasks, as are rows without a key.
+    """
+    total = groups.agg(F.sum(size)).first()[0] or 0
+    is_large = F.col(size) > total / 1000
+    large = groups.where(is_large).select(*keys, F.lit(True).alias("_large"))
+    part = F.when(F.col("_large") | F.col(keys[0]).isNull(), F.pmod(F.xxhash64(*rows.columns), F.lit(parts))).otherwise(0)
+    dealt = rows.join(F.broadcast(large), keys, "left").withColumn("_part", part.cast("int")).drop("_large")
+    copies = F.sequence(F.lit(0), F.when(is_large, parts - 1).otherwise(0))
+    return dealt.join(groups.withColumn("_part", F.explode(copies)), [*keys, "_part"], "left").drop("_part")
