@@ -6,6 +6,7 @@ import hashlib
 import json
 import os
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -107,8 +108,8 @@ def _in_writing(group: np.ndarray, is_b: np.ndarray, ids: np.ndarray, bounds: np
     between[1:][is_b[1:] & ~is_b[:-1]] = "|"
     between[1:][group[1:] != group[:-1]] = ";"
     between[bounds[:-1][bounds[:-1] < bounds[1:]]] = ""
-    different, at = np.unique(ids, return_inverse=True)
-    parts = (between + np.array([str(i) for i in different.tolist()], object)[at]).tolist() if len(ids) else []
+    decimal = np.array([str(i) for i in range(ids.max(initial=0) + 1)], object)
+    parts = (between + decimal[ids]).tolist()
     return ["".join(parts[i:j]) for i, j in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True)]
 
 
@@ -125,7 +126,7 @@ def align_texts(texts: list[str], a: ByteTokens, b: PieceTokens) -> dict[str, li
         if any(b"".join([side.bytes[x] for x in ids[i]]) != text for side, ids in zip((a, b), tokens, strict=True)):
             tokens[0][i] = tokens[1][i] = []
     sizes = [np.array([len(x) for x in ids], np.int64) for ids in tokens]
-    flat = [np.fromiter((x for ids in side for x in ids), np.int64, n.sum()) for side, n in zip(tokens, sizes, strict=True)]
+    flat = [np.fromiter(chain.from_iterable(side), np.int64, n.sum()) for side, n in zip(tokens, sizes, strict=True)]
     text_of = [np.repeat(np.arange(len(texts)), n) for n in sizes]
     ends = []
     for side, ids in zip((a, b), flat, strict=True):
