@@ -22,7 +22,7 @@ from cohortlens.sources.tables import read_table
 #: How byte-level BPE files cut text before merging.
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Characters of text that are aligned at once and share one list of id pairs.
-CHUNK = 4_000_000
+CHUNK = 500_000
 
 
 class ByteTokens:

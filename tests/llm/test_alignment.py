@@ -69,7 +69,7 @@ def plain(texts: dict[int, str | None], paths: list[str]) -> dict[int, tuple]:
     return out
 
 
-@pytest.mark.parametrize("chunk", [4_000_000, 700])
+@pytest.mark.parametrize("chunk", [500_000, 700])
 def test_every_row_equals_the_plain_version(spark, documents, texts, paths, chunk):
     odd = {100: "<|endoftext|> and <s>", 101: "a ▁ b", 102: " 　 \x00\x1f é 👩‍👩‍👧 " * 3, 103: "-" * 5001 + "=" * 333, 104: "word " * 9000}
     more = spark.createDataFrame([(i, t) for i, t in odd.items()], "doc_id long, text string")
