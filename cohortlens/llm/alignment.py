@@ -16,7 +16,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cohortlens.llm.common import written
+from cohortlens.llm.common import slices, written
 from cohortlens.sources.tables import read_table
 
 #: How byte-level BPE files cut text before merging.
@@ -171,16 +171,6 @@ def _tokens(kind: type, file: bytes) -> ByteTokens | PieceTokens:
     return _TOKENS[key]
 
 
-def _slices(texts: pd.Series, size: int) -> Iterator[slice]:
-    start = length = 0
-    for i, t in enumerate(texts):
-        if length and length + len(t) > size:
-            yield slice(start, i)
-            start, length = i, 0
-        length += len(t)
-    yield slice(start, len(texts))
-
-
 def align_tokenizers(
     documents: DataFrame, byte_path: str, piece_path: str, doc_id: str = "doc_id", text: str = "text",
     with_groups: bool = False, chunk: int = CHUNK,
@@ -215,7 +205,7 @@ def align_tokenizers(
         a, b = _tokens(ByteTokens, files[0]), _tokens(PieceTokens, files[1])
         number = TaskContext.get().partitionId() << 32
         for batch in batches:
-            for part in _slices(batch["text"], chunk):
+            for part in slices(batch["text"], chunk):
                 found = align_texts(batch["text"][part].tolist(), a, b)
                 found["groups_sha256"] = [hashlib.sha256(g.encode()).hexdigest() if g else "" for g in found["groups"]]
                 found["chunk"], found["doc_id"] = number, batch["doc_id"][part].astype(object).where(batch["doc_id"][part].notna(), None).tolist()

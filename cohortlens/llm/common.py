@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -45,3 +48,14 @@ def join_groups(rows: DataFrame, groups: DataFrame, keys: list[str], size: str,
     dealt = rows.join(F.broadcast(large), keys, "left").withColumn("_part", part.cast("int")).drop("_large")
     copies = F.sequence(F.lit(0), F.when(is_large, parts - 1).otherwise(0))
     return dealt.join(groups.withColumn("_part", F.explode(copies)), [*keys, "_part"], "left").drop("_part")
+
+
+def slices(texts: pd.Series, size: int) -> Iterator[slice]:
+    """Cut a batch of texts into parts of about ``size`` characters; longer texts stay whole."""
+    start = length = 0
+    for i, t in enumerate(texts):
+        if length and length + len(t) > size:
+            yield slice(start, i)
+            start, length = i, 0
+        length += len(t)
+    yield slice(start, len(texts))

@@ -9,18 +9,23 @@ import os
 import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
-from itertools import chain
+from itertools import chain, groupby
 
 import ahocorasick
+import numpy as np
 import pandas as pd
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortlens.llm.common import slices
 from cohortlens.sources.tables import read_table
 
+Piece = tuple[int, int]  # id and length
 SPACE = "▁"  # stands for a blank in pieces
-_CACHE = 400_000  # chunks that a worker remembers, and as many older ones
+_CACHE = 2_000_000  # characters of chunks that a worker remembers, and as many older ones
+_PAIRS = 400_000  # neighbours that a worker remembers
+_ROWS = 2_000_000  # characters of text whose results are returned together
 
 
 def _chunk_pattern(pieces: Iterable[str]) -> str:
@@ -60,6 +65,7 @@ class PieceEncoder:
         self.ids = {sp.id_to_piece(i): i for i in plain}
         self.score = {piece: sp.get_score(i) for piece, i in self.ids.items()}
         self.text = {i: piece for piece, i in self.ids.items()}
+        self.decimal = [str(i) for i in range(sp.get_piece_size())]
         self.chunks = re.compile(_chunk_pattern(self.ids))
         self.single = all(c in self.ids for c in set("".join(self.ids)))
         self.bytes = [sp.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
@@ -72,85 +78,94 @@ class PieceEncoder:
                 self.matcher.add_word(piece, (i, len(piece)))
                 self.last[i], self.first[i] = self._edge(piece, halves, 1), self._edge(piece, halves, 0)
         self.matcher.make_automaton()
+        self.shorter = {i: self._next_shorter(self.text[i]) for i in self.last}
         scores = Counter(score for piece, score in self.score.items() if len(piece) > 1)
         # pieces that may merge out of turn: of equal score, or of a higher one than a part of theirs.
         direct = {p for p in self.score if len(p) > 1 and scores[self.score[p]] > 1} | {
             p for p, parts in halves.items() if any(len(x) > 1 and self.score[x] < self.score[p] for x in parts)
         }
         self.out_of_turn = re.compile("|".join(map(re.escape, sorted(direct, key=len))) or r"(?!)").search
-        self.beside: dict[tuple[int, int], bool] = {}
+        self.beside: dict[int, bool] = {}
         self.known: dict[str, tuple[tuple[int, ...], str]] = {}
         self.older: dict[str, tuple[tuple[int, ...], str]] = {}
+        self.held = 0  # characters in ``known``
 
     def encode(self, text: str) -> tuple[list[int], str]:
         """Piece ids of a text, and the same ids in decimal, joined by commas."""
         if not text:
             return [], ""
-        if len(self.known) > _CACHE:  # keep what the latest texts used
-            self.older, self.known = self.known, {}
+        if self.held > _CACHE:  # keep what the latest texts used
+            self.older, self.known, self.held = self.known, {}, 0
         chunks = self.chunks.findall((SPACE if self.dummy else "") + text.replace(" ", SPACE))
-        known = self.known
+        known, decimal = self.known, self.decimal
         for chunk in set(chunks).difference(known):
             if (of_chunk := self.older.get(chunk)) is None:
                 ids = tuple(self._encode_chunk(chunk))
-                of_chunk = ids, ",".join(map(str, ids))
+                of_chunk = ids, ",".join([decimal[i] for i in ids])
             known[chunk] = of_chunk
+            self.held += len(chunk)
         found = [known[c] for c in chunks]
         return list(chain.from_iterable(x[0] for x in found)), ",".join([x[1] for x in found])
 
     def _encode_chunk(self, chunk: str) -> list[int]:
         if not self.single or self.out_of_turn(chunk):
             return self._with_bytes(self._merge(chunk))
-        out: list[int] = []
-        at = 0
-        for end, (i, n) in self.matcher.iter_long(chunk):  # often the longest pieces fit at once
-            if end - n + 1 != at or out and not self._stay(out[-1], i):
-                break
-            out.append(i)
+        beside, path, at = self.beside, [], 0
+        for end, piece in self.matcher.iter_long(chunk):  # often the longest pieces fit at once
+            if end - piece[1] + 1 != at:  # an unknown character lies between
+                return self._around_unknown(chunk)
+            if path:
+                if (fits := beside.get(path[-1][0] << 32 | piece[0])) is None:
+                    fits = self._stay(path[-1][0], piece[0])
+                if not fits:
+                    return self._backtrack(chunk, path, at, self.shorter[piece[0]])
+            path.append(piece)
             at = end + 1
-        if at == len(chunk):
-            return out
-        starts: list[list[tuple[int, int]]] = [[] for _ in chunk]
-        for end, piece in self.matcher.iter(chunk):  # shorter pieces of a start come first
-            starts[end - piece[1] + 1].append(piece)
+        return [i for i, _ in path] if at == len(chunk) else self._around_unknown(chunk)
+
+    def _around_unknown(self, chunk: str) -> list[int]:
+        """Unknown characters stand alone; what lies between them is encoded by itself."""
         out: list[int] = []
-        at = 0
-        while at < len(chunk):
-            if not starts[at]:  # an unknown character stands alone
-                out += self._with_bytes([chunk[at]])
-                at += 1
-                continue
-            end = at
-            while end < len(chunk) and starts[end]:
-                end += 1
-            out += self._backtrack(starts, at, end)
-            at = end
+        for known, part in groupby(chunk, self.ids.__contains__):
+            out += self._encode_chunk("".join(part)) if known else chain.from_iterable(self._with_bytes([c]) for c in part)
         return out
 
-    def _backtrack(self, starts: list[list[tuple[int, int]]], first: int, end: int) -> list[int]:
-        failed = bytearray((end - first) // 8 + 1)
-        path: list[int] = []
-        places = [first]
-        choice = [len(starts[first]) - 1]
-        while places[-1] < end:
-            at, k = places[-1], choice[-1]
-            while k >= 0:
-                i, n = starts[at][k]
-                to = at + n - first
-                if at + n <= end and not failed[to >> 3] >> (to & 7) & 1 and (not path or self._stay(path[-1], i)):
-                    break
-                k -= 1
-            if k >= 0:
-                choice[-1] = k - 1
-                path.append(i)
-                places.append(at + n)
-                choice.append(len(starts[at + n]) - 1 if at + n < end else -1)
+    def _backtrack(self, chunk: str, path: list[Piece], at: int, piece: Piece | None) -> list[int]:
+        """Go on from ``path``, which ends at ``at``, where ``piece`` is the next to be tried.
+
+        After a piece that does not fit, the next shorter one at its place is tried. If there is
+        none, the place is marked as failed and the piece before it is shortened.
+        """
+        beside, shorter, end = self.beside, self.shorter, len(chunk)
+        failed = bytearray(end // 8 + 1)
+        while at < end:
+            while piece is not None:
+                to = at + piece[1]
+                if not failed[to >> 3] >> (to & 7) & 1:
+                    if not path:
+                        break
+                    if (fits := beside.get(path[-1][0] << 32 | piece[0])) is None:
+                        fits = self._stay(path[-1][0], piece[0])
+                    if fits:
+                        break
+                piece = shorter[piece[0]]
+            if piece is None:
+                failed[at >> 3] |= 1 << (at & 7)
+                last = path.pop()
+                at -= last[1]
+                piece = shorter[last[0]]
             else:
-                failed[(at - first) >> 3] |= 1 << ((at - first) & 7)
-                places.pop()
-                choice.pop()
-                path.pop()
-        return path
+                path.append(piece)
+                at = to
+                if at < end:
+                    last, piece = next(self.matcher.iter_long(chunk, at), (end, (0, 0)))
+                    if last - piece[1] + 1 != at:
+                        return self._around_unknown(chunk)
+        return [i for i, _ in path]
+
+    def _next_shorter(self, piece: str) -> Piece | None:
+        """The longest piece that a piece begins with, apart from itself."""
+        return next((self.matcher.get(piece[:n]) for n in range(len(piece) - 1, 0, -1) if piece[:n] in self.matcher), None)
 
     def _edge(self, piece: str, halves: dict[str, tuple[str, str]], side: int) -> list[tuple[str, float]]:
         """What stands at one end of a piece while it is merged, each with the score at which it grows."""
@@ -166,9 +181,9 @@ class PieceEncoder:
         left and right of the border would join before either grows, the leftmost first
         among equals.
         """
-        key = left, right
+        key = left << 32 | right
         if (known := self.beside.get(key)) is None:
-            if len(self.beside) > _CACHE:
+            if len(self.beside) > _PAIRS:
                 self.beside.clear()
             known, a, b, i, j = True, self.last[left], self.first[right], 0, 0
             while known:
@@ -239,35 +254,40 @@ def _encoder(model: bytes) -> PieceEncoder:
 
 
 def encode_texts(
-    documents: DataFrame, model_path: str, doc_id: str = "doc_id", text: str = "text", with_ids: bool = True
+    documents: DataFrame, model_path: str, doc_id: str = "doc_id", text: str = "text", with_ids: bool = True, with_decoded: bool = True
 ) -> DataFrame:
     """Token ids of every whole text, and the text they decode to.
 
-    Returns ``doc_id``, ``n_tokens``, ``ids`` and ``decoded`` (both left out unless
-    ``with_ids``), ``ids_sha256`` over the decimal ids joined by commas and
+    Returns ``doc_id``, ``n_tokens``, ``ids`` (if ``with_ids``), ``decoded`` (if
+    ``with_decoded``), ``ids_sha256`` over the decimal ids joined by commas and
     ``decoded_sha256``. Null and empty texts have no tokens; repeated rows give repeated
     results. ``model_path`` is read once, by the program that calls this.
     """
     with open(model_path, "rb") as f:
         model = f.read()
     docs = documents.select(F.col(doc_id).alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
+    kinds = {"n_tokens": "long", "ids": "array<int>", "decoded": "string", "ids_sha256": "string", "decoded_sha256": "string"}
+    names = [n for n in kinds if (n != "ids" or with_ids) and (n != "decoded" or with_decoded)]
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder = _encoder(model)
         for batch in batches:
-            rows = []
-            for t in batch["text"]:
-                ids, joined = encoder.encode(t)
-                decoded = encoder.decode(ids) if ids else ""
-                sums = _sha256(joined), _sha256(decoded)
-                rows.append((len(ids), *((ids, decoded) if with_ids else ()), *sums))
-            out = pd.DataFrame(rows, columns=names)
-            out.insert(0, "doc_id", batch["doc_id"])
-            yield out
-
-    names = ["n_tokens", *(("ids", "decoded") if with_ids else ()), "ids_sha256", "decoded_sha256"]
-    kinds = {"n_tokens": "long", "ids": "array<int>"}
-    return docs.mapInPandas(run, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, " + ", ".join(f"{n} {kinds.get(n, 'string')}" for n in names))
+            for part in slices(batch["text"], _ROWS):
+                rows = {n: [] for n in names}
+                for t in batch["text"][part]:
+                    ids, joined = encoder.encode(t)
+                    decoded = encoder.decode(ids) if ids else ""
+                    found = (len(ids), np.array(ids, np.int32) if with_ids else None, decoded, _sha256(joined), _sha256(decoded))
+                    for name, value in zip(kinds, found, strict=True):
+                        if name in rows:
+                            rows[name].append(value)
+                out = pd.DataFrame({"doc_id": batch["doc_id"][part]})
+                for name, values in rows.items():
+                    out[name] = pd.Series(values, out.index, dtype="int64" if name == "n_tokens" else object)
+                yield out
+
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+    return docs.mapInPandas(run, f"doc_id {id_type}, " + ", ".join(f"{n} {kinds[n]}" for n in names))
 
 
 def _sha256(text: str) -> str:
@@ -277,4 +297,4 @@ def _sha256(text: str) -> str:
 def token_digests(spark: SparkSession, base_dir: str, model_path: str | None = None) -> DataFrame:
     """Token counts and digests of every document under the 32k-piece vocabulary."""
     path = model_path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    return encode_texts(read_table(spark, base_dir, "documents"), path, with_ids=False)
+    return encode_texts(read_table(spark, base_dir, "documents"), path, with_ids=False, with_decoded=False)
