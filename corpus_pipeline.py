@@ -42,7 +42,7 @@ def mixing(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
 
 def tokens(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Token ids of every text, with digests of the ids and of the text they decode to."""
-    return encode_texts(docs, os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")).drop("decoded")
+    return encode_texts(docs, os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), with_decoded=False)
 
 
 STAGES = [
