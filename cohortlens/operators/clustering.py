@@ -1,7 +1,7 @@
 """Standardisation, k-means with an automatically chosen k, and silhouettes.
 
-k-means is MLlib's (k-means|| start, Lloyd iterations) on points collapsed to
-distinct coordinates with a weight, fitted on a persisted input. The Euclidean
+k-means runs on points collapsed to distinct coordinates with a weight, for all numbers of
+clusters or all groups at once (see ``kmeans``). The Euclidean
 silhouette is computed exactly by tiling: points are hashed into blocks, every
 pair of blocks meets in one ``cogroup`` task that builds the block's distance
 matrix with NumPy and reduces it at once to per-point sums of distances per
@@ -12,22 +12,20 @@ label sets (every k of a sweep) share the same distance computation.
 from __future__ import annotations
 
 import math
-from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 from pyspark import StorageLevel
-from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.numeric import clean_double
 from ..functions.random import uniform
 from ..session import shuffle_partitions
 from .common import attach, st
+from .kmeans import fit_groups, nearest
 
 FEATURES = ("average_grade", "attendance")
 Z_NAMES = ("z_grade", "z_attendance")
@@ -87,57 +85,65 @@ def standardize(
     return apply_scaling(rows, scaling_stats(rows, features), features, names)
 
 
-@dataclass
-class KMeansResult:
-    model: KMeansModel
-    relabel: list[int]  # new label of each MLlib cluster index
-    centers: list[tuple[float, ...]]  # centres in new label order
-
-    def label(self, prediction: Column) -> Column:
-        return F.element_at(F.array(*[F.lit(i) for i in self.relabel]), prediction + 1)
-
-
-def _collapsed(points: DataFrame, names: Sequence[str]) -> DataFrame:
+def _collapsed(points: DataFrame, names: Sequence[str] = Z_NAMES) -> DataFrame:
     return points.groupBy(*names).agg(F.count(F.lit(1)).cast("double").alias("_w"))
 
 
-def fit_kmeans(
-    collapsed: DataFrame, k: int, seed: int = 42, max_iter: int = 300, names: Sequence[str] = Z_NAMES
-) -> KMeansResult:
-    """Fit k-means on weighted distinct points; number clusters by centroid order."""
-    vec = VectorAssembler(inputCols=list(names), outputCol="_features").transform(collapsed)
-    km = KMeans(k=k, seed=seed, maxIter=max_iter, tol=1e-9, featuresCol="_features", weightCol="_w",
-                predictionCol="_pred")
-    model = km.fit(vec)
-    centers = [tuple(float(v) for v in c) for c in model.clusterCenters()]
-    order = sorted(range(len(centers)), key=lambda i: centers[i])
-    relabel = [0] * len(centers)
-    for new, old in enumerate(order):
-        relabel[old] = new
-    return KMeansResult(model, relabel, [centers[i] for i in order])
+def _fit_ks(collapsed: DataFrame, ks: Sequence[int], seed: int, max_iter: int) -> dict[int, list[list[float]]]:
+    """Centres for every number of clusters, all fitted by the same steps over the points."""
+    each = collapsed.withColumn("k", F.explode(F.array(*[F.lit(k) for k in ks]))).withColumn("group", F.col("k"))
+    return {r["group"]: r["centres"] for r in fit_groups(each, Z_NAMES, "_w", seed, max_iter).collect()}
 
 
-def assign_clusters(points: DataFrame, fit: KMeansResult, names: Sequence[str] = Z_NAMES, out: str = "cluster") -> DataFrame:
-    vec = VectorAssembler(inputCols=list(names), outputCol="_features").transform(points)
-    pred = fit.model.setPredictionCol("_pred").transform(vec)
-    return pred.withColumn(out, fit.label(F.col("_pred")).cast("int")).drop("_features", "_pred")
+def assign_clusters(points: DataFrame, centres: Sequence[Sequence[float]], names: Sequence[str] = Z_NAMES, out: str = "cluster") -> DataFrame:
+    """Number of the nearest centre of every point."""
+    fixed = F.array(*[F.array(*[F.lit(float(v)) for v in c]) for c in centres]) if centres else F.lit(None).cast("array<array<double>>")
+    return points.withColumn(out, nearest(fixed, names)["label"].cast("int"))
 
 
 def kmeans_assign(df: DataFrame, k: int = 2, seed: int = 42, max_iter: int = 300) -> DataFrame:
     """Each used student's cluster and the centroid (mean of its members)."""
     points = standardize(df)
-    collapsed = _collapsed(points, Z_NAMES).persist(StorageLevel.MEMORY_AND_DISK)
+    collapsed = _collapsed(points).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        fit = fit_kmeans(collapsed, k, seed, max_iter)
+        centres = _fit_ks(collapsed, [k], seed, max_iter).get(k, [])
     finally:
         collapsed.unpersist()
-    labelled = assign_clusters(points, fit)
+    labelled = assign_clusters(points, centres)
     cents = labelled.groupBy("cluster").agg(
         F.avg("z_grade").alias("centroid_grade"), F.avg("z_attendance").alias("centroid_attendance")
     )
-    return labelled.join(cents, "cluster").select(
-        "student_id", "z_grade", "z_attendance", "cluster", "centroid_grade", "centroid_attendance"
+    return attach(labelled, cents, ["cluster"]).select(
+        "student_id", "z_grade", "z_attendance", "cluster", st("centroid_grade").alias("centroid_grade"),
+        st("centroid_attendance").alias("centroid_attendance"),
+    )
+
+
+def kmeans_by_group(df: DataFrame, by: str = "school_id", k: int = 2, seed: int = 42, max_iter: int = 300) -> DataFrame:
+    """Clusters of each group of rows on its own, numbered by their centroids in original units.
+
+    Every group is standardised with its own means and population deviations, and
+    all groups are fitted together. ``by`` and ``student_id`` come with the cluster and the means of its members.
+    """
+    rows = feature_rows(df, keep=(by, "student_id"))
+    means = [F.avg(f).alias(f"{f}_mean") for f in FEATURES]
+    deviations = [F.when(F.stddev_pop(f) > 0, F.stddev_pop(f)).otherwise(1.0).alias(f"{f}_sd") for f in FEATURES]
+    scaled = attach(rows.withColumn("group", F.col(by)), rows.groupBy(F.col(by).alias("group")).agg(*means, *deviations), ["group"])
+    for f, z in zip(FEATURES, Z_NAMES):
+        scaled = scaled.withColumn(z, (F.col(f) - st(f"{f}_mean")) / st(f"{f}_sd"))
+    collapsed = scaled.groupBy("group", *Z_NAMES).agg(F.count(F.lit(1)).cast("double").alias("w"), F.lit(k).alias("k"))
+    collapsed = collapsed.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        centres = fit_groups(collapsed, Z_NAMES, "w", seed, max_iter)
+    finally:
+        collapsed.unpersist()
+    labelled = scaled.drop("_st").join(centres, "group").withColumn("label", nearest("centres", Z_NAMES)["label"])
+    members = labelled.groupBy("group", "label").agg(
+        F.avg("average_grade").alias("centroid_grade"), F.avg("attendance").alias("centroid_attendance")
     )
+    order = Window.partitionBy("group").orderBy("centroid_grade", "centroid_attendance", "label")
+    named = attach(labelled, members.withColumn("cluster", F.row_number().over(order) - 1), ["group", "label"])
+    return named.select(by, "student_id", *[st(c).alias(c) for c in ("cluster", "centroid_grade", "centroid_attendance")])
 
 
 def _slot_sums(label_sizes: list[int], block_cols: list[str]):
@@ -377,19 +383,16 @@ def choose_k(inertia: dict[int, float], silhouette: dict[int, float | None]) ->
 class KSweep:
     table: DataFrame  # k, inertia, silhouette, selected
     k: int
-    fits: dict[int, KMeansResult]
+    fits: dict[int, list[list[float]]]  # centres in order, by k
     points: DataFrame  # standardised points
 
 
-def _fit_sweep(collapsed: DataFrame, ks: Sequence[int], seed: int, max_iter: int) -> tuple[dict[int, KMeansResult], DataFrame]:
-    """A fit for every k, and the points with their cluster of each k in ``l<k>``."""
-    # The fits are independent: submit them together so the cluster runs them side by side.
-    with ThreadPoolExecutor(max_workers=len(ks) or 1) as pool:
-        futures = {k: pool.submit(fit_kmeans, collapsed, k, seed, max_iter) for k in ks}
-        fits = {k: f.result() for k, f in futures.items()}
+def _fit_sweep(collapsed: DataFrame, ks: Sequence[int], seed: int, max_iter: int) -> tuple[dict[int, list[list[float]]], DataFrame]:
+    """Centres for every k, and the points with their cluster of each k in ``l<k>``."""
+    fits = _fit_ks(collapsed, ks, seed, max_iter)
     labelled = collapsed
     for k in ks:
-        labelled = assign_clusters(labelled, fits[k], out=f"l{k}")
+        labelled = assign_clusters(labelled, fits.get(k, []), out=f"l{k}")
     return fits, labelled
 
 
@@ -413,7 +416,7 @@ def _inertia(labelled: DataFrame, ks: Sequence[int]) -> dict[int, float]:
 
 def inertia_sweep(df: DataFrame, ks: Sequence[int] = range(2, 9), seed: int = 42, max_iter: int = 300) -> DataFrame:
     """Inertia for every k, without the silhouettes of :func:`kmeans_sweep`."""
-    collapsed = _collapsed(standardize(df), Z_NAMES).persist(StorageLevel.MEMORY_AND_DISK)
+    collapsed = _collapsed(standardize(df)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         inertia = _inertia(_fit_sweep(collapsed, list(ks), seed, max_iter)[1], ks)
     finally:
@@ -426,7 +429,7 @@ def kmeans_sweep(df: DataFrame, ks: Sequence[int] = range(2, 9), seed: int = 42,
     """Fit k-means for every k, measure inertia and exact silhouette, choose k."""
     spark = df.sparkSession
     points = standardize(df)
-    collapsed = _collapsed(points, Z_NAMES).persist(StorageLevel.MEMORY_AND_DISK)
+    collapsed = _collapsed(points).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         fits, labelled = _fit_sweep(collapsed, list(ks), seed, max_iter)
         labelled = labelled.persist(StorageLevel.MEMORY_AND_DISK)

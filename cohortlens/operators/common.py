@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..session import stored
+
 
 def as_list(by: Sequence[str] | str | None) -> list[str]:
     if by is None:
@@ -21,15 +23,16 @@ def attach(df: DataFrame, stats: DataFrame, by: Sequence[str], name: str = "_st"
 
     Without grouping columns the statistics are one row, attached as a scalar
     subquery: Spark computes it once and inlines the value, with no join. With
-    grouping columns it is an equi-join on them; adaptive execution broadcasts
-    the statistics side when its measured size is small.
+    grouping columns it is an equi-join on them. The statistics are stored first, so that
+    Spark knows their size and broadcasts them when they are small, without shuffling ``df``
+    on keys of which a few may hold most rows.
     """
     by = as_list(by)
     value_cols = [c for c in stats.columns if c not in by]
     packed = stats.select(*by, F.struct(*value_cols).alias(name))
     if not by:
         return df.withColumn(name, packed.scalar())
-    return df.join(packed, on=by, how="inner")
+    return df.join(stored(packed, "group-statistics"), on=by, how="inner")
 
 
 def st(name: str, struct: str = "_st") -> Column:

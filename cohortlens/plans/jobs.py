@@ -426,6 +426,12 @@ def kmeans_assign(spark: SparkSession, base_dir: str) -> DataFrame:
     return K.kmeans_assign(_students(spark, base_dir), 2)
 
 
+def kmeans_assign_by_school(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Two clusters of each school's own students, to compare profiles across schools."""
+    possible = F.col("average_grade").between(0, 20) & F.col("attendance").between(0, 100)
+    return K.kmeans_by_group(_students(spark, base_dir).where(possible))
+
+
 def auto_kmeans(spark: SparkSession, base_dir: str) -> DataFrame:
     """Inertia and silhouette for k = 2..8 and the chosen k."""
     return K.kmeans_sweep(_students(spark, base_dir)).table
