@@ -4,6 +4,7 @@ scaling, L2 logistic regression, a depth-limited Gini tree and a decision grid."
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -20,6 +21,7 @@ from ..functions.numeric import clean_major
 from ..functions.random import uniform
 from .clustering import FEATURES, Z_NAMES, apply_scaling, feature_rows, scaling_stats
 from .common import attach, st
+from .evaluation import confusion_metrics
 
 POSITIVE = "scientific"
 #: Ranges of the split's hash that are counted to find the cut-off.
@@ -125,6 +127,101 @@ def fit_logistic(rows: DataFrame, features=Z_NAMES, label: str = "label", c: flo
     return LogisticFit(float(model.intercept), tuple(float(v) for v in model.coefficients), n)
 
 
+@dataclass
+class ScaledLogistic:
+    """A logistic model together with the scaling of its training rows."""
+
+    features: tuple[str, ...]
+    means: tuple[float, ...]
+    deviations: tuple[float, ...]
+    fit: LogisticFit
+
+    def margin(self) -> Column:
+        """``b + w . z`` of a row; a missing value counts as the training mean."""
+        out = F.lit(self.fit.intercept)
+        for f, mean, sd, w in zip(self.features, self.means, self.deviations, self.fit.coefficients):
+            out = out + F.lit(w) * _scaled(f, mean, sd)
+        return out
+
+
+def _scaled(feature: str, mean: float, sd: float) -> Column:
+    return F.coalesce((F.col(feature) - F.lit(mean)) / F.lit(sd), F.lit(0.0))
+
+
+def fit_scaled_logistic(train: DataFrame, features: Sequence[str], label: str = "label", c: float = 1.0) -> ScaledLogistic | None:
+    """Standardise with the training rows that have a value, then fit.
+
+    Features that no training row has are left out. Without rows of both classes there
+    is no model.
+    """
+    wanted = [F.struct(F.count(f), F.avg(f), F.stddev_pop(f)).alias(f"f{i}") for i, f in enumerate(features)]
+    classes, *stats = train.agg(F.count_distinct(label), *wanted).first()
+    if classes < 2:
+        return None
+    used = [(f, mean, sd if sd > 0 else 1.0) for f, (n, mean, sd) in zip(features, stats) if n > 0]
+    names = [f"z{i}" for i in range(len(used))]
+    scaled = train.select(label, *[_scaled(*u).alias(n) for u, n in zip(used, names)]).persist()
+    try:
+        fit = fit_logistic(scaled, names, label, c)
+    finally:
+        scaled.unpersist()
+    return ScaledLogistic(*(tuple(x) for x in zip(*used)), fit)
+
+
+def log_loss(margin: Column, label: Column) -> Column:
+    """``-ln`` of the probability that a margin gives to the true label (0 or 1)."""
+    wrong = F.when(label == 1, -margin).otherwise(margin)
+    return F.greatest(wrong, F.lit(0.0)) + F.log1p(F.exp(-F.abs(wrong)))
+
+
+def rolling_evaluation(rows: DataFrame, period: str, features: Sequence[str], label: str = "label") -> DataFrame:
+    """Test a model on each period (there must be few) after fitting it on all earlier ones.
+
+    Returns ``period``, ``n_train``, ``n_test``, the confusion counts and metrics of class 1
+    and the mean log loss. The first period and those with a single class before them are left out.
+    """
+    sizes = sorted(tuple(r) for r in rows.groupBy(period).count().collect())
+    margin, n_train = F.lit(None).cast("double"), F.lit(None).cast("bigint")
+    for i, (value, _) in enumerate(sizes[1:], 1):
+        if (model := fit_scaled_logistic(rows.where(F.col(period) < value), features, label)) is not None:
+            here = F.col(period) == value
+            margin = F.when(here, model.margin()).otherwise(margin)
+            n_train = F.when(here, F.lit(sum(n for _, n in sizes[:i]))).otherwise(n_train)
+    scored = rows.withColumn("n_train", n_train).where("n_train is not null").withColumn("_margin", margin)
+    scored = scored.withColumn("prediction", (F.col("_margin") > 0).cast("int")).withColumn("_loss", log_loss(F.col("_margin"), F.col(label)))
+    keys = [period, "n_train"]
+    losses = scored.groupBy(*keys).agg(F.count("*").alias("n_test"), F.avg("_loss").alias("log_loss"))
+    metrics = confusion_metrics(scored, keys, label)
+    return losses.join(metrics, keys).select(*keys, "n_test", *[c for c in metrics.columns if c not in keys], "log_loss")
+
+
+def with_subject_means(rows: DataFrame, marks: DataFrame, subjects: Sequence[str]) -> DataFrame:
+    """``rows`` with the student's mean mark of each subject as ``subject_0``, ``subject_1`` and so on."""
+    means = marks.groupBy("student_id").agg(*[F.avg(F.when(F.col("subject") == s, F.col("mark"))).alias(f"subject_{i}") for i, s in enumerate(subjects)])
+    return rows.join(means, "student_id", "left")
+
+
+def compare_feature_sets(rows: DataFrame, sets: dict[str, Sequence[str]], is_test: Column, label: str = "label") -> DataFrame:
+    """Accuracy and log loss on the test rows of a model for each named set of features."""
+    split = rows.withColumn("_test", is_test).persist()
+    try:
+        out = []
+        n_train, n_test = split.agg(F.count_if(~F.col("_test")), F.count_if("_test")).first()
+        for name, features in sets.items():
+            if (model := fit_scaled_logistic(split.where(~F.col("_test")), features, label)) is None:
+                continue
+            scored = split.where("_test").select(model.margin().alias("m"), F.col(label).alias("label"))
+            row = scored.agg(
+                F.avg(((F.col("m") > 0).cast("int") == F.col("label")).cast("double")), F.avg(log_loss(F.col("m"), F.col("label")))
+            ).first()
+            out.append((name, len(model.features), n_train, n_test, *row))
+    finally:
+        split.unpersist()
+    return rows.sparkSession.createDataFrame(
+        out, "feature_set string, n_features int, n_train bigint, n_test bigint, accuracy double, log_loss double"
+    )
+
+
 @dataclass
 class Leaf:
     leaf_id: int

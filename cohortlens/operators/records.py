@@ -11,9 +11,10 @@ group of copies holding a third of all rows therefore never lands in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.distributions import t_two_sided_p
 from ..functions.numeric import clean_double, clean_major, is_value, normalized_text, strip_blanks
 from .univariate import descriptive_stats, iqr_fences, used_values
 
@@ -22,8 +23,9 @@ ATTENDANCE_MAX = 100.0
 STATUSES = ("present", "late", "absent", "excused")
 
 
-def students_validation(students: DataFrame) -> DataFrame:
-    """Every students row with its cleaned major, a validity flag and the failed rules."""
+def students_validation(students: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Every students row with its cleaned major, a validity flag and the failed rules,
+    behind which come the columns to ``keep``."""
     g, a = F.col("average_grade"), F.col("attendance")
     major = clean_major("major")
     reasons = F.array(
@@ -42,6 +44,7 @@ def students_validation(students: DataFrame) -> DataFrame:
         major.alias("major_clean"),
         (F.size(failed) == 0).alias("valid"),
         F.when(F.size(failed) > 0, F.array_join(failed, "; ")).alias("reason"),
+        *keep,
     )
 
 
@@ -173,6 +176,82 @@ def merge_student_changes(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
     return out.select(*STUDENT_COLUMNS)
 
 
+def student_history(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
+    """Every version of each student with the time it held, from the snapshot and all changes.
+
+    The snapshot's row holds until the first change (``valid_from`` is null). Re-sent
+    changes count once, and of a student's changes at the same time only the one with the
+    largest id. A delete ends the version before it and adds none. ``version`` counts from 1.
+    """
+    at_once = changes.groupBy("student_id", "changed_at").agg(
+        F.max_by(F.struct(normalized_text("op").alias("op"), *IMAGE_COLUMNS), "change_id").alias("c")
+    )
+    counted = at_once.select("student_id", F.col("changed_at").alias("valid_from"), "c.*")
+    first = snapshot.select("student_id", F.lit(None).cast("timestamp").alias("valid_from"), F.lit("snapshot").alias("op"), *IMAGE_COLUMNS)
+    in_time = Window.partitionBy("student_id").orderBy(F.col("valid_from").asc_nulls_first())
+    ends = first.unionByName(counted).withColumn("valid_to", F.lead("valid_from").over(in_time))
+    kept = ends.where(F.col("op") != "delete").withColumn("version", F.row_number().over(in_time))
+    return kept.select("student_id", "version", "valid_from", "valid_to", *IMAGE_COLUMNS)
+
+
+TERM_PAIRS = (("T1", "T2"), ("T1", "T3"), ("T2", "T3"))
+
+
+def mark_drift(grades: DataFrame) -> DataFrame:
+    """Change of the mean mark between terms per school and subject, with Welch's test.
+
+    Marks are reduced to count, mean and variance of each school, subject and term; the
+    pairs of terms are formed from these. The test is null where a term has a single mark or neither term's marks vary.
+    """
+    m = F.col("mark")
+    columns = ["record_id", "school_id", normalized_text("subject").alias("subject"), "term", "mark"]
+    used = grades.where(is_value(m) & m.between(MARK_MIN, MARK_MAX)).select(*columns).distinct()
+    terms = sorted({t for pair in TERM_PAIRS for t in pair})
+    per_term = used.groupBy("school_id", "subject", "term").agg(
+        F.count("mark").alias("n"), F.avg("mark").alias("mean"), F.var_samp("mark").alias("variance")
+    )
+    moments = per_term.groupBy("school_id", "subject").agg(
+        *[F.max(F.when(F.col("term") == t, F.struct("n", "mean", "variance"))).alias(t) for t in terms]
+    )
+    pairs = F.array(*[F.struct(F.lit(a).alias("term_from"), F.lit(b).alias("term_to"), F.col(a).alias("a"), F.col(b).alias("b")) for a, b in TERM_PAIRS])
+    both = moments.select("school_id", "subject", F.inline(pairs)).where(F.col("a").isNotNull() & F.col("b").isNotNull())
+    change = F.col("b.mean") - F.col("a.mean")
+    va, vb = F.col("a.variance") / F.col("a.n"), F.col("b.variance") / F.col("b.n")
+    tested = both.withColumn("change", change).withColumn("t_statistic", F.when(va + vb > 0, change / F.sqrt(va + vb)))
+    df = (va + vb) ** 2 / (va**2 / (F.col("a.n") - 1) + vb**2 / (F.col("b.n") - 1))
+    tested = tested.withColumn("df", F.when(va + vb > 0, df))
+    return tested.select(
+        "school_id", "subject", "term_from", "term_to", F.col("a.n").alias("n_from"), F.col("b.n").alias("n_to"),
+        F.col("a.mean").alias("mean_from"), F.col("b.mean").alias("mean_to"), "change", "t_statistic", "df",
+        t_two_sided_p(F.col("t_statistic"), F.col("df")).alias("p_value"),
+    )
+
+
+def student_months(grades: DataFrame, events: DataFrame) -> DataFrame:
+    """Attendance and average mark of every student and calendar month that has both.
+
+    Roll calls and marks are reduced as for the whole year, with the month of the session
+    or the exam as part of the key.
+    """
+    def month(c: str) -> Column:
+        return F.date_format(c, "yyyy-MM").alias("month")
+
+    calls = final_roll_calls(events).withColumn("student_id", F.struct("student_id", month("session_start")))
+    marks = grades.withColumn("student_id", F.struct("student_id", month("exam_date")))
+    rates = rates_from_roll_calls(calls).where(F.col("attendance").isNotNull()).select("student_id", "attendance")
+    averages = student_marks_average(marks).where((F.col("term") == "ALL") & F.col("avg_mark").isNotNull())
+    both = rates.join(averages.select("student_id", "avg_mark"), "student_id")
+    return both.select("student_id.*", "attendance", "avg_mark")
+
+
+def with_rebuilt_values(students: DataFrame, marks_avg: DataFrame, rates: DataFrame) -> DataFrame:
+    """``students`` with the year's average mark and attendance rate where these exist."""
+    year = marks_avg.where((F.col("term") == "ALL") & F.col("avg_mark").isNotNull()).select("student_id", F.col("avg_mark").alias("_avg"))
+    rate = rates.select("student_id", F.col("attendance").alias("_rate"))
+    new = {"average_grade": F.coalesce("_avg", "average_grade"), "attendance": F.coalesce("_rate", "attendance")}
+    return students.join(year, "student_id", "left").join(rate, "student_id", "left").withColumns(new).drop("_avg", "_rate")
+
+
 def student_profile(students: DataFrame, marks_avg: DataFrame, rates: DataFrame) -> DataFrame:
     """Analysis table: rebuilt year average and attendance rate where they exist,
     else the snapshot values (NaN as null); major cleaned or null."""

@@ -265,3 +265,37 @@ def top_surprises(
         top = scored.orderBy(*order).limit(k)
         ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
     return ranked.withColumn("rank", F.col("rank").cast("int"))
+
+
+def within_fit(df: DataFrame, unit: str, x: str, y: str) -> DataFrame:
+    """Slope of ``y`` on ``x`` within the units of a panel, beside that over all rows.
+
+    Each value is taken as its difference from the unit's mean, so what sets units apart
+    plays no part; a degree of freedom goes to each of these means. Units with
+    fewer than two rows are left out. Returns one row: ``n_units``, ``n``, ``slope``,
+    ``std_error``, ``p_value`` and ``pooled_slope``, null where they are not defined.
+    """
+    def products(a: str, b: str) -> Column:
+        return F.count("*") * F.covar_pop(a, b)
+
+    per_unit = df.groupBy(unit).agg(
+        F.count("*").alias("n"), F.avg(x).alias("mx"), F.avg(y).alias("my"),
+        products(x, x).alias("xx"), products(x, y).alias("xy"), products(y, y).alias("yy"),
+    ).where("n > 1")
+    grand = per_unit.agg(F.sum(F.col("n") * F.col("mx")) / F.sum("n"), F.sum(F.col("n") * F.col("my")) / F.sum("n")).toDF("gx", "gy")
+    about = attach(per_unit, grand, (), "_g")
+    dx, dy = F.col("mx") - st("gx", "_g"), F.col("my") - st("gy", "_g")
+    sums = about.agg(
+        F.count("*").alias("n_units"), F.coalesce(F.sum("n"), F.lit(0)).alias("n"), *[F.sum(c).alias(c) for c in ("xx", "xy", "yy")],
+        F.sum(F.col("n") * dx * dx).alias("between_xx"), F.sum(F.col("n") * dx * dy).alias("between_xy"),
+    )
+    freedom = F.col("n") - F.col("n_units") - 1
+    fit = sums.withColumn("slope", F.when(F.col("xx") > 0, F.col("xy") / F.col("xx"))).withColumn("df", F.when(freedom >= 1, freedom))
+    rest = F.greatest(F.col("yy") - F.col("slope") * F.col("xy"), F.lit(0.0))
+    fit = fit.withColumn("std_error", F.when(F.col("slope").isNotNull(), F.sqrt(rest / F.col("df") / F.col("xx"))))
+    t = F.when(F.col("std_error") > 0, F.col("slope") / F.col("std_error")).when(F.col("slope") != 0, F.lit(float("inf")))
+    all_xx, all_xy = F.col("xx") + F.col("between_xx"), F.col("xy") + F.col("between_xy")
+    return fit.select(
+        "n_units", "n", "slope", "std_error", F.when(F.col("std_error").isNotNull(), t_two_sided_p(t, F.col("df"))).alias("p_value"),
+        F.when(all_xx > 0, all_xy / all_xx).alias("pooled_slope"),
+    )

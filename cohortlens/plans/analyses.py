@@ -17,6 +17,7 @@ from ..operators import classification as CL
 from ..operators import clustering as K
 from ..operators import correlation as C
 from ..operators import evaluation as E
+from ..operators import records as REC
 from ..operators import regression as R
 from ..operators import univariate as U
 from ..sources.results import (
@@ -251,3 +252,33 @@ def classification_report(students: DataFrame, out_dir: str, test_size: float =
     grid.write.mode("overwrite").parquet(f"{out_dir}/decision_surface")
     scaled.unpersist()
     return ClassificationResult(summary, preds, grid)
+
+
+def current_students_report(students: DataFrame, out_dir: str) -> DataFrame:
+    """One row with the main figures of all four analyses of the valid students.
+
+    Writes the valid students (``analysis``), the others with a reason (``quarantine``) and the
+    result documents of the four analyses under ``out_dir``. The clustering takes its outliers
+    from the stored univariate result.
+    """
+    spark = students.sparkSession
+    checked = REC.students_validation(students).persist()
+    checked.where("valid").drop("valid", "reason").withColumnRenamed("major_clean", "major").write.parquet(f"{out_dir}/analysis")
+    checked.where("not valid").write.parquet(f"{out_dir}/quarantine")
+    n_current = checked.count()
+    checked.unpersist()
+    valid = spark.read.parquet(f"{out_dir}/analysis")
+    grade = univariate_report(valid, f"{out_dir}/univariate").first()
+    trend = bivariate_report(valid, f"{out_dir}/bivariate").first()
+    groups = clustering_report(valid, f"{out_dir}/clustering", stored_outlier_ids(spark, f"{out_dir}/univariate/results_univariate"))
+    major = classification_report(valid, f"{out_dir}/classification").summary.where("selected").first()
+    row = (
+        n_current, grade["n"], grade["mean"], grade["std_dev"], grade["n_iqr_outliers"], grade["n_z_outliers"],
+        trend["pearson_r"], trend["spearman_rho"], trend["slope"], trend["intercept"], trend["r_squared"],
+        groups.sweep.k, major["model"], major["accuracy"],
+    )
+    return spark.createDataFrame([row], (
+        "n_current bigint, n_valid bigint, mean_grade double, std_dev double, n_iqr_outliers bigint, n_z_outliers bigint, "
+        "pearson_r double, spearman_rho double, slope double, intercept double, r_squared double, k_selected int, "
+        "selected_model string, accuracy double"
+    ))

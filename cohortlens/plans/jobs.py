@@ -24,7 +24,7 @@ from ..operators import records as REC
 from ..operators import regression as R
 from ..operators import synthetic as SYN
 from ..operators import univariate as U
-from ..session import new_run_dir
+from ..session import new_run_dir, stored
 from ..sources import csv_files
 from ..sources.results import (
     ZSCORE_DETECTION_SCHEMA,
@@ -32,7 +32,7 @@ from ..sources.results import (
     read_result_document,
     write_result_document,
 )
-from ..sources.roster import infer_roster_types, parse_roster
+from ..sources.roster import column_types, infer_roster_types, parse_roster, split_fields
 from ..sources.tables import read_table
 from . import analyses as A
 from .common import materialize, one_row
@@ -218,6 +218,24 @@ def student_updates_merge(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.schema(current.schema).parquet(out)
 
 
+def student_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All versions of each student with the time they held, written as a table."""
+    history = REC.student_history(_students(spark, base_dir), read_table(spark, base_dir, "student_updates"))
+    return stored(history, "student_history")
+
+
+def mark_drift_by_term(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Change of the mean mark between terms per school and subject, with a test."""
+    return REC.mark_drift(read_table(spark, base_dir, "grade_records"))
+
+
+def attendance_effect_within_student(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whether a student's marks rise in months of better attendance."""
+    months = REC.student_months(read_table(spark, base_dir, "grade_records"), read_table(spark, base_dir, "attendance_events"))
+    fit = R.within_fit(months, "student_id", "attendance", "avg_mark")
+    return fit.withColumnsRenamed({"n_units": "n_students", "n": "n_months"})
+
+
 def student_profile_build(spark: SparkSession, base_dir: str) -> DataFrame:
     """Analysis table from the snapshot, rebuilt averages and attendance rates."""
     students = _students(spark, base_dir)
@@ -464,6 +482,15 @@ def cluster_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
     return K.cluster_profiles(A.clustered_students(s, sweep))
 
 
+def cluster_members(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every student's cluster and its profile name, written next to the clustering result."""
+    out = new_run_dir(spark, "clustering")
+    result = A.clustering_report(_students(spark, base_dir), out)
+    members = result.assigned.join(F.broadcast(result.profiles.select("cluster", "name")), "cluster")
+    members.select("student_id", "cluster", "name").write.parquet(f"{out}/members")
+    return spark.read.parquet(f"{out}/members")
+
+
 def outlier_cluster_overlap(spark: SparkSession, base_dir: str) -> DataFrame:
     """z-score outliers per chosen cluster."""
     s = _students(spark, base_dir)
@@ -515,6 +542,42 @@ def logistic_regression(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def _valid_students(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Students that pass all rules, with label 1 for the scientific major."""
+    checked = REC.students_validation(_students(spark, base_dir), ("cohort_year",)).where("valid")
+    return checked.withColumn("label", (F.col("major_clean") == CL.POSITIVE).cast("int"))
+
+
+def major_model_by_cohort(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The major model fitted on all earlier cohorts and tested on each new one."""
+    return CL.rolling_evaluation(_valid_students(spark, base_dir), "cohort_year", K.FEATURES)
+
+
+def major_model_with_subjects(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whether marks in each subject predict the major better than grade and attendance alone."""
+    marks, rows = _used_marks(spark, base_dir), _valid_students(spark, base_dir)
+    subjects = sorted(r[0] for r in marks.select("subject").distinct().collect())
+    rows = CL.with_subject_means(rows, marks, subjects)
+    latest = F.col("cohort_year") == rows.agg(F.max("cohort_year")).scalar()
+    sets = {"base": K.FEATURES, "subjects": (*K.FEATURES, *[f"subject_{i}" for i in range(len(subjects))])}
+    return CL.compare_feature_sets(rows, sets, latest)
+
+
+def major_suggestions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A suggested major for every student with usable values, and whether the recorded one differs."""
+    students = _students(spark, base_dir)
+    usable = is_value("average_grade") & F.col("average_grade").between(0, 20) & is_value("attendance") & F.col("attendance").between(0, 100)
+    rows = students.where(usable).select("student_id", *K.FEATURES, clean_major("major").alias("recorded_major"))
+    known = rows.where("recorded_major is not null").withColumn("label", (F.col("recorded_major") == CL.POSITIVE).cast("int"))
+    model = CL.fit_scaled_logistic(known, K.FEATURES)
+    if model is None:
+        raise ValueError("students of both majors are needed to suggest one")
+    scored = rows.withColumn("probability", 1.0 / (1.0 + F.exp(-model.margin())))
+    scored = scored.withColumn("suggested_major", F.when(F.col("probability") > 0.5, "scientific").otherwise("literary"))
+    differs = F.coalesce(F.col("recorded_major") != F.col("suggested_major"), F.lit(False))
+    return scored.select("student_id", "recorded_major", "probability", "suggested_major", differs.alias("review"))
+
+
 def decision_surface(spark: SparkSession, base_dir: str) -> DataFrame:
     """Logistic predictions on a 300 x 300 grid of standardised features."""
     z, stats = _logistic_inputs(spark, base_dir)
@@ -574,6 +637,28 @@ def roster_csv_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
     return parse_roster(read_table(spark, base_dir, "roster_csv")).rejected
 
 
+def roster_column_types(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The type that each column of each roster file would be loaded with.
+
+    The lines are written as CSV files, which one reader then takes in together. Values are counted by
+    position before the columns' names come in from the headers.
+    """
+    out = new_run_dir(spark, "roster_files")
+    files = stored(csv_files.write_line_files(read_table(spark, base_dir, "roster_csv"), out), "roster_headers")
+    headers = files.select("file_name", "folder", F.posexplode(split_fields(F.col("header"))).alias("column", "column_name"))
+    n = headers.agg(F.coalesce(F.max("column") + 1, F.lit(0))).first()[0]
+    if n == 0:
+        return spark.createDataFrame([], "file_name string, column_name string, inferred_type string, n_rows bigint, n_missing bigint")
+    rows = csv_files.read_line_files(spark, out, n)
+    values = rows.select("folder", F.posexplode(F.array(*[f"c{i}" for i in range(n)])).alias("column", "value"))
+    types = headers.join(column_types(values, ("folder", "column")), ["folder", "column"], "left")
+    none = F.lit(0).cast("bigint")
+    return types.select(
+        "file_name", "column_name", F.coalesce("inferred_type", F.lit("empty")).alias("inferred_type"),
+        F.coalesce("n_rows", none).alias("n_rows"), F.coalesce("n_missing", none).alias("n_missing"),
+    )
+
+
 def csv_scan_inferred(spark: SparkSession, base_dir: str) -> DataFrame:
     """Roster data lines with column types inferred from their text."""
     return infer_roster_types(read_table(spark, base_dir, "roster_csv"))
@@ -595,6 +680,17 @@ def result_outlier_ids(spark: SparkSession, base_dir: str) -> DataFrame:
     return scan.ids
 
 
+def current_year_analysis(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All four analyses of today's students, from changes, marks and roll calls.
+
+    The analysis table and the rejected students are written once; every figure describes the students of the former.
+    """
+    current = REC.merge_student_changes(_students(spark, base_dir), read_table(spark, base_dir, "student_updates"))
+    averages = REC.student_marks_average(read_table(spark, base_dir, "grade_records"))
+    rates = REC.attendance_rates(read_table(spark, base_dir, "attendance_events"))
+    return A.current_students_report(REC.with_rebuilt_values(current, averages, rates), new_run_dir(spark, "current_year"))
+
+
 def results_json_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
     """z-score outliers stored as a nested JSON document and read back."""
     s = _students(spark, base_dir)

@@ -21,8 +21,9 @@ ZSCORE_DETECTION_SCHEMA = (
 )
 #: A slice of a list holds up to 2 to the power of this many records.
 SLICE_BITS = 13
-#: What a scan for outlier ids reads of a document, and the text of one that is no JSON.
-LISTED_STUDENTS = "zscore_detection struct<students: array<struct<student_id: string>>>, _unread string"
+#: What a scan for outlier ids reads of a document; each student as text, so that an odd one spoils no other.
+LISTED_STUDENTS = "zscore_detection struct<students: array<string>>"
+_STRICT = {"allowSingleQuotes": "false"}
 
 
 def write_result_document(doc: DataFrame, path: str) -> str:
@@ -69,24 +70,22 @@ class OutlierIdScan:
 def outlier_ids_from_bodies(bodies: DataFrame, body_col: str = "body") -> OutlierIdScan:
     """Distinct z-score outlier ids listed in result documents.
 
-    A body is readable when it parses as JSON; null or truncated bodies are
+    A body is readable when it is one whole JSON value; null, truncated and other bodies are
     counted as unreadable and skipped. Documents without the list, or with an
-    empty list, contribute nothing. Ids are taken as written.
+    empty list, contribute nothing, and neither do elements without an id. Ids are taken as written.
     """
-    document = F.from_json(F.col(body_col), LISTED_STUDENTS, {"columnNameOfCorruptRecord": "_unread"})
-    parsed = bodies.select(document.alias("_v")).select(
-        F.when(F.col("_v._unread").isNull(), F.col("_v")).alias("_v")
-    )
-    students = F.col("_v.zscore_detection.students")
-    docs = parsed.where(F.col("_v").isNotNull()).select(
-        F.array_distinct(F.filter(F.transform(students, lambda s: s["student_id"]), lambda s: s.isNotNull())).alias("_ids")
-    )
+    # The reader ignores what follows a value. In a list before a 1, only a single whole value gives two elements.
+    elements = F.from_json(F.concat(F.lit("["), F.col(body_col), F.lit(", 1]")), "array<string>", _STRICT)
+    parsed = bodies.select(F.coalesce(F.size(elements) == 2, F.lit(False)).alias("_readable"), F.col(body_col).alias("_body"))
+    students = F.from_json("_body", LISTED_STUDENTS, _STRICT)["zscore_detection"]["students"]
+    student_ids = F.transform(students, lambda s: F.get_json_object(s, "$.student_id"))
+    docs = parsed.where("_readable").select(F.array_distinct(F.filter(student_ids, lambda i: i.isNotNull())).alias("_ids"))
     ids = docs.select(F.explode("_ids").alias("student_id")).groupBy("student_id").agg(
         F.count(F.lit(1)).cast("bigint").alias("n_documents")
     )
     health = parsed.agg(
         F.count(F.lit(1)).cast("bigint").alias("n_documents"),
-        F.count_if(F.col("_v").isNotNull()).cast("bigint").alias("n_readable"),
-        F.count_if(F.col("_v").isNull()).cast("bigint").alias("n_unreadable"),
+        F.count_if("_readable").cast("bigint").alias("n_readable"),
+        F.count_if(~F.col("_readable")).cast("bigint").alias("n_unreadable"),
     )
     return OutlierIdScan(ids, health)

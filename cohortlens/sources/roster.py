@@ -30,7 +30,7 @@ def _strip_cr(c: Column) -> Column:
 def split_fields(text: Column) -> Column:
     """CSV fields of one line; a field enclosed in double quotes loses them."""
     parts = F.split(text, SPLIT_PATTERN, -1)
-    return F.transform(parts, lambda f: F.regexp_replace(f, r'^"(.*)"$', "$1"))
+    return F.transform(parts, lambda f: F.regexp_replace(f, r'(?s)^"(.*)"\z', "$1"))
 
 
 @dataclass
@@ -120,3 +120,19 @@ def infer_roster_types(lines: DataFrame) -> DataFrame:
         typed = v if t == "string" else F.when(F.length(v) > 0, v.cast(t))
         cols.append(typed.alias(c))
     return f.select("file_name", F.col("line_no").cast("int"), *cols)
+
+
+def column_types(fields: DataFrame, keys: tuple[str, ...] = ("file_name", "column_name")) -> DataFrame:
+    """What the text in each file's columns can be loaded as.
+
+    ``fields`` has the ``keys`` and a ``value`` for each line. ``inferred_type`` is ``number`` when
+    all non-empty values are decimal numbers with a dot, ``empty`` when there are none, else
+    ``text``. Values are only counted, so a file of any length costs one row per task.
+    """
+    present = F.length("value") > 0
+    counted = fields.groupBy(*keys).agg(
+        F.count("*").alias("n_rows"), F.count_if(~F.coalesce(present, F.lit(False))).alias("n_missing"),
+        F.count_if(present & ~F.col("value").rlike(DECIMAL_PATTERN)).alias("_text"),
+    )
+    kind = F.when(F.col("n_rows") == F.col("n_missing"), "empty").when(F.col("_text") == 0, "number").otherwise("text")
+    return counted.select(*keys, kind.alias("inferred_type"), "n_rows", "n_missing")
