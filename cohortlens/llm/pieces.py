@@ -23,7 +23,7 @@ from cohortlens.sources.tables import read_table
 
 Piece = tuple[int, int]  # id and length
 SPACE = "▁"  # stands for a blank in pieces
-_CACHE = 2_000_000  # characters of chunks that a worker remembers, and as many older ones
+_CACHE = 3_000_000  # characters of chunks that a worker remembers, and as many older ones
 _PAIRS = 400_000  # neighbours that a worker remembers
 _ROWS = 2_000_000  # characters of text whose results are returned together
 
@@ -86,8 +86,8 @@ class PieceEncoder:
         }
         self.out_of_turn = re.compile("|".join(map(re.escape, sorted(direct, key=len))) or r"(?!)").search
         self.beside: dict[int, bool] = {}
-        self.known: dict[str, tuple[tuple[int, ...], str]] = {}
-        self.older: dict[str, tuple[tuple[int, ...], str]] = {}
+        self.known: dict[str, tuple[int, ...]] = {}
+        self.older: dict[str, tuple[int, ...]] = {}
         self.held = 0  # characters in ``known``
 
     def encode(self, text: str) -> tuple[list[int], str]:
@@ -100,12 +100,11 @@ class PieceEncoder:
         known, decimal = self.known, self.decimal
         for chunk in set(chunks).difference(known):
             if (of_chunk := self.older.get(chunk)) is None:
-                ids = tuple(self._encode_chunk(chunk))
-                of_chunk = ids, ",".join([decimal[i] for i in ids])
+                of_chunk = tuple(self._encode_chunk(chunk))
             known[chunk] = of_chunk
             self.held += len(chunk)
-        found = [known[c] for c in chunks]
-        return list(chain.from_iterable(x[0] for x in found)), ",".join([x[1] for x in found])
+        ids = list(chain.from_iterable([known[c] for c in chunks]))
+        return ids, ",".join([decimal[i] for i in ids])
 
     def _encode_chunk(self, chunk: str) -> list[int]:
         if not self.single or self.out_of_turn(chunk):
