@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import gzip
 import io
+import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,12 +23,19 @@ _FIELDS = {
 _BATCH_BYTES = 16_000_000
 
 
+@lru_cache
+def _header_pattern(names: tuple[bytes, ...]) -> re.Pattern[bytes]:
+    """A line break and a header line: a URL, then the other fields, the date and length in digits."""
+    rest = [rb"\d{14}" if n == b"Archive-date" else rb"[^ \n]+" for n in names[1:-1]]
+    return re.compile(rb"\n[A-Za-z][A-Za-z0-9+.-]*:[^\n]* " + b" ".join([*rest, rb"\d+"]) + rb"(?=\r?\n)")
+
+
 def parse_arc(content: bytes) -> Iterator[dict]:
     """Records of one ARC file, each as long as its header line declares.
 
     The version block at the start names the version and the header fields. Fields are
-    taken from the right, as only the URL may hold blanks. A damaged header ends the file,
-    since nothing tells where the next record starts.
+    taken from the right, as only the URL may hold blanks. Behind a damaged header or a wrong
+    length, reading goes on at the next line that looks like a record's header.
     """
     names, at = _FIELDS[b"1"].split(), 0
     while at < len(content):
@@ -37,15 +46,20 @@ def parse_arc(content: bytes) -> Iterator[dict]:
             continue
         version = at == 0 and line.startswith(b"filedesc:")
         fields = line.rsplit(b" ", (len(_FIELDS[b"1"].split()) if version else len(names)) - 1)
-        if end < 0 or not fields[-1].isdigit():
+        if end < 0:
             return
+        if not fields[-1].isdigit() or not version and len(fields) != len(names):
+            if (found := _header_pattern(tuple(names)).search(content, end)) is None:
+                return
+            at = found.start() + 1
+            continue
         start = end + 1
         stop = start + int(fields[-1])
         if version:
             head = content[start:stop].split(b"\n")
             listed = head[1].split() if len(head) > 1 else []
             names = listed if listed[:1] == [b"URL"] else _FIELDS.get(head[0][:1], _FIELDS[b"1"]).split()
-        elif len(fields) == len(names):
+        else:
             yield {k.decode("latin-1").lower(): v.decode("utf-8", "replace") for k, v in zip(names, fields, strict=True)} | {
                 "offset_read": at, "block": content[start:stop]
             }

@@ -63,3 +63,15 @@ def test_archives_are_converted_and_read_back(spark):
     assert sorted(bytes(r["payload"]) for r in read if r["record_type"] == "resource") == [b"\xff\x00raw"] * 2
     sizes = archives.stored_payloads(spark, path).groupBy("payload_bytes").count()
     assert dict(sizes.collect()) == {len(big): 4, 4: 4, 5: 2, 0: 2}
+
+
+def test_records_behind_a_damaged_header_are_read():
+    # a made-up archive whose second header lost its length and whose fourth declares a wrong one
+    def record(name: str, length: str, body: str) -> str:
+        return f"http://{name}.example/a b 192.0.2.1 20200101000000 text/plain {length}\n{body}\n"
+
+    about = "1 0 Example\nURL IP-address Archive-date Content-type Archive-length\n"
+    head = f"filedesc://x.arc 0.0.0.0 20200101000000 text/plain {len(about)}\n{about}"
+    text = head + record("a", "4", "body") + record("b", "", "lost\ntext") + record("c", "4", "more") + record("d", "1", "wrong") + record("e", "3", "end")
+    found = [(r["url"], r["block"]) for r in archives.parse_arc(text.encode())]
+    assert found == [("http://a.example/a b", b"body"), ("http://c.example/a b", b"more"), ("http://d.example/a b", b"w"), ("http://e.example/a b", b"end")]
