@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cohortlens.llm.common import WORD, word_count
+from cohortlens.llm.common import word_count
 from cohortlens.sources.tables import read_table
 
 _DRAWS = "array<struct<shard:int,at:long,words:long>>"
@@ -84,9 +84,9 @@ def _placed(documents: DataFrame, mix: Mix) -> DataFrame:
     placed = ranged.withColumn("within", F.coalesce(F.sum("size").over(within), F.lit(0))).join(starts, ["key", "range"])
     # where the document starts in each pass over its source
     at = "transform(sequence(0L, wanted div source_size), i -> i * source_size + start + within)"
-    taken = f"if(size > {block_words}, least(size, wanted - a), size)"
-    draw = f"named_struct('shard', size(filter(ends, e -> e <= a div {block_words})), 'at', a, 'words', {taken})"
-    draws = F.expr(f"if(size = 0, cast(array() as {_DRAWS}), transform(filter({at}, a -> a < wanted), a -> {draw}))")
+    draw = f"named_struct('shard', size(filter(ends, e -> e <= a div {block_words})), 'at', a, 'words', size)"
+    # the last document is taken if the source then ends nearer to its target
+    draws = F.expr(f"if(size = 0, cast(array() as {_DRAWS}), transform(filter({at}, a -> 2 * a + size <= 2 * wanted), a -> {draw}))")
     drawn = placed.join(F.broadcast(sources), "key").withColumn("draws", draws)
     total = F.aggregate("draws", F.lit(0).cast("long"), lambda n, d: n + d["words"])
     return drawn.select("row", "key", "doc_id", "size", "source_size", "target", total.alias("taken"), "draws")
@@ -101,9 +101,9 @@ def mix_sources(documents: DataFrame, mix: Mix = Mix()) -> DataFrame:
     number of words.
 
     A source's documents, in a pseudo-random order, form one stream of words, which is
-    passed over until the target is reached. Documents that start before that point are
-    taken whole. Only one longer than a block ends there, so that each source is within a
-    block of its target; this concerns one document of a source at most. The drawn stream
+    passed over until the target is reached. Documents are taken whole. The one on which the
+    target falls is taken if that comes nearer to it than leaving it out, so each source is
+    within half a document of its target. The drawn stream
     is divided into blocks, which the tree of :func:`split_quotas` deals out to shards; a
     document goes where the block goes that it starts in. Equal input gives equal output on
     any cluster. Documents without words are kept with nothing taken; repeated rows and
@@ -119,18 +119,13 @@ def mixed_documents(documents: DataFrame, mix: Mix = Mix()) -> DataFrame:
     """The mixed corpus: a row for each time a document is drawn, with the columns of
     ``documents``.
 
-    ``text`` is whole but for the documents that :func:`mix_sources` ends early, and
-    ``n_chars`` its length. Shards follow each other, each in an order of its own that is
+    Texts are whole. Shards follow each other, each in an order of its own that is
     unrelated to source and input order.
     """
-    drawn = _placed(documents, mix).select("row", "key", "size", F.explode("draws").alias("draw"))
-    words = F.regexp_extract_all("row.text", F.lit(f"[\\x20\\x09-\\x0D]*{WORD}"), F.lit(0))
-    text = F.when(F.col("draw.words") == F.col("size"), F.col("row.text")).otherwise(F.array_join(F.slice(words, 1, F.col("draw.words").cast("int")), ""))
+    drawn = _placed(documents, mix).select("row", "key", F.explode("draws").alias("draw"))
     order = F.xxhash64(F.lit(mix.seed), "key", "draw.at")
-    cut = drawn.select("row", text.alias("text"), F.col("draw.shard").alias("shard"), order.alias("order"))
-    dealt = cut.repartitionByRange("shard", "order").sortWithinPartitions("shard", "order")
-    put = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
-    return dealt.select(*[put.get(c, F.col("row")[c]).alias(c) for c in documents.columns])
+    dealt = drawn.select("row", F.col("draw.shard").alias("shard"), order.alias("order")).repartitionByRange("shard", "order")
+    return dealt.sortWithinPartitions("shard", "order").select(*[F.col("row")[c].alias(c) for c in documents.columns])
 
 
 def source_mix(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -79,11 +79,11 @@ def test_tokens_match_the_library(documents, texts, model_path):
 def test_mix_reaches_its_targets(documents):
     mixed = mixing.mix_sources(documents, mixing.Mix(block_words=32, shards=4)).cache()
     per_source = mixed.join(documents.select("doc_id", "source"), "doc_id").groupBy("source").agg(
-        F.sum("size"), F.first("source_size"), F.first("target"), F.sum("taken")
+        F.sum("size"), F.first("source_size"), F.first("target"), F.sum("taken"), F.max("size")
     )
-    for source, size, source_size, target, taken in per_source.collect():
+    for source, size, source_size, target, taken, longest in per_source.collect():
         assert size == source_size and target <= 2 * size + 1e-6
-        assert abs(taken - target) < 32, source
+        assert abs(taken - target) <= longest / 2 + 1, source
     assert mixed.where("taken > 2 * size").count() == 0
     again = mixing.mix_sources(documents.repartition(5), mixing.Mix(block_words=32, shards=4))
     assert rows(again.drop("draws")) == rows(mixed.drop("draws"))
@@ -98,9 +98,8 @@ def test_mix_reaches_its_targets(documents):
 def test_mix_keeps_documents_whole(documents, texts):
     mix = mixing.Mix(block_words=150, shards=4, budget=0.6)  # less than a full pass
     parts = mixing.mixed_documents(documents, mix).select("doc_id", "source", "text").collect()
-    cut = [r for r in parts if r["text"] != texts[r["doc_id"]]]
-    assert len(parts) > 20 and len({r["source"] for r in cut}) == len(cut)
-    assert all(len(texts[r["doc_id"]].split()) > 150 and texts[r["doc_id"]].startswith(r["text"]) for r in cut)
+    assert len(parts) > 20
+    assert all(r["text"] == texts[r["doc_id"]] for r in parts)
 
 
 def test_splitting_quotas_keeps_them_whole():
