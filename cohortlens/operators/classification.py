@@ -222,6 +222,25 @@ def compare_feature_sets(rows: DataFrame, sets: dict[str, Sequence[str]], is_tes
     )
 
 
+def suggest_majors(students: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
+    """Probability of the scientific major and the likelier major of every student with possible values.
+
+    The model learns from the students with a recorded major; ``review`` is true where that differs
+    from the suggestion. Students of both majors are needed.
+    """
+    grade, attendance = features
+    possible = F.col(grade).between(0, 20) & F.col(attendance).between(0, 100)
+    rows = students.where(possible).select("student_id", *features, clean_major("major").alias("recorded_major"))
+    known = rows.where("recorded_major is not null").withColumn("label", (F.col("recorded_major") == POSITIVE).cast("int"))
+    model = fit_scaled_logistic(known, features)
+    if model is None:
+        raise ValueError("students of both majors are needed to suggest one")
+    scored = rows.withColumn("probability", 1.0 / (1.0 + F.exp(-model.margin())))
+    scored = scored.withColumn("suggested_major", F.when(F.col("probability") > 0.5, "scientific").otherwise("literary"))
+    differs = F.coalesce(F.col("recorded_major") != F.col("suggested_major"), F.lit(False))
+    return scored.select("student_id", "recorded_major", "probability", "suggested_major", differs.alias("review"))
+
+
 @dataclass
 class Leaf:
     leaf_id: int

@@ -565,17 +565,7 @@ def major_model_with_subjects(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def major_suggestions(spark: SparkSession, base_dir: str) -> DataFrame:
     """A suggested major for every student with usable values, and whether the recorded one differs."""
-    students = _students(spark, base_dir)
-    usable = is_value("average_grade") & F.col("average_grade").between(0, 20) & is_value("attendance") & F.col("attendance").between(0, 100)
-    rows = students.where(usable).select("student_id", *K.FEATURES, clean_major("major").alias("recorded_major"))
-    known = rows.where("recorded_major is not null").withColumn("label", (F.col("recorded_major") == CL.POSITIVE).cast("int"))
-    model = CL.fit_scaled_logistic(known, K.FEATURES)
-    if model is None:
-        raise ValueError("students of both majors are needed to suggest one")
-    scored = rows.withColumn("probability", 1.0 / (1.0 + F.exp(-model.margin())))
-    scored = scored.withColumn("suggested_major", F.when(F.col("probability") > 0.5, "scientific").otherwise("literary"))
-    differs = F.coalesce(F.col("recorded_major") != F.col("suggested_major"), F.lit(False))
-    return scored.select("student_id", "recorded_major", "probability", "suggested_major", differs.alias("review"))
+    return CL.suggest_majors(_students(spark, base_dir))
 
 
 def decision_surface(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -680,15 +670,20 @@ def result_outlier_ids(spark: SparkSession, base_dir: str) -> DataFrame:
     return scan.ids
 
 
+def current_students(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Today's students, with the averages and attendance that marks and roll calls give."""
+    current = REC.merge_student_changes(_students(spark, base_dir), read_table(spark, base_dir, "student_updates"))
+    averages = REC.student_marks_average(read_table(spark, base_dir, "grade_records"))
+    rates = REC.attendance_rates(read_table(spark, base_dir, "attendance_events"))
+    return REC.with_rebuilt_values(current, averages, rates)
+
+
 def current_year_analysis(spark: SparkSession, base_dir: str) -> DataFrame:
     """All four analyses of today's students, from changes, marks and roll calls.
 
     The analysis table and the rejected students are written once; every figure describes the students of the former.
     """
-    current = REC.merge_student_changes(_students(spark, base_dir), read_table(spark, base_dir, "student_updates"))
-    averages = REC.student_marks_average(read_table(spark, base_dir, "grade_records"))
-    rates = REC.attendance_rates(read_table(spark, base_dir, "attendance_events"))
-    return A.current_students_report(REC.with_rebuilt_values(current, averages, rates), new_run_dir(spark, "current_year"))
+    return A.current_students_report(current_students(spark, base_dir), new_run_dir(spark, "current_year"))
 
 
 def results_json_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -9,13 +9,17 @@ from pathlib import Path
 import duckdb
 import pytest
 
-from cohortlens.plans import jobs
+from cohortlens.plans import council, jobs
 from helpers import assert_frames_match
 
 SQL_DIR = Path(jobs.__file__).resolve().parent / "sql"
 NAMES = sorted(p.stem for p in SQL_DIR.glob("*.sql"))
 
 
+def job(name: str):
+    return getattr(jobs, name, None) or getattr(council, name)
+
+
 @pytest.fixture(scope="module")
 def duck(small_dir):
     con = duckdb.connect()
@@ -27,13 +31,14 @@ def duck(small_dir):
 
 @pytest.mark.parametrize("name", NAMES)
 def test_job_matches_reference_sql(spark, duck, small_dir, name):
-    got = getattr(jobs, name)(spark, small_dir).toPandas()
+    got = job(name)(spark, small_dir).toPandas()
     want = duck.execute((SQL_DIR / f"{name}.sql").read_text()).df()
     assert_frames_match(got, want)
 
 
 @pytest.mark.parametrize("name", ["descriptive_stats", "iqr_outliers", "attendance_rates", "student_updates_merge",
-                                  "school_summary", "student_marks_average", "result_outlier_ids", "histogram"])
+                                  "school_summary", "student_marks_average", "result_outlier_ids", "histogram",
+                                  "school_value_added", "report_cards"])
 def test_odd_tables_match_reference_sql(spark, data_root, name):
     odd = os.path.join(data_root, "odd")
     if not os.path.isdir(odd):
@@ -42,6 +47,6 @@ def test_odd_tables_match_reference_sql(spark, data_root, name):
     con.execute("SET TimeZone = 'UTC'")
     for f in Path(odd).glob("*.parquet"):
         con.execute(f"CREATE VIEW {f.stem} AS SELECT * FROM read_parquet('{f}')")
-    got = getattr(jobs, name)(spark, odd).toPandas()
+    got = job(name)(spark, odd).toPandas()
     want = con.execute((SQL_DIR / f"{name}.sql").read_text()).df()
     assert_frames_match(got, want)
