@@ -17,20 +17,28 @@ from cohortlens.sources.tables import read_table
 
 _WORD = re.compile(r"\w+")
 _CACHE = 500_000  # words that a task remembers
+_BLOCK = 1000  # rows, or terms, that are counted together
 
 
 @dataclass(frozen=True)
 class Settings:
     """``max_labelled`` bounds the labelled rows that the model is fitted on (a fixed
-    pseudo-random choice by id), ``max_terms`` the hashed terms that it keeps."""
+    pseudo-random choice by id).
+
+    A term is kept when it depends on the label, by itself (``least_rows``, ``least_chi2``) or only
+    together with another one. The latter is tested for terms in at least ``frequent`` of the rows,
+    where each combination of the two occurs in ``least_pair_rows``; as there are millions of pairs,
+    ``least_pair_chi2`` is higher."""
 
     hash_bits: int = 22
     max_labelled: int = 20_000
-    max_terms: int = 1024
     least_rows: int = 3
     least_chi2: float = 20.0
-    factors: int = 4
-    epochs: int = 200
+    frequent: float = 0.01
+    least_pair_rows: int = 10
+    least_pair_chi2: float = 50.0
+    factors: int = 8
+    epochs: int = 300
     toxic_weight: float = 4.0
     rate: float = 0.1
     decay: float = 1e-4
@@ -95,20 +103,50 @@ class FactorizationMachine:
         return cls(terms, float(bias), params[:, 0], params[:, 1:])
 
 
+def interacting_terms(rows: list[np.ndarray], labels: np.ndarray, n_terms: int, s: Settings) -> np.ndarray:
+    """Which terms change what another term says about the label (a boolean for each).
+
+    ``rows`` hold the places of their terms. For each pair, the shares of toxic rows with both, one
+    and none of the terms are compared with those that would arise if the terms' effects just added up.
+    """
+    both, toxic = (np.zeros((n_terms, n_terms), np.float32) for _ in range(2))
+    for start in range(0, len(rows), _BLOCK):
+        part, bad = rows[start : start + _BLOCK], labels[start : start + _BLOCK] > 0
+        x = np.zeros((len(part), n_terms), np.float32)
+        for i, at in enumerate(part):
+            x[i, at] = 1
+        both += x.T @ x
+        toxic += x[bad].T @ x[bad]
+    rate = (labels > 0).mean() if len(labels) else 0.0
+    found = np.zeros(n_terms, bool)
+    for start in range(0, n_terms, _BLOCK):
+        here = slice(start, start + _BLOCK)
+
+        def cells(counts: np.ndarray, total: float, here: slice = here) -> np.ndarray:
+            own, other, pair = counts.diagonal()[here, None], counts.diagonal()[None], counts[here]
+            return np.stack([pair, own - pair, other - pair, total - own - other + pair])
+
+        n = cells(both, len(rows))
+        share = cells(toxic, float((labels > 0).sum())) / np.maximum(n, 1)
+        gap = share[0] - share[1] - share[2] + share[3]
+        chi2 = gap**2 / np.maximum(rate * (1 - rate) * (1 / np.maximum(n, 1)).sum(0), 1e-12)
+        found[here] = ((n.min(0) >= s.least_pair_rows) & (chi2 >= s.least_pair_chi2)).any(1)
+    return found
+
+
 def fit_toxicity(documents: DataFrame, labels: DataFrame, settings: Settings = Settings()) -> FactorizationMachine:
     """Learn which terms, and which pairs of them, mark toxic texts.
 
     ``documents`` has ``doc_id`` and ``text``, ``labels`` has ``doc_id`` and ``toxic``; rows
     with a null id, text or label teach nothing, a repeated label counts once and 1 wins.
-    Terms are kept when their presence and the label depend on each other (chi-square).
+    Terms are kept when the label depends on them, alone or together with another term (chi-square).
     Without labels of both kinds every text gets the same low score.
     """
     s = settings
     known = labels.where(F.col("toxic").isNotNull() & F.col("doc_id").isNotNull()).groupBy("doc_id").agg(
         F.max("toxic").cast("int").alias("toxic")
     )
-    share = min(1.0, s.max_labelled / max(known.count(), 1))
-    chosen = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000)).limit(s.max_labelled)
+    chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(s.max_labelled)
     texts = documents.where(F.col("text").isNotNull()).select("doc_id", "text")
 
     def hashed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -120,20 +158,26 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, settings: Settings = S
     sample = texts.join(F.broadcast(chosen), "doc_id").select("text", "toxic")
     rows = written(sample.mapInPandas(hashed, "toxic int, terms array<int>"), "toxicity-terms")
     n, toxic = rows.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
-    terms = np.array([], np.int64)
-    if 0 < toxic < n:
-        counts = rows.select("toxic", F.explode("terms").alias("term")).groupBy("term").agg(
-            F.count("*").alias("n"), F.sum("toxic").alias("t")
-        )
-        gap = F.col("t") * float(n) - F.col("n") * float(toxic)
-        spread = F.col("n") * (n - F.col("n")) * (float(toxic) * (n - toxic))
-        chi2 = F.try_divide(gap * gap * float(n), spread.cast("double"))
-        best = counts.where((F.col("n") >= s.least_rows) & (chi2 >= s.least_chi2)).orderBy(F.desc(chi2), "term")
-        terms = np.array(sorted(r["term"] for r in best.limit(s.max_terms).select("term").collect()), np.int64)
-    kept = rows.select("toxic", F.array_intersect("terms", F.lit(terms.tolist()).cast("array<int>")).alias("terms"))
-    table = kept.toPandas() if len(terms) else pd.DataFrame({"toxic": [], "terms": []})
-    present = [np.searchsorted(terms, np.sort(np.array(x, np.int64))) for x in table["terms"]]
-    return FactorizationMachine.fit(terms, present, table["toxic"].to_numpy(float), s)
+    if not 0 < toxic < n:
+        return FactorizationMachine.fit(np.array([], np.int64), [], np.array([]), s)
+    counts = rows.select("toxic", F.explode("terms").alias("term")).groupBy("term").agg(F.count("*").alias("n"), F.sum("toxic").alias("t"))
+    gap = F.col("t") * float(n) - F.col("n") * float(toxic)
+    spread = F.col("n") * (n - F.col("n")) * (float(toxic) * (n - toxic))
+    alone = (F.col("n") >= s.least_rows) & (F.try_divide(gap * gap * float(n), spread.cast("double")) >= s.least_chi2)
+    least = max(s.frequent * n, s.least_pair_rows)
+    tested = counts.select("term", F.coalesce(alone, F.lit(False)).alias("alone"), F.col("n").between(least, n - least).alias("often"))
+    table = tested.where("alone or often").orderBy("term").toPandas()  # few terms are that frequent
+    terms, often = table["term"].to_numpy(np.int64), table["often"].to_numpy(bool)
+    kept = rows.select("toxic", F.array_intersect("terms", F.lit(terms.tolist()).cast("array<int>")).alias("terms")).toPandas()
+    is_toxic, present = kept["toxic"].to_numpy(float), [np.searchsorted(terms, np.sort(np.array(x, np.int64))) for x in kept["terms"]]
+
+    def only(which: np.ndarray) -> list[np.ndarray]:
+        place = np.cumsum(which) - 1
+        return [place[at[which[at]]] for at in present]
+
+    used = table["alone"].to_numpy(bool)
+    used[often] |= interacting_terms(only(often), is_toxic, int(often.sum()), s)
+    return FactorizationMachine.fit(terms[used], only(used), is_toxic, s)
 
 
 def _scorer(model: FactorizationMachine, settings: Settings) -> Callable[[pd.Series], np.ndarray]:

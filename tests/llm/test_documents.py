@@ -122,6 +122,18 @@ def test_toxicity_learns_words_and_their_forms(spark):
     assert all(s[0] < 0.5 for s in rows(toxicity.score_toxicity(table, untaught)).values())
 
 
+def test_toxicity_learns_pairs_of_harmless_words(spark):
+    # made-up words: each is as frequent in toxic texts as in others; only the two together, or neither, are toxic
+    def text(i: int) -> str:
+        return f"some plain words number{i % 7}" + (" zorvian" if i & 1 else "") + (" gribbles" if i & 2 else "")
+
+    docs = [(i, text(i), i % 4 in (0, 3)) for i in range(800)]
+    table = spark.createDataFrame([d[:2] for d in docs], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(bad)) for i, _, bad in docs if i < 600], "doc_id long, toxic int")
+    scores = rows(toxicity.score_toxicity(table, toxicity.fit_toxicity(table, labels)))
+    assert all((scores[i][0] >= 0.5) == bad for i, _, bad in docs)
+
+
 def test_empty_tables(no_documents, model_path):
     for found in (
         lines.drop_shared_lines(no_documents), repeats.remove_repeats(no_documents), simhash.near_groups(no_documents),
