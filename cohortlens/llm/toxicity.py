@@ -17,7 +17,7 @@ from cohortlens.sources.tables import read_table
 
 _WORD = re.compile(r"\w+")
 _CACHE = 500_000  # words that a task remembers
-_BLOCK = 1000  # rows, or terms, that are counted together
+_BLOCK = 500  # rows, or terms, that are counted together
 
 
 @dataclass(frozen=True)
@@ -34,7 +34,7 @@ class Settings:
     max_labelled: int = 20_000
     least_rows: int = 3
     least_chi2: float = 20.0
-    frequent: float = 0.01
+    frequent: float = 0.05
     least_pair_rows: int = 10
     least_pair_chi2: float = 50.0
     factors: int = 8
@@ -109,28 +109,34 @@ def interacting_terms(rows: list[np.ndarray], labels: np.ndarray, n_terms: int,
     ``rows`` hold the places of their terms. For each pair, the shares of toxic rows with both, one
     and none of the terms are compared with those that would arise if the terms' effects just added up.
     """
-    both, toxic = (np.zeros((n_terms, n_terms), np.float32) for _ in range(2))
-    for start in range(0, len(rows), _BLOCK):
-        part, bad = rows[start : start + _BLOCK], labels[start : start + _BLOCK] > 0
-        x = np.zeros((len(part), n_terms), np.float32)
-        for i, at in enumerate(part):
-            x[i, at] = 1
-        both += x.T @ x
-        toxic += x[bad].T @ x[bad]
-    rate = (labels > 0).mean() if len(labels) else 0.0
-    found = np.zeros(n_terms, bool)
-    for start in range(0, n_terms, _BLOCK):
-        here = slice(start, start + _BLOCK)
+    bad = labels > 0
+    rate = bad.mean() if len(rows) else 0.0
+    of_term, toxic_of_term = (np.bincount(np.concatenate([np.array([], np.int64), *some]), minlength=n_terms) for some in (
+        rows, [at for at, is_bad in zip(rows, bad, strict=True) if is_bad]
+    ))
 
-        def cells(counts: np.ndarray, total: float, here: slice = here) -> np.ndarray:
-            own, other, pair = counts.diagonal()[here, None], counts.diagonal()[None], counts[here]
-            return np.stack([pair, own - pair, other - pair, total - own - other + pair])
+    def cells(pair: np.ndarray, own: np.ndarray, other: np.ndarray, total: int) -> list[np.ndarray]:
+        return [pair, own[:, None] - pair, other - pair, total - own[:, None] - other + pair]
 
-        n = cells(both, len(rows))
-        share = cells(toxic, float((labels > 0).sum())) / np.maximum(n, 1)
+    found = np.zeros(n_terms, bool)
+    for low in range(0, n_terms, _BLOCK):  # these terms with those from here on
+        width, rest = min(_BLOCK, n_terms - low), n_terms - low
+        both, toxic = (np.zeros((width, rest), np.float32) for _ in range(2))
+        for start in range(0, len(rows), _BLOCK):
+            x = np.zeros((min(_BLOCK, len(rows) - start), rest), np.float32)
+            for i, at in enumerate(rows[start : start + _BLOCK]):
+                x[i, at[np.searchsorted(at, low) :] - low] = 1
+            both += x[:, :width].T @ x
+            x = x[bad[start : start + _BLOCK]]
+            toxic += x[:, :width].T @ x
+        here = slice(low, low + width)
+        n = cells(both, of_term[here], of_term[low:], len(rows))
+        share = [t / np.maximum(c, 1) for t, c in zip(cells(toxic, toxic_of_term[here], toxic_of_term[low:], int(bad.sum())), n, strict=True)]
         gap = share[0] - share[1] - share[2] + share[3]
-        chi2 = gap**2 / np.maximum(rate * (1 - rate) * (1 / np.maximum(n, 1)).sum(0), 1e-12)
-        found[here] = ((n.min(0) >= s.least_pair_rows) & (chi2 >= s.least_pair_chi2)).any(1)
+        noise = rate * (1 - rate) * sum(1 / np.maximum(c, 1) for c in n)
+        hit = (np.minimum.reduce(n) >= s.least_pair_rows) & (gap**2 >= s.least_pair_chi2 * noise)
+        found[here] |= hit.any(1)
+        found[low:] |= hit.any(0)
     return found
 
 

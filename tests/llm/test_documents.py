@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from itertools import combinations
 
 import brute
 import pytest
@@ -134,6 +135,22 @@ def test_toxicity_learns_pairs_of_harmless_words(spark):
     assert all((scores[i][0] >= 0.5) == bad for i, _, bad in docs)
 
 
+def test_interacting_terms_equal_plain_counts(monkeypatch):
+    rng = np.random.default_rng(1)
+    has, s = rng.random((1300, 12)) < 0.4, toxicity.Settings()
+    bad = ((has[:, 0] ^ has[:, 5]) | (rng.random(1300) < 0.1)).astype(float)
+    want = np.zeros(12, bool)
+    for a, b in combinations(range(12), 2):
+        x, y = has[:, a], has[:, b]
+        cells = [x & y, x & ~y, ~x & y, ~x & ~y]
+        both, one, other, none = (bad[c].mean() for c in cells)
+        noise = bad.mean() * (1 - bad.mean()) * sum(1 / c.sum() for c in cells)
+        want[[a, b]] |= (both - one - other + none) ** 2 / noise >= s.least_pair_chi2
+    monkeypatch.setattr(toxicity, "_BLOCK", 5)
+    got = toxicity.interacting_terms([np.flatnonzero(r) for r in has], bad, 12, s)
+    assert want.sum() == 2 and (got == want).all()
+
+
 def test_empty_tables(no_documents, model_path):
     for found in (
         lines.drop_shared_lines(no_documents), repeats.remove_repeats(no_documents), simhash.near_groups(no_documents),
