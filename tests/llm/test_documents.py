@@ -6,6 +6,7 @@ import os
 from itertools import combinations
 
 import brute
+import numpy as np
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -104,7 +105,6 @@ def test_mix_keeps_documents_whole(documents, texts):
 
 
 def test_splitting_quotas_keeps_them_whole():
-    import numpy as np
 
     quotas = np.array([1000, 0, 37, 5])
     dealt = mixing.split_quotas(quotas, 7, 3)
