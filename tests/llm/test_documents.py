@@ -105,7 +105,6 @@ def test_mix_keeps_documents_whole(documents, texts):
 
 
 def test_splitting_quotas_keeps_them_whole():
-
     quotas = np.array([1000, 0, 37, 5])
     dealt = mixing.split_quotas(quotas, 7, 3)
     assert dealt.shape == (7, 4) and (dealt.sum(0) == quotas).all() and np.ptp(dealt.sum(1)) <= 3
