@@ -214,7 +214,7 @@ def align_tokenizers(
 
     kinds = {"groups_sha256": "array<string>", "groups": "array<string>"}
     schema = f"chunk long, doc_id array<{id_type}>, " + "".join(f"{c} {kinds.get(c, 'array<long>')}, " for c in of_docs)
-    chunks = written(docs.mapInPandas(encode, schema + "pairs array<long>, held array<int>, of_text array<int>, at array<int>, links array<long>"), "aligned")
+    chunks = written(docs.mapInPandas(encode, schema + "pairs array<long>, held array<int>, of_text array<int>, at array<int>, links array<long>"), "aligned", rows_at_once=8)
 
     held = chunks.select("chunk", F.explode(F.arrays_zip("pairs", "held")).alias("x")).select("chunk", F.col("x.pairs").alias("pair"), F.col("x.held").alias("held"))
     corpus = held.groupBy("pair").agg(F.sum("held").alias("n"))

@@ -14,14 +14,17 @@ from cohortlens.session import new_run_dir
 WORD = r"[^\x20\x09-\x0D]+"
 
 
-def written(df: DataFrame, name: str) -> DataFrame:
+def written(df: DataFrame, name: str, rows_at_once: int | None = None) -> DataFrame:
     """Store ``df`` under the shared folder and read it back.
 
     Later steps then read files that survive the loss of an executor instead of
-    repeating the work behind ``df``.
+    repeating the work behind ``df``. They hold thousands of rows in memory at a time; where rows have
+    megabytes each, ``rows_at_once`` limits that.
     """
     path = new_run_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    # Spark's reader never takes rows of two row groups together.
+    options = {} if rows_at_once is None else {"parquet.block.row.count.limit": rows_at_once}
+    df.write.options(**options).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import glob
 import hashlib
 import os
 from collections import Counter, defaultdict
 
+import pyarrow.parquet as pq
 import pytest
 import sentencepiece
 from tokenizers import Tokenizer
 
 from cohortlens.llm.alignment import align_tokenizers
+from cohortlens.session import shared_dir
 
 
 @pytest.fixture(scope="module")
@@ -87,3 +90,14 @@ def test_repeated_rows_null_ids_and_no_rows(spark, no_documents, paths):
     assert sorted((r.doc_id or 0, r.n_links) for r in got) == [(0, 0), (0, 2), (1, 2), (1, 2)]
     assert {r.count_sum for r in got if r.n_links} == {6}
     assert {r.groups for r in got if r.n_links}.pop().count("|") == 2
+
+
+def test_chunks_are_read_a_few_at_a_time(spark, paths):
+    folder = shared_dir(spark)
+    before = set(glob.glob(f"{folder}/aligned-*"))
+    docs = spark.createDataFrame([(i, f"text number {i}") for i in range(40)], "doc_id long, text string").coalesce(1)
+    assert align_tokenizers(docs, *paths, chunk=10).count() == 40
+    (new,) = set(glob.glob(f"{folder}/aligned-*")) - before
+    stored = [pq.ParquetFile(f).metadata for f in glob.glob(f"{new}/*.parquet")]
+    groups = [m.row_group(i).num_rows for m in stored for i in range(m.num_row_groups)]
+    assert sum(groups) == 40 and max(groups) <= 8  # as one batch may hold a whole group of rows
