@@ -18,6 +18,7 @@ from cohortlens.sources.tables import read_table
 _WORD = re.compile(r"\w+")
 _CACHE = 500_000  # words that a task remembers
 _BLOCK = 500  # rows, or terms, that are counted together
+_SLICE = 50  # terms whose pairs are tested together
 
 
 @dataclass(frozen=True)
@@ -79,27 +80,33 @@ class FactorizationMachine:
         model = cls(terms, bias, np.zeros(len(terms)), rng.normal(0, 0.05, (len(terms), s.factors)))
         if not len(terms) or not 0 < toxic < len(labels):
             return model
-        row = np.repeat(np.arange(len(rows)), [len(r) for r in rows])
-        at = np.concatenate(rows).astype(np.int64)
         params = np.column_stack([model.weights, model.factors])
         first, second = np.zeros_like(params), np.zeros_like(params)
+        parts = []  # rows are taken some at a time, as each entry needs many numbers
+        for start in range(0, len(rows), _BLOCK):
+            some = rows[start : start + _BLOCK]
+            row = np.repeat(np.arange(len(some)), [len(r) for r in some])
+            parts.append((row, np.concatenate(some).astype(np.int64), labels[start : start + _BLOCK]))
 
         def by(key: np.ndarray, values: np.ndarray, n: int) -> np.ndarray:
             return np.column_stack([np.bincount(key, c, n) for c in values.T])
 
-        emphasis = np.where(labels > 0, s.toxic_weight, 1.0)  # as toxic rows are few
         for step in range(1, s.epochs + 1):
-            of_entry = params[at]
-            sums = by(row, of_entry, len(rows))
-            squares = by(row, of_entry[:, 1:] ** 2, len(rows))
-            margin = bias + sums[:, 0] + 0.5 * (sums[:, 1:] ** 2 - squares).sum(1)
-            error = (1 / (1 + np.exp(-np.clip(margin, -30, 30))) - labels) * emphasis / len(rows)
-            push = np.column_stack([np.ones(len(at)), sums[row, 1:] - of_entry[:, 1:]]) * error[row, None]
-            slope = by(at, push, len(terms)) + s.decay * params / len(terms)
+            slope, total = s.decay * params / len(terms), 0.0
+            for row, at, toxic_rows in parts:
+                of_entry = params[at]
+                sums = by(row, of_entry, len(toxic_rows))
+                squares = by(row, of_entry[:, 1:] ** 2, len(toxic_rows))
+                margin = bias + sums[:, 0] + 0.5 * (sums[:, 1:] ** 2 - squares).sum(1)
+                emphasis = np.where(toxic_rows > 0, s.toxic_weight, 1.0)  # as toxic rows are few
+                error = (1 / (1 + np.exp(-np.clip(margin, -30, 30))) - toxic_rows) * emphasis / len(rows)
+                push = np.column_stack([np.ones(len(at)), sums[row, 1:] - of_entry[:, 1:]]) * error[row, None]
+                slope += by(at, push, len(terms))
+                total += error.sum()
             first = 0.9 * first + 0.1 * slope
             second = 0.999 * second + 0.001 * slope**2
             params -= s.rate * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.999**step)) + 1e-9)
-            bias -= s.rate * np.clip(error.sum() * 10, -1, 1)
+            bias -= s.rate * np.clip(total * 10, -1, 1)
         return cls(terms, float(bias), params[:, 0], params[:, 1:])
 
 
@@ -129,14 +136,17 @@ def interacting_terms(rows: list[np.ndarray], labels: np.ndarray, n_terms: int,
             both += x[:, :width].T @ x
             x = x[bad[start : start + _BLOCK]]
             toxic += x[:, :width].T @ x
-        here = slice(low, low + width)
-        n = cells(both, of_term[here], of_term[low:], len(rows))
-        share = [t / np.maximum(c, 1) for t, c in zip(cells(toxic, toxic_of_term[here], toxic_of_term[low:], int(bad.sum())), n, strict=True)]
-        gap = share[0] - share[1] - share[2] + share[3]
-        noise = rate * (1 - rate) * sum(1 / np.maximum(c, 1) for c in n)
-        hit = (np.minimum.reduce(n) >= s.least_pair_rows) & (gap**2 >= s.least_pair_chi2 * noise)
-        found[here] |= hit.any(1)
-        found[low:] |= hit.any(0)
+        for start in range(0, width, _SLICE):
+            own = slice(start, min(start + _SLICE, width))
+            here = slice(low + own.start, low + own.stop)
+            n = cells(both[own], of_term[here], of_term[low:], len(rows))
+            toxic_n = cells(toxic[own], toxic_of_term[here], toxic_of_term[low:], int(bad.sum()))
+            share = [t / np.maximum(c, 1) for t, c in zip(toxic_n, n, strict=True)]
+            gap = share[0] - share[1] - share[2] + share[3]
+            noise = rate * (1 - rate) * sum(1 / np.maximum(c, 1) for c in n)
+            hit = (np.minimum.reduce(n) >= s.least_pair_rows) & (gap**2 >= s.least_pair_chi2 * noise)
+            found[here] |= hit.any(1)
+            found[low:] |= hit.any(0)
     return found
 
 
@@ -176,6 +186,7 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, settings: Settings = S
     terms, often = table["term"].to_numpy(np.int64), table["often"].to_numpy(bool)
     kept = rows.select("toxic", F.array_intersect("terms", F.lit(terms.tolist()).cast("array<int>")).alias("terms")).toPandas()
     is_toxic, present = kept["toxic"].to_numpy(float), [np.searchsorted(terms, np.sort(np.array(x, np.int64))) for x in kept["terms"]]
+    del kept  # its lists take many times the memory of the arrays
 
     def only(which: np.ndarray) -> list[np.ndarray]:
         place = np.cumsum(which) - 1
