@@ -56,3 +56,32 @@ def test_every_school_is_clustered_alone(spark, small_dir):
     assert {g: len(r) for g, r in found.items()} == {r[0]: r[1] for r in used.groupBy("school_id").count().collect()}
     for group in found.values():
         check(group, 2)
+
+
+def _cloud(spark, n: int):
+    """Points without gaps between clusters, so that many steps are needed."""
+    x = np.random.default_rng(3).normal(0, 1, (n, 2))
+    return x, spark.createDataFrame([(k, k, float(a), float(b), 1.0) for k in (3, 6) for a, b in x], "group int, k int, x double, y double, w double")
+
+
+def test_steps_do_not_read_the_points_each_time(spark):
+    points = _cloud(spark, 3000)[1].persist()
+    points.count()
+    spark.sparkContext.setJobGroup("fit", "k-means")
+    try:
+        kmeans.fit_groups(points, ("x", "y")).collect()
+        jobs_run = len(spark.sparkContext.statusTracker().getJobIdsForGroup("fit"))
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        points.unpersist()
+    assert jobs_run < 20
+
+
+def test_points_put_together_in_cells_end_as_single_ones(spark, monkeypatch):
+    monkeypatch.setattr(kmeans, "SINGLE", 100)
+    x, points = _cloud(spark, 3000)
+    for r in kmeans.fit_groups(points, ("x", "y")).collect():
+        centres = np.array(r["centres"])
+        label = np.linalg.norm(x[:, None] - centres[None], axis=2).argmin(1)
+        assert len(centres) == r["group"]
+        assert centres == pytest.approx(np.array([x[label == c].mean(0) for c in range(len(centres))]), abs=1e-7)
