@@ -85,3 +85,30 @@ def test_points_put_together_in_cells_end_as_single_ones(spark, monkeypatch):
         label = np.linalg.norm(x[:, None] - centres[None], axis=2).argmin(1)
         assert len(centres) == r["group"]
         assert centres == pytest.approx(np.array([x[label == c].mean(0) for c in range(len(centres))]), abs=1e-7)
+
+
+def test_one_set_of_points_for_several_numbers_of_clusters(spark, monkeypatch):
+    monkeypatch.setattr(kmeans, "SINGLE", 100)
+    x, points = _cloud(spark, 3000)
+    found = {r["k"]: np.array(r["centres"]) for r in kmeans.fit_groups(points.where("group = 3").drop("k"), ("x", "y"), ks=[2, 5]).collect()}
+    assert sorted(found) == [2, 5]
+    for k, centres in found.items():
+        label = np.linalg.norm(x[:, None] - centres[None], axis=2).argmin(1)
+        assert centres == pytest.approx(np.array([x[label == c].mean(0) for c in range(k)]), abs=1e-7)
+
+
+def test_silhouettes_of_a_region_are_computed_once(spark, monkeypatch, tmp_path):
+    sums, log = K.distance_sums, str(tmp_path / "parts")
+
+    def logged(tree, part, *rest):
+        with open(log, "a") as f:
+            f.write(f"{part}\n")
+        return sums(tree, part, *rest)
+
+    monkeypatch.setattr(K, "distance_sums", logged)
+    x = np.random.default_rng(4).normal(0, 1, (600, 2))
+    points = spark.createDataFrame([(float(a), float(b), 1.0, int(a > 0)) for a, b in x], "x double, y double, w double, l int")
+    assert K.silhouette_by_labels(points, ["l"], [2], block_size=10).first()["n"] == 600
+    with open(log) as f:
+        parts = f.read().split()
+    assert len(parts) > 1 and len(parts) == len(set(parts))
