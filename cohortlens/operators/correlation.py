@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ..functions.distributions import normal_upper_tail, t_two_sided_p, with_normal_quantile
 from ..functions.numeric import clean_double, round_half_even
-from ..session import shuffle_partitions
+from ..session import shuffle_partitions, stored
 from .common import as_list, attach
 from .ranks import average_ranks, ordered_offsets
 
@@ -59,7 +59,7 @@ def spearman(df: DataFrame, x: str = "attendance", y: str = "average_grade", by:
     by = as_list(by)
     used = paired_values(df, x, y, by)
     # Everything below derives from one collapsed table of distinct pairs.
-    pairs = used.groupBy(*by, x, y).agg(F.count(F.lit(1)).alias("_w"))
+    pairs = stored(used.groupBy(*by, x, y).agg(F.count(F.lit(1)).alias("_w")), "pairs")
     rx = average_ranks(pairs, x, by, "_rx", weight="_w").drop("_cnt")
     ry = average_ranks(pairs, y, by, "_ry", weight="_w").drop("_cnt")
     sizes = pairs.groupBy(*by).agg(F.sum("_w").alias("_n"))
@@ -130,7 +130,7 @@ def shapiro_wilk(
             F.array(*[F.struct(F.lit(c).alias("column_name"), clean_double(c).alias("x")) for c in columns])
         ).alias("_v")
     ).select("_v.column_name", "_v.x")
-    counts = long.groupBy("column_name", "x").agg(F.count(F.lit(1)).alias("_cnt"))
+    counts = stored(long.groupBy("column_name", "x").agg(F.count(F.lit(1)).alias("_cnt")), "values")
     pos = ordered_offsets(counts, ["x"], ["column_name"], weight="_cnt")
     # Every used row gives one value per column.
     n_total = counts.agg(F.coalesce((F.sum("_cnt") / len(columns)).cast("bigint"), F.lit(0).cast("bigint")).alias("n")).scalar()

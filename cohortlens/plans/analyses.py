@@ -27,7 +27,7 @@ from ..sources.results import (
     read_result_document,
     write_result_document,
 )
-from ..session import ensure_checkpoint_dir
+from ..session import ensure_checkpoint_dir, stored
 from .common import materialize, one_row
 
 RECORD = ("student_id", "average_grade", "attendance", "major")
@@ -38,9 +38,10 @@ def univariate_report(students: DataFrame, out_dir: str, column: str = "average_
     """Statistics, both outlier lists, histogram and box data; writes
     ``results_univariate`` (JSON), ``histogram`` and ``box_summary`` under ``out_dir``."""
     spark = students.sparkSession
-    stats = U.descriptive_stats(students, column)
-    fences = U.iqr_fences(students, column, multiplier)
-    iqr_rows = U.iqr_outliers(students, column, multiplier)
+    # Exact quartiles bring all values together, so they are computed once for all that follows.
+    spread = materialize(one_row(spark, s=U.descriptive_stats(students, column), f=U.iqr_fences(students, column, multiplier)))
+    stats, fences = spread.select("s.*"), spread.select("f.*")
+    iqr_rows = U.iqr_outliers(students, column, multiplier, fences=fences)
     z_stats = U.zscore_stats(students, column)
     z_rows = U.zscore_outliers(students, column, threshold)
     iqr_count = iqr_rows.agg(F.count(F.lit(1)).alias("n"))
@@ -68,9 +69,9 @@ def univariate_report(students: DataFrame, out_dir: str, column: str = "average_
     append_result_list(z_rows, [*RECORD, "z_score", "type_z"], "zscore_detection.students", results)
     U.histogram(students, column).write.mode("overwrite").parquet(f"{out_dir}/histogram")
     U.box_summary(students, column, multiplier, threshold).write.mode("overwrite").parquet(f"{out_dir}/box_summary")
-    stored = read_result_document(spark, results, doc.schema).where(F.col("indicator").isNotNull())
+    document = read_result_document(spark, results, doc.schema).where(F.col("indicator").isNotNull())
     z = F.col("zscore_detection")
-    return stored.select(
+    return document.select(
         F.col("descriptive_statistics.n").cast("bigint").alias("n"),
         *[F.col(f"descriptive_statistics.{c}").cast("double").alias(c)
           for c in ("mean", "median", "std_dev", "q1", "q3", "iqr", "minimum", "maximum")],
@@ -132,8 +133,8 @@ def bivariate_report(students: DataFrame, out_dir: str, x: str = "attendance", y
     results = write_result_document(doc, f"{out_dir}/results_bivariate")
     append_result_list(ce, ["student_id", "kind", x, y, "predicted_grade", "residual", "major"], "counter_examples", results)
     R.regression_band(model).write.mode("overwrite").parquet(f"{out_dir}/regression_band")
-    stored = read_result_document(spark, results, doc.schema).where(F.col("summary").isNotNull())
-    return stored.select("summary.*")
+    document = read_result_document(spark, results, doc.schema).where(F.col("summary").isNotNull())
+    return document.select("summary.*")
 
 
 @dataclass
@@ -212,7 +213,7 @@ def classification_report(students: DataFrame, out_dir: str, test_size: float =
     """Split, train-only scaling, logistic regression and a Gini tree, their test
     metrics, the chosen model and the error analysis. Writes ``results_classification``
     (JSON with metrics and error lists) and the chosen model's ``decision_surface``."""
-    scaled, stats = CL.train_scaling(CL.stratified_split(students, test_size, seed))
+    scaled, stats = CL.train_scaling(stored(CL.stratified_split(students, test_size, seed), "split"))
     scaled = scaled.persist()
     train = scaled.where(F.col("split") == "train")
     test = scaled.where(F.col("split") == "test")

@@ -206,3 +206,19 @@ def test_type_inference_on_clean_lines(spark):
     assert types["average_grade"] == "double" and types["attendance"] == "bigint" and types["major"] == "string"
     rows = {r["line_no"]: r for r in typed.collect()}
     assert rows[3]["average_grade"] is None and rows[4]["attendance"] is None and rows[2]["average_grade"] == 12.5
+
+
+def test_attendance_rates_combine_events_by_hash(spark):
+    """The latest event counts, also among unknown statuses and ids far apart, without sorting the events."""
+    rows = [
+        (1, "E001", ts(0), "present", None, ts(1)),
+        (2**62, "E001", ts(0), "sick bay", 3, ts(1)),  # same time: larger id wins, and counts as no known status
+        (2**62, "E001", ts(1), "absent", None, ts(1)),
+        (3, "E001", ts(1), "\tLate ", 7, ts(2)),
+        (4, "E001", ts(2), "late", -2, ts(2)),
+    ]
+    df = spark.createDataFrame(rows, "event_id long, student_id string, session_start timestamp, status string, minutes_late int, recorded_at timestamp")
+    rates = REC.attendance_rates(df)
+    (got,) = rates.collect()
+    assert (got["n_present"], got["n_late"], got["n_absent"], got["total_minutes_late"], got["attendance"]) == (0, 2, 0, 5, 100.0)
+    assert "SortAggregate" not in rates._jdf.queryExecution().executedPlan().toString()
